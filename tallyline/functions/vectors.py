@@ -4,8 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ZERO_CELL = ",0"
-# Any number of zero cells, then one more cell.
-CELL_RUN_PATTERN = "(?:,0(?=,))*+,[^,]*+"
+# Any number of zero cells, skipped in long strides where possible, and then one more cell.
+CELL_RUN_PATTERN = f"(?:{ZERO_CELL * 16}(?=,))*+(?:{ZERO_CELL}(?=,))*+,[^,]*+"
 
 
 def _zeros_before(positions: Column, index: Column) -> Column:
@@ -44,8 +44,24 @@ def dense_cells(positions: Column, weights: Column, width: int) -> Column:
     return F.concat(F.array_join(runs, ""), F.repeat(zero, _zeros_after(positions, width)))
 
 
-def cell_checksums(cells: Column) -> Column:
-    """Sum up the text ``,v0,v1,...`` as (n_values, n_nonzero, value_sum, position_sum)."""
+def cell_runs(text: Column) -> Column:
+    """The cells that follow the commas of a text, as runs of some ``zeros`` and one ``value``."""
+
+    def read_run(run: Column) -> Column:
+        last = F.substring_index(run, ",", -1)
+        zeros = (F.octet_length(run) - F.octet_length(last) - 1) / len(ZERO_CELL)
+        return F.struct(zeros.cast("int").alias("zeros"), last.try_cast("double").alias("value"))
+
+    return F.transform(F.regexp_extract_all(text, F.lit(CELL_RUN_PATTERN), 0), read_run)
+
+
+def count_cells(runs: Column) -> Column:
+    """The number of cells in ``cell_runs``."""
+    return F.aggregate(runs, F.lit(0), lambda cells, run: cells + run.zeros + 1)
+
+
+def cell_checksums(runs: Column, skipped: Column) -> Column:
+    """(n_values, n_nonzero, value_sum, position_sum) of all but the first ``skipped`` cells."""
 
     def checksums(n_values, n_nonzero, value_sum, position_sum) -> Column:
         return F.struct(
@@ -55,22 +71,17 @@ def cell_checksums(cells: Column) -> Column:
             position_sum.alias("position_sum"),
         )
 
-    def read_run(run: Column) -> Column:
-        last = F.substring_index(run, ",", -1)
-        zeros = (F.octet_length(run) - F.octet_length(last) - 1) / len(ZERO_CELL)
-        return F.struct(zeros.cast("int").alias("zeros"), last.try_cast("double").alias("value"))
-
     def add_run(sums: Column, run: Column) -> Column:
         position = sums.n_values + run.zeros
+        value = F.when(position >= 0, run.value).otherwise(0.0)
         return checksums(
             position + 1,
-            sums.n_nonzero + (run.value > 0).cast("int"),
-            sums.value_sum + run.value,
-            sums.position_sum + run.value * position,
+            sums.n_nonzero + presence(value),
+            sums.value_sum + value,
+            sums.position_sum + value * position,
         )
 
-    runs = F.transform(F.regexp_extract_all(cells, F.lit(CELL_RUN_PATTERN), 0), read_run)
-    return F.aggregate(runs, checksums(F.lit(0), F.lit(0), F.lit(0.0), F.lit(0.0)), add_run)
+    return F.aggregate(runs, checksums(-skipped, F.lit(0), F.lit(0.0), F.lit(0.0)), add_run)
 
 
 def presence(weight: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.vectors import cell_checksums, dense_cells
+from tallyline.functions.vectors import cell_checksums, cell_runs, count_cells, dense_cells
 from tallyline.operators.articles import Corpus, count_lines_and_terms, winning_revisions
 from tallyline.operators.relational import compute_once
 from tallyline.operators.search import SearchIndex
@@ -17,9 +17,8 @@ from tallyline.sources.workspace import materialize
 def build_index(lines: DataFrame, path: str, vocabulary_size: int = VOCABULARY_SIZE) -> SearchIndex:
     """Index dump lines and store counts, vocabulary, weights and articles at a new path."""
     store = TableStore.create(lines.sparkSession, path)
-    store.properties["vocabulary_size"] = vocabulary_size
     store.replace("counts", count_lines_and_terms(lines))
-    return _weigh_and_commit(store)
+    return _weigh_and_commit(store, vocabulary_size)
 
 
 def revise_index(revisions: DataFrame, path: str) -> SearchIndex:
@@ -36,7 +35,7 @@ def revise_index(revisions: DataFrame, path: str) -> SearchIndex:
         return current
     store.upsert("revisions", winners.drop("line"), "doc_id")
     store.upsert("counts", count_lines_and_terms(winners), "doc_id")
-    return _weigh_and_commit(store)
+    return _weigh_and_commit(store, current.vocabulary.size)
 
 
 def open_index(spark: SparkSession, path: str) -> SearchIndex:
@@ -44,6 +43,13 @@ def open_index(spark: SparkSession, path: str) -> SearchIndex:
     return _stored_index(TableStore(spark, path))
 
 
+def store_vocabulary(store: TableStore, statistics: DataFrame, size: int) -> Vocabulary:
+    """Choose the vocabulary from term statistics and keep it in a store."""
+    store.replace("vocabulary", Vocabulary.from_statistics(statistics, size).terms)
+    store.properties["vocabulary_size"] = size
+    return stored_vocabulary(store)
+
+
 def stored_vocabulary(store: TableStore) -> Vocabulary:
     """The vocabulary kept in a store."""
     return Vocabulary(store.read("vocabulary"), store.properties["vocabulary_size"])
@@ -53,10 +59,10 @@ def _stored_index(store: TableStore) -> SearchIndex:
     return SearchIndex(stored_vocabulary(store), store.read("weights"), store.read("articles"))
 
 
-def _weigh_and_commit(store: TableStore) -> SearchIndex:
+def _weigh_and_commit(store: TableStore, vocabulary_size: int) -> SearchIndex:
     corpus = Corpus(store.read("counts"))
-    store.replace("vocabulary", Vocabulary.of(corpus, store.properties["vocabulary_size"]).terms)
-    weights = article_weights(corpus, stored_vocabulary(store))
+    vocabulary = store_vocabulary(store, corpus.statistics(), vocabulary_size)
+    weights = article_weights(corpus, vocabulary)
     # In term order, a search can skip the Parquet pages of the terms it does not ask for.
     by_term = weights.select("doc_id", "term", "pos", "weight").sortWithinPartitions("pos")
     store.replace("articles", vector_norms(store.replace("weights", by_term)))
@@ -78,10 +84,12 @@ def export_vectors(
 
 
 def describe_export(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """Checksums of exported lines. An id may hold commas, so values are counted from the end."""
+    """The ``doc_id`` and the checksums of each exported line of ``width`` values."""
     line = F.col("line")
-    lines = compute_once(read_lines(spark, path), values=F.substring_index(line, ",", -width))
-    id_bytes = F.octet_length(line) - F.octet_length("values") - 1
-    doc_id = line.cast("binary").substr(F.lit(1), id_bytes).cast("string")
-    checksums = cell_checksums(F.concat(F.lit(","), "values"))
-    return compute_once(lines, checksums=checksums).select(doc_id.alias("doc_id"), "checksums.*")
+    lines = compute_once(read_lines(spark, path), runs=cell_runs(line))
+    # An id may hold commas itself: all cells ahead of the last ``width`` belong to it.
+    id_cells = count_cells(F.col("runs")) - width
+    return compute_once(lines, checksums=cell_checksums(F.col("runs"), id_cells)).select(
+        F.call_function("substring_index", line, F.lit(","), id_cells + 1).alias("doc_id"),
+        "checksums.*",
+    )

@@ -6,7 +6,7 @@ may hold any share of the dump.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.markup import article_body, article_id, is_article
@@ -15,15 +15,16 @@ from tallyline.operators.relational import count_by
 from tallyline.sources.workspace import materialize
 
 REVISION_ORDER = ("revised_at", "revision_id")
+# Every line yields this empty term once, under a null id if the line is invalid. Counting terms
+# thereby counts lines too, and replacing an article's counts keeps the corpus size right.
+LINE_MARKER = ""
 
 
 @dataclass(frozen=True)
 class Corpus:
     """All that TF-IDF needs from a dump, so that the text is read and cut up only once.
 
-    ``counts`` holds the ``occurrences`` of each ``doc_id`` and ``term``. A row with a null term
-    counts the lines of its article, and one with a null id as well counts the invalid lines.
-    Replacing an article's rows therefore keeps the size of the corpus right, too.
+    ``counts`` holds the ``occurrences`` of each ``doc_id`` and ``term``, line markers included.
     """
 
     counts: DataFrame
@@ -35,23 +36,18 @@ class Corpus:
 
     @property
     def terms(self) -> DataFrame:
-        """The ``occurrences`` of each ``term`` in each article."""
-        return self.counts.where(F.col("term").isNotNull())
+        """The ``occurrences`` of each real ``term`` in each article."""
+        return without_line_markers(self.counts)
 
     @property
-    def lines(self) -> DataFrame:
-        """``n_lines`` per ``doc_id``; invalid lines are under a null id."""
-        markers = self.counts.where(F.col("term").isNull())
-        return markers.select("doc_id", F.col("occurrences").alias("n_lines"))
-
-    @property
-    def size(self) -> Column:
-        """The number of lines, blank, invalid and repeated ones included."""
-        return self.lines.agg(F.sum("n_lines")).scalar()
-
-    def term_statistics(self) -> DataFrame:
-        """Each term's total ``occurrences`` and the number of ``articles`` that hold it."""
-        return self.terms.groupBy("term").agg(
+    def ids(self) -> DataFrame:
+        """The ``doc_id`` of each article, whether or not it has a term."""
+        markers = self.counts.where(F.col("term") == LINE_MARKER)
+        return markers.select("doc_id").where(F.col("doc_id").isNotNull())
+
+    def statistics(self) -> DataFrame:
+        """The ``term_statistics`` of the dump, from the counts."""
+        return self.counts.groupBy("term").agg(
             F.sum("occurrences").alias("occurrences"), F.count("*").alias("articles")
         )
 
@@ -71,23 +67,36 @@ def explode_terms(texts: DataFrame, text: str) -> DataFrame:
 
 
 def explode_lines_and_terms(lines: DataFrame) -> DataFrame:
-    """Replace each ``line`` by a row per ``term`` occurrence and one more, with a null term.
-
-    Adds ``doc_id``, which is null for an invalid line.
-    """
+    """``doc_id`` and ``term`` of each occurrence in a dump, and of one line marker per line."""
     line = F.col("line")
-    others = [name for name in lines.columns if name != "line"]
-    runs = F.array_append(letter_runs(F.coalesce(article_body(line), F.lit(""))), None)
+    runs = F.array_append(letter_runs(F.coalesce(article_body(line), F.lit(""))), LINE_MARKER)
     return (
-        lines.withColumn("doc_id", article_id(line))
-        .select(*others, "doc_id", F.explode(runs).alias("term"))
+        lines.select(article_id(line).alias("doc_id"), line)
+        .select("doc_id", F.explode(runs).alias("term"))
         .withColumn("term", F.lower("term"))
     )
 
 
+def without_line_markers(rows: DataFrame) -> DataFrame:
+    """The rows whose ``term`` is a real one."""
+    return rows.where(F.col("term") != LINE_MARKER)
+
+
 def count_lines_and_terms(lines: DataFrame) -> DataFrame:
     """The ``counts`` of a ``Corpus``."""
-    return count_by(explode_lines_and_terms(lines.select("line")), ["doc_id", "term"], "occurrences")
+    return count_by(explode_lines_and_terms(lines), ["doc_id", "term"], "occurrences")
+
+
+def term_statistics(lines: DataFrame) -> DataFrame:
+    """Each term's total ``occurrences`` and number of ``articles``, the line marker included.
+
+    If nothing reads ``articles``, Catalyst reduces this to a plain word count.
+    """
+    return (
+        explode_lines_and_terms(lines)
+        .groupBy("term")
+        .agg(F.count("*").alias("occurrences"), F.count_distinct("doc_id").alias("articles"))
+    )
 
 
 def winning_revisions(revisions: DataFrame, applied: DataFrame | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import highest_first, ratio, snap_to_zero
-from tallyline.functions.times import SECONDS_PER_MINUTE, to_minutes
+from tallyline.functions.times import to_minutes
 from tallyline.operators.ranking import best_per_group, rank_all, top_k, top_k_per_group
 from tallyline.operators.relational import count_distinct_by, ratio_of_sums
 
@@ -25,6 +25,10 @@ def _known(trips: DataFrame, *keys: str) -> DataFrame:
     return trips
 
 
+def _per_minute(money: Column, seconds: Column) -> Column:
+    return F.try_divide(snap_to_zero(money), to_minutes(snap_to_zero(seconds)))
+
+
 def vehicle_driver_pairs(trips: DataFrame) -> DataFrame:
     """Who drove which vehicle, how often, and from when to when."""
     return (
@@ -66,7 +70,7 @@ def earning_rates(totals: DataFrame) -> DataFrame:
     derived = {
         "earned": snap_to_zero(earned),
         "minutes": to_minutes(snap_to_zero(seconds)),
-        "rate": SECONDS_PER_MINUTE * ratio(earned, seconds),
+        "rate": _per_minute(earned, seconds),
     }
     return totals.withColumns(derived).drop("seconds")
 
@@ -157,11 +161,11 @@ def ranking_sums(trips: DataFrame) -> DataFrame:
 
 def rankings_from_sums(sums: DataFrame, k: int = RANKING_LENGTH) -> DataFrame:
     """The three top-``k`` lists as rows of ``ranking``, ``place``, ``entity`` and ``measure``."""
-    rate = ratio(F.sum("numerator"), F.sum("denominator"))
+    totals = F.sum("numerator"), F.sum("denominator")
     measure = (
         F.when(F.col("ranking") == VEHICLE_DRIVERS, F.count("member").cast("double"))
-        .when(F.col("ranking") == DRIVER_RATE, SECONDS_PER_MINUTE * rate)
-        .otherwise(rate)
+        .when(F.col("ranking") == DRIVER_RATE, _per_minute(*totals))
+        .otherwise(ratio(*totals))
     )
     measures = sums.groupBy("ranking", "entity").agg(measure.alias("measure"))
     best = top_k_per_group(measures, ["ranking"], [highest_first("measure"), "entity"], k)

@@ -17,8 +17,10 @@ from tallyline.operators.vocabulary import Vocabulary
 
 def _weigh(counts: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
     tf = F.col("occurrences") / F.sum("occurrences").over(Window.partitionBy(key))
-    encoded = vocabulary.encode(counts).withColumn("tf", tf)
-    return encoded.select(*counts.columns, "pos", "tf", (F.col("tf") * F.col("idf")).alias("weight"))
+    # Only positions cross the shuffle, which halves it; term and idf are looked up afterwards.
+    frequencies = vocabulary.encode(counts).drop("term").withColumn("tf", tf)
+    weight = (F.col("tf") * F.col("idf")).alias("weight")
+    return vocabulary.decode(frequencies).select(*counts.columns, "pos", "tf", weight)
 
 
 def article_weights(corpus: Corpus, vocabulary: Vocabulary) -> DataFrame:

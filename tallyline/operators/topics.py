@@ -11,6 +11,7 @@ from tallyline.operators.ranking import best_per_group, top_k_per_group
 from tallyline.operators.relational import count_by, lookup_join
 from tallyline.operators.search import SearchIndex, nearest
 from tallyline.operators.tfidf import unit_length, vector_entries
+from tallyline.operators.vocabulary import Vocabulary
 from tallyline.sources.workspace import materialize
 
 NEIGHBOUR_COUNTS = (1, 10, 30)
@@ -116,9 +117,9 @@ def topic_profiles(vectors: DataFrame, labels: DataFrame) -> DataFrame:
     return totals.join(sizes, "topic").select("topic", "pos", mean_weight, "articles")
 
 
-def topic_keywords(profiles: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` heaviest terms of each profile. ``terms`` gives the ``term`` of each ``pos``."""
-    named = profiles.join(terms.select("pos", "term"), "pos")
+def topic_keywords(profiles: DataFrame, vocabulary: Vocabulary, k: int = 10) -> DataFrame:
+    """The ``k`` heaviest terms of each profile."""
+    named = vocabulary.decode(profiles)
     best = top_k_per_group(named, ["topic"], [highest_first("mean_weight"), "term"], k)
     return best.select("topic", "place", "term", "mean_weight", "articles")
 

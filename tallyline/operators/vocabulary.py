@@ -3,11 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.markup import looks_like_article
-from tallyline.operators.articles import Corpus, explode_lines_and_terms, explode_terms
+from tallyline.functions.markup import article_body, article_id, is_article, looks_like_article
+from tallyline.functions.text import LETTER_RUN_PATTERN
+from tallyline.operators.articles import (
+    LINE_MARKER,
+    Corpus,
+    explode_terms,
+    without_line_markers,
+)
 from tallyline.operators.ranking import top_k
 from tallyline.operators.relational import count_by, count_distinct_by, lookup_join
 from tallyline.sources.workspace import materialize
@@ -25,33 +31,37 @@ class Vocabulary:
 
     @classmethod
     def of(cls, corpus: Corpus, size: int = VOCABULARY_SIZE) -> "Vocabulary":
-        """The ``size`` most frequent terms of a corpus."""
-        return cls.from_statistics(corpus.term_statistics(), corpus.size, size)
+        """The ``size`` most frequent terms of a corpus, computed once into scratch space."""
+        terms = cls.from_statistics(corpus.statistics(), size).terms
+        return cls(materialize(terms, "vocabulary"), size)
 
     @classmethod
-    def from_statistics(cls, statistics: DataFrame, n_lines: Column, size: int) -> "Vocabulary":
-        """Number terms from 0 by descending occurrences, ties alphabetically.
+    def from_statistics(cls, statistics: DataFrame, size: int = VOCABULARY_SIZE) -> "Vocabulary":
+        """Number the terms of ``term_statistics`` from 0 by occurrences, ties alphabetically.
 
-        ``idf`` is ``ln(n_lines / df)`` without smoothing, which is why MLlib's is not used.
+        ``idf`` is ``ln(lines / df)``, where blank, invalid and repeated lines all count. It is
+        not smoothed, which is why MLlib's is not used.
         """
-        terms = top_k(statistics, [F.desc("occurrences"), "term"], size).select(
+        marker_first = [F.col("term") != LINE_MARKER, F.desc("occurrences"), "term"]
+        n_lines = F.first("occurrences").over(Window.orderBy("place"))
+        terms = top_k(statistics, marker_first, size + 1).select(
             "term",
-            (F.col("place") - 1).alias("pos"),
+            (F.col("place") - 2).alias("pos"),
             "occurrences",
             F.col("articles").alias("df"),
-            F.log(n_lines / F.col("articles")).alias("idf"),
+            F.log(F.try_divide(n_lines, "articles")).alias("idf"),
         )
-        return cls(terms, size)
-
-    def materialized(self) -> "Vocabulary":
-        """The same vocabulary, computed once for several jobs."""
-        return Vocabulary(materialize(self.terms, "vocabulary"), self.size)
+        return cls(without_line_markers(terms), size)
 
     def encode(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
-        """Add ``pos`` and ``idf`` to rows with a ``term``. Unknown terms go, or stay with nulls."""
-        entries = self.terms.select("term", "pos", "idf")
+        """Add ``pos`` to rows with a ``term``. Unknown terms are dropped, or get a null."""
+        entries = self.terms.select("term", "pos")
         return lookup_join(rows, entries, "term", self.size, "left" if keep_unknown else "inner")
 
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """Add ``term`` and ``idf`` to rows with a ``pos``."""
+        return lookup_join(rows, self.terms.select("pos", "term", "idf"), "pos", self.size)
+
 
 def coverage(corpus: Corpus, sizes: Sequence[int] = COVERAGE_SIZES) -> DataFrame:
     """For each vocabulary size: the terms, tokens, articles and index entries that it keeps.
@@ -59,7 +69,7 @@ def coverage(corpus: Corpus, sizes: Sequence[int] = COVERAGE_SIZES) -> DataFrame
     An article is kept from the position of its most frequent term on, so one ranking of the
     terms and one pass over the counts serve all sizes.
     """
-    vocabulary = Vocabulary.of(corpus, max(sizes)).materialized()
+    vocabulary = Vocabulary.of(corpus, max(sizes))
     articles = vocabulary.encode(corpus.terms).groupBy("doc_id").agg(F.min("pos").alias("pos"))
     gains = vocabulary.terms.select("pos", "occurrences", "df").unionByName(
         articles.select("pos", F.lit(1).alias("article")), allowMissingColumns=True
@@ -86,44 +96,45 @@ def coverage(corpus: Corpus, sizes: Sequence[int] = COVERAGE_SIZES) -> DataFrame
     )
 
 
-def missed_terms(searches: DataFrame, corpus: Corpus, vocabulary: Vocabulary) -> DataFrame:
+def missed_terms(searches: DataFrame, statistics: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Searched terms outside the vocabulary, with their ``queries`` and their corpus counts."""
     asked = explode_terms(searches.select("query_id", "query_text"), "query_text")
     demand = count_distinct_by(asked, ["term"], "query_id", "queries")
     return (
         vocabulary.encode(demand, keep_unknown=True)
         .where(F.col("pos").isNull())
-        .join(corpus.term_statistics(), "term", "left")
+        .join(statistics, "term", "left")
         .select("term", "queries", "occurrences", "articles")
         .fillna(0)
     )
 
 
-def line_report(lines: DataFrame, corpus: Corpus, vocabulary: Vocabulary) -> DataFrame:
+def line_report(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per ``file_name`` and ``verdict``: how many lines there are, and how many share their id."""
-    tagged = lines.select(
-        "line_id", "file_name", looks_like_article(F.col("line")).alias("tagged"), "line"
-    )
-    verdict = (
-        F.when(~F.col("tagged"), "not_article")
-        .when(F.col("doc_id").isNull(), "malformed")
-        .when(F.count("term") == 0, "no_terms")
-        .when(F.count("pos") == 0, "no_vocabulary")
-        .otherwise("indexed")
+    line = F.col("line")
+    terms = explode_terms(lines.select("line_id", article_body(line).alias("body")), "body")
+    indexed = vocabulary.encode(terms).select("line_id", F.lit(True).alias("indexed")).distinct()
+    unless_indexed = (
+        F.when(~looks_like_article(line), "not_article")
+        .when(~is_article(line), "malformed")
+        .when(article_body(line).rlike(LETTER_RUN_PATTERN), "no_vocabulary")
+        .otherwise("no_terms")
     )
     judged = (
-        vocabulary.encode(explode_lines_and_terms(tagged), keep_unknown=True)
-        .groupBy("line_id", "file_name", "tagged", "doc_id")
-        .agg(verdict.alias("verdict"))
+        lines.withColumns({"doc_id": article_id(line), "verdict": unless_indexed})
+        .drop("line")
+        .join(indexed, "line_id", "left")
+        .withColumn("verdict", F.when(F.col("indexed"), "indexed").otherwise(F.col("verdict")))
     )
-    shared = corpus.lines.where(F.col("n_lines") > 1).select("doc_id", F.lit(True).alias("shared"))
-    # Counting ahead of the join leaves a hot id one row per file.
+    # Counting ahead of the join on the id leaves a hot id one row per file.
+    tallies = materialize(count_by(judged, ["file_name", "verdict", "doc_id"], "n_lines"), "tallies")
+    n_lines = F.col("n_lines")
+    shared = tallies.groupBy("doc_id").agg((F.sum(n_lines) > 1).alias("shared")).where("shared")
     return (
-        count_by(judged, ["file_name", "verdict", "doc_id"], "n_lines")
-        .join(shared, "doc_id", "left")
+        tallies.join(shared, "doc_id", "left")
         .groupBy("file_name", "verdict")
         .agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.sum(F.when(F.col("shared"), F.col("n_lines")).otherwise(0)).alias("n_shared_id"),
+            F.sum(n_lines).alias("n_lines"),
+            F.sum(F.when(F.col("shared"), n_lines).otherwise(0)).alias("n_shared_id"),
         )
     )

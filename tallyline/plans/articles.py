@@ -9,8 +9,8 @@ from tallyline.functions.vectors import presence
 from tallyline.jobs import article_index
 from tallyline.operators import articles, tfidf
 from tallyline.operators.articles import Corpus
-from tallyline.operators.vocabulary import Vocabulary, coverage, line_report
-from tallyline.plans.inputs import raw_lines
+from tallyline.operators.vocabulary import coverage, line_report
+from tallyline.plans.inputs import counted_dump, dump_vocabulary, spread_table
 from tallyline.sources.store import TableStore
 from tallyline.sources.tables import load_table
 from tallyline.sources.workspace import scratch_path, write_table
@@ -26,20 +26,15 @@ DENSE_VOCABULARY_SIZE = 256
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_lines(spark, data_dir, "article_lines")
+    return spread_table(spark, data_dir, "article_lines")
 
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.parse_articles(_lines(spark, data_dir).select("line_id", "line"))
 
 
-def _counted(spark: SparkSession, data_dir: str) -> tuple[Corpus, Vocabulary]:
-    corpus = Corpus.of(_lines(spark, data_dir))
-    return corpus, Vocabulary.of(corpus)
-
-
 def _weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tfidf.article_weights(*_counted(spark, data_dir))
+    return tfidf.article_weights(*counted_dump(spark, data_dir))
 
 
 def tagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +45,8 @@ def tagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the id and text of every valid line as a table, and return its rows."""
-    return write_table(_bodies(spark, data_dir), scratch_path(spark, "articles"))
+    lines = load_table(spark, data_dir, "article_lines").select("line_id", "line")
+    return write_table(articles.parse_articles(lines), scratch_path(spark, "articles"))
 
 
 def line_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,23 +62,23 @@ def term_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each occurrence of a vocabulary term in an article, as its position."""
-    _, vocabulary = _counted(spark, data_dir)
+    vocabulary = dump_vocabulary(spark, data_dir)
     return vocabulary.encode(term_occurrences(spark, data_dir)).select("doc_id", "pos")
 
 
 def article_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each file's lines, from 'not_article' to 'indexed'."""
-    return line_report(_lines(spark, data_dir), *_counted(spark, data_dir))
+    return line_report(_lines(spark, data_dir), dump_vocabulary(spark, data_dir))
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occurrences and articles of every term, without a cap."""
-    return Corpus(articles.count_lines_and_terms(_lines(spark, data_dir))).term_statistics()
+    return articles.without_line_markers(articles.term_statistics(_lines(spark, data_dir)))
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 20,000 most frequent terms with their positions, and return them."""
-    _, vocabulary = _counted(spark, data_dir)
+    vocabulary = dump_vocabulary(spark, data_dir)
     terms = vocabulary.terms.select("term", "pos", "occurrences")
     return write_table(terms, scratch_path(spark, "vocabulary"))
 
@@ -94,7 +90,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article as the vocabulary positions of its words."""
-    return tfidf.encode_articles(*_counted(spark, data_dir))
+    return tfidf.encode_articles(*counted_dump(spark, data_dir))
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +105,7 @@ def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inverse_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vocabulary term's document frequency and its unsmoothed inverse."""
-    _, vocabulary = _counted(spark, data_dir)
+    vocabulary = dump_vocabulary(spark, data_dir)
     return vocabulary.terms.select("term", "df", "idf")
 
 
@@ -138,8 +134,7 @@ def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's term frequencies over a 256-term vocabulary, as a dense array."""
-    corpus = Corpus.of(_lines(spark, data_dir))
-    vocabulary = Vocabulary.of(corpus, DENSE_VOCABULARY_SIZE).materialized()
+    corpus, vocabulary = counted_dump(spark, data_dir, DENSE_VOCABULARY_SIZE)
     frequencies = tfidf.article_weights(corpus, vocabulary).withColumn("weight", F.col("tf"))
     return tfidf.dense_vectors(frequencies, vocabulary.terms.count())
 
@@ -152,8 +147,7 @@ def term_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every article's dense vector as a text line, and return the lines' checksums."""
-    corpus, vocabulary = _counted(spark, data_dir)
-    vocabulary = vocabulary.materialized()
+    corpus, vocabulary = counted_dump(spark, data_dir)
     weights = tfidf.article_weights(corpus, vocabulary)
     return article_index.export_vectors(weights, vocabulary, scratch_path(spark, "vectors"))
 

@@ -3,19 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.operators.articles import Corpus, term_statistics
 from tallyline.operators.relational import spread
+from tallyline.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
 from tallyline.sources.tables import load_table
 from tallyline.sources.text import write_lines
 from tallyline.sources.workspace import scratch_path
 
 
-def raw_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of lines, shared out so that parsing them uses all cores."""
+def spread_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table whose rows are costly to process, shared out so that even a small one uses all cores."""
     return spread(load_table(spark, data_dir, table))
 
 
 def as_text_files(spark: SparkSession, data_dir: str, table: str) -> str:
     """Export all lines of a table, unchanged, for a job that reads text files; gives the folder."""
     path = scratch_path(spark, table)
-    write_lines(raw_lines(spark, data_dir, table), F.col("line"), path)
+    write_lines(load_table(spark, data_dir, table), F.col("line"), path)
     return path
+
+
+def dump_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
+    """The vocabulary of the article dump, for a query that reads it once and needs no counts."""
+    return Vocabulary.from_statistics(term_statistics(spread_table(spark, data_dir, "article_lines")))
+
+
+def counted_dump(
+    spark: SparkSession, data_dir: str, vocabulary_size: int = VOCABULARY_SIZE
+) -> tuple[Corpus, Vocabulary]:
+    """The term counts and the vocabulary of the article dump."""
+    corpus = Corpus.of(spread_table(spark, data_dir, "article_lines"))
+    return corpus, Vocabulary.of(corpus, vocabulary_size)

@@ -7,11 +7,11 @@ from tallyline.functions.times import epoch_seconds
 from tallyline.jobs.article_index import build_index
 from tallyline.jobs.article_search import save_search_answers
 from tallyline.operators import search, topics
-from tallyline.operators.articles import Corpus, explode_terms
+from tallyline.operators.articles import explode_terms, term_statistics
 from tallyline.operators.neighbours import nearest_neighbours
 from tallyline.operators.tfidf import article_weights, sparse_vectors
 from tallyline.operators.vocabulary import Vocabulary, missed_terms
-from tallyline.plans.inputs import as_text_files, raw_lines
+from tallyline.plans.inputs import as_text_files, counted_dump, dump_vocabulary, spread_table
 from tallyline.sources.store import TableStore
 from tallyline.sources.tables import load_table
 from tallyline.sources.workspace import materialize, scratch_path, write_table
@@ -29,42 +29,41 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.clean_labels(load_table(spark, data_dir, "article_topics"))
 
 
-def _corpus(spark: SparkSession, data_dir: str) -> Corpus:
-    return Corpus.of(raw_lines(spark, data_dir, "article_lines"))
+def _statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(term_statistics(spread_table(spark, data_dir, "article_lines")), "terms")
 
 
 def _index(spark: SparkSession, data_dir: str) -> search.SearchIndex:
-    return build_index(raw_lines(spark, data_dir, "article_lines"), scratch_path(spark, "index"))
+    return build_index(spread_table(spark, data_dir, "article_lines"), scratch_path(spark, "index"))
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    corpus = _corpus(spark, data_dir)
-    return sparse_vectors(article_weights(corpus, Vocabulary.of(corpus)))
+    return sparse_vectors(article_weights(*counted_dump(spark, data_dir)))
 
 
 def encoded_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each occurrence of a vocabulary term in a search, as its position."""
     terms = explode_terms(_searches(spark, data_dir), "query_text")
-    return Vocabulary.of(_corpus(spark, data_dir)).encode(terms).select("query_id", "pos")
+    return dump_vocabulary(spark, data_dir).encode(terms).select("query_id", "pos")
 
 
 def query_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search as a TF-IDF vector over the corpus vocabulary."""
     texts = _searches(spark, data_dir).select("query_id", "query_text")
-    vectors = search.query_vectors(texts, Vocabulary.of(_corpus(spark, data_dir)))
+    vectors = search.query_vectors(texts, Vocabulary.from_statistics(_statistics(spark, data_dir)))
     return vectors.select("query_id", "term", "pos", "tf", "weight")
 
 
 def missed_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searched words that the capped vocabulary ignores, and whether the corpus has them."""
-    corpus = _corpus(spark, data_dir)
-    return missed_terms(_searches(spark, data_dir), corpus, Vocabulary.of(corpus))
+    statistics = _statistics(spark, data_dir)
+    vocabulary = Vocabulary.from_statistics(statistics)
+    return missed_terms(_searches(spark, data_dir), statistics, vocabulary)
 
 
 def score_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every article that shares a term with a search."""
-    corpus = _corpus(spark, data_dir)
-    vocabulary = Vocabulary.of(corpus).materialized()
+    corpus, vocabulary = counted_dump(spark, data_dir)
     weights = article_weights(corpus, vocabulary)
     return search.score_matches(weights, vocabulary, _searches(spark, data_dir))
 
@@ -138,11 +137,10 @@ def knn_accuracy_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms with the highest mean weight in each topic's articles."""
-    corpus = _corpus(spark, data_dir)
-    vocabulary = Vocabulary.of(corpus).materialized()
+    corpus, vocabulary = counted_dump(spark, data_dir)
     vectors = sparse_vectors(article_weights(corpus, vocabulary))
     profiles = topics.topic_profiles(vectors, _labels(spark, data_dir))
-    return topics.topic_keywords(profiles, vocabulary.terms)
+    return topics.topic_keywords(profiles, vocabulary)
 
 
 def centroid_label_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tallyline.functions.times import hour_of_text, to_minutes
 from tallyline.jobs import trip_tables
 from tallyline.jobs.trip_rankings import save_trip_rankings
 from tallyline.operators import fleet, records, trips
-from tallyline.plans.inputs import as_text_files, raw_lines
+from tallyline.plans.inputs import as_text_files, spread_table
 from tallyline.sources.tables import load_table
 from tallyline.sources.text import read_lines, write_in_order
 from tallyline.sources.workspace import scratch_path
@@ -17,7 +17,7 @@ from tallyline.streaming.trips import ingested_trips, start_trip_ingest
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_lines(spark, data_dir, "trip_lines").select("line_id", "line")
+    return load_table(spark, data_dir, "trip_lines").select("line_id", "line")
 
 
 def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,8 @@ def trip_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the complete lines as a typed 17-column table, and return its rows."""
-    return trip_tables.load_trips(_lines(spark, data_dir), scratch_path(spark, "trips"))
+    lines = spread_table(spark, data_dir, "trip_lines").select("line_id", "line")
+    return trip_tables.load_trips(lines, scratch_path(spark, "trips"))
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +75,14 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each file the rankings and the regression reject, and why."""
-    lines = raw_lines(spark, data_dir, "trip_lines").select("line_id", "file_name", "line")
+    lines = load_table(spark, data_dir, "trip_lines").select("line_id", "file_name", "line")
     return trip_tables.quarantine_rejects(lines, scratch_path(spark, "quarantine"))
 
 
 def trip_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the 17 fields holds: empty values, numbers, integers, zeros and their range."""
-    return records.profile_fields(_complete(spark, data_dir))
+    lines = spread_table(spark, data_dir, "trip_lines")
+    return records.profile_fields(trips.complete_records(lines))
 
 
 def integer_duration_trips(spark: SparkSession, data_dir: str) -> DataFrame:

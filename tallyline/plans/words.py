@@ -7,7 +7,7 @@ from tallyline.functions.text import split_words
 from tallyline.jobs.word_count import report_word_counts, save_word_counts
 from tallyline.operators import sketches, words
 from tallyline.operators.relational import count_by
-from tallyline.plans.inputs import as_text_files, raw_lines
+from tallyline.plans.inputs import as_text_files, spread_table
 from tallyline.sources.store import TableStore
 from tallyline.sources.tables import load_table
 from tallyline.sources.text import read_lines
@@ -17,7 +17,7 @@ from tallyline.streaming.words import start_word_counts
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_lines(spark, data_dir, "text_lines")
+    return load_table(spark, data_dir, "text_lines")
 
 
 def scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +27,12 @@ def scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of lines."""
-    return count_by(load_table(spark, data_dir, "text_lines"), [], "n_lines")
+    return count_by(_lines(spark, data_dir), [], "n_lines")
 
 
 def lines_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of lines of each file."""
-    return count_by(load_table(spark, data_dir, "text_lines"), ["file_name"], "n_lines")
+    return count_by(_lines(spark, data_dir), ["file_name"], "n_lines")
 
 
 def line_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def word_count_saved_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of each file."""
-    return words.top_words(_lines(spark, data_dir), "file_name")
+    return words.top_words(spread_table(spark, data_dir, "text_lines"), "file_name")
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +84,12 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different words each file has, and all files together."""
-    return sketches.estimate_distinct_words(_lines(spark, data_dir))
+    return sketches.estimate_distinct_words(spread_table(spark, data_dir, "text_lines"))
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored word counts after all lines have arrived as a stream."""
     path = scratch_path(spark, "word-stream")
-    lines = load_table(spark, data_dir, "text_lines")
+    lines = _lines(spark, data_dir)
     replay(lines, F.col("line_id"), lambda stream: start_word_counts(stream, path))
     return TableStore(spark, path).read("word_counts")

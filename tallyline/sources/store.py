@@ -67,10 +67,13 @@ class TableStore:
         key = table["key"]
         change_schema = StructType(list(schema)).add("_upsert", "integer").add("_live", "boolean")
         changes = self._scan(table["upserts"], change_schema)
-        newest = changes.groupBy(key).agg(F.max("_upsert").alias("_upsert"))
-        changed = changes.where("_live").join(newest, [key, "_upsert"], "left_semi")
-        untouched = rows.join(newest, key, "left_anti")
-        return untouched.select(schema.names).unionByName(changed.select(schema.names))
+        newest = changes.groupBy(key).agg(F.max("_upsert").alias("_newest"))
+        return (
+            rows.unionByName(changes.where("_live"), allowMissingColumns=True)
+            .join(newest, key, "left")
+            .where(F.col("_upsert").eqNullSafe(F.col("_newest")))
+            .select(schema.names)
+        )
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""

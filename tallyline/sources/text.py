@@ -17,7 +17,8 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_lines(rows: DataFrame, line: Column, path: str, compression: str | None = None) -> None:
     """Write one line per row to a new folder, in parallel and in no particular order."""
-    rows.select(line.alias("line")).write.text(path, compression=compression)
+    writer = rows.select(line.alias("line")).write.option("zlib.compress.level", "BEST_SPEED")
+    writer.text(path, compression=compression)
 
 
 def write_in_order(rows: DataFrame, line: Column, order: str, path: str) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.jobs.article_index import stored_vocabulary
+from tallyline.jobs.article_index import store_vocabulary, stored_vocabulary
 from tallyline.operators.articles import (
     Corpus,
     count_lines_and_terms,
@@ -47,18 +47,15 @@ def start_term_statistics(
     def count(batch: DataFrame, store: TableStore) -> None:
         earlier_counts, earlier_ids = store.get("counts"), store.get("ids")
         corpus = Corpus(store.append("counts", count_lines_and_terms(batch)))
-        ids = store.append("ids", corpus.lines)
+        ids = store.append("ids", corpus.ids)
         if earlier_counts is None:
-            statistics = corpus.term_statistics()
+            statistics = corpus.statistics()
         else:
-            returning = earlier_ids.join(ids, "doc_id", "left_semi").select("doc_id").distinct()
+            returning = earlier_ids.join(ids, "doc_id", "left_semi").distinct()
             increments = _new_statistics(corpus, Corpus(earlier_counts), returning)
             statistics = add_to_totals(store.read("terms"), increments, "term")
         store.upsert("terms", statistics, "term")
-        n_lines = store.read("ids").agg(F.sum("n_lines")).scalar()
-        vocabulary = Vocabulary.from_statistics(store.read("terms"), n_lines, vocabulary_size)
-        store.replace("vocabulary", vocabulary.terms)
-        store.properties["vocabulary_size"] = vocabulary_size
+        store_vocabulary(store, store.read("terms"), vocabulary_size)
 
     return start_upkeep(lines.select("line"), path, count, every)
 
@@ -68,14 +65,14 @@ def _new_statistics(corpus: Corpus, earlier: Corpus, returning: DataFrame) -> Da
     returning = materialize(returning, "returning-ids")
     n_returning = returning.count()
     if not n_returning:
-        return corpus.term_statistics()
+        return corpus.statistics()
 
     def pairs(counted: Corpus) -> DataFrame:
         return lookup_join(counted.terms.select("doc_id", "term"), returning, "doc_id", n_returning)
 
     repeated = pairs(corpus).join(pairs(earlier), ["doc_id", "term"], "left_semi")
     corrections = repeated.select("term", F.lit(0).alias("occurrences"), F.lit(-1).alias("articles"))
-    return corpus.term_statistics().unionByName(corrections)
+    return corpus.statistics().unionByName(corrections)
 
 
 def store_article_vectors(
@@ -84,9 +81,7 @@ def store_article_vectors(
     """Index a dump at a new path, as the starting point of ``start_article_vectors``."""
     store = TableStore.create(lines.sparkSession, path)
     corpus = Corpus.of(lines)
-    store.replace("vocabulary", Vocabulary.of(corpus, vocabulary_size).terms)
-    store.properties["vocabulary_size"] = vocabulary_size
-    weights = article_weights(corpus, stored_vocabulary(store))
+    weights = article_weights(corpus, store_vocabulary(store, corpus.statistics(), vocabulary_size))
     unrevised = weights.withColumn("revision_id", F.lit(None).cast("long"))
     store.replace("vectors", unrevised.select(*VECTOR_COLUMNS))
     store.commit()
