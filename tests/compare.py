@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -63,3 +64,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         columns = [(name, _spark_type(str(kind))) for name, kind, *_ in cursor.description]
         assert result.dtypes == columns, f"{result.dtypes}, expected {columns}"
         assert_rows(result, cursor.fetchall())
+
+
+def saved_lines(folder: Path) -> list[str]:
+    """The lines of a folder's part files, in file order."""
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text().split("\n")[:-1]]
