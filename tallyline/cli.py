@@ -1,105 +1,263 @@
-"""The command line: ``python -m tallyline <job> <paths>``."""
+"""Word counts, taxi trip rankings, TF-IDF search and fare regression on Apache Spark."""
 
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.fitting import Line
+from tallyline.jobs import article_index, trip_tables
 from tallyline.jobs.article_search import DEFAULT_SEARCHES, save_search_answers
-from tallyline.jobs.fare_regression import save_fare_line
+from tallyline.jobs.fare_regression import resume_descent, save_fare_line
 from tallyline.jobs.trip_rankings import save_trip_rankings
 from tallyline.jobs.word_count import report_word_counts, save_word_counts
 from tallyline.operators import descent
 from tallyline.operators.fleet import RANKING_LENGTH
+from tallyline.operators.relational import spread
 from tallyline.operators.sampling import DEFAULT_SEED
+from tallyline.operators.search import nearest, nearest_approximately, nearest_by_cosine
+from tallyline.operators.trips import points_from_lines
 from tallyline.operators.vocabulary import VOCABULARY_SIZE
+from tallyline.plans.catalog import all_queries
 from tallyline.session import get_session
-from tallyline.sources.tables import searches_from_texts
+from tallyline.sources.tables import read_table, searches_from_texts, stream_table
+from tallyline.sources.text import read_delivered_lines, read_lines
+from tallyline.sources.workspace import scratch_scope
+from tallyline.streaming import articles, fares, trips, words
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+SEARCH_METHODS = {"dot": nearest, "cosine": nearest_by_cosine, "approximate": nearest_approximately}
 
-def word_count(spark: SparkSession, args: argparse.Namespace) -> None:
+# Each streaming job, and the table whose rows land for it.
+STREAMS = {
+    "word-counts": (words.start_word_counts, "text_lines"),
+    "trip-ingest": (trips.start_trip_ingest, "trip_lines"),
+    "trip-rankings": (trips.start_trip_rankings, "trip_records"),
+    "hourly-surcharge": (trips.start_hourly_surcharge, "trip_records"),
+    "fare-fit": (fares.start_fare_fit, "trip_records"),
+    "online-descent": (fares.start_online_descent, "trip_lines"),
+    "term-statistics": (articles.start_term_statistics, "article_lines"),
+    "article-vectors": (articles.start_article_vectors, "article_revisions"),
+}
+
+PARSER = argparse.ArgumentParser(prog="tallyline", description=__doc__)
+_COMMANDS = PARSER.add_subparsers(required=True, metavar="job")
+
+
+def command(*paths: str, options: dict[str, dict] | None = None) -> Callable[[Command], Command]:
+    """Make a function a subcommand, named and described by itself, with these arguments."""
+
+    def register(run: Command) -> Command:
+        name = run.__name__.replace("_", "-")
+        parser = _COMMANDS.add_parser(name, help=run.__doc__, description=run.__doc__)
+        parser.set_defaults(run=run)
+        for argument, details in {**dict.fromkeys(paths, {}), **(options or {})}.items():
+            parser.add_argument(argument, **details)
+        return run
+
+    return register
+
+
+def _text_and_k(argument: str) -> tuple[str, int]:
+    text, _, k = argument.rpartition(":")
+    if not text or not k.isdecimal():
+        raise argparse.ArgumentTypeError(f"expected TEXT:K, not {argument!r}")
+    return text, int(k)
+
+
+def _print(rows: DataFrame) -> None:
+    """Print tab-separated rows, fetching one partition at a time."""
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
+
+
+_SEARCH = {"type": _text_and_k, "metavar": "TEXT:K"}
+_VOCABULARY = {"--vocabulary-size": {"type": int, "default": VOCABULARY_SIZE}}
+_DESCENT = {
+    "--start": {
+        "type": float,
+        "nargs": 2,
+        "default": descent.DEFAULTS.start,
+        "metavar": ("SLOPE", "INTERCEPT"),
+    },
+    "--rate": {"type": float, "default": descent.DEFAULTS.rate},
+    "--precision": {"type": float, "default": descent.DEFAULTS.precision},
+    "--max-iterations": {"type": int, "default": descent.DEFAULTS.max_iterations},
+}
+
+
+def _descent_settings(args: argparse.Namespace) -> descent.Settings:
+    return descent.Settings(Line(*args.start), args.rate, args.precision, args.max_iterations)
+
+
+@command("input")
+def word_count(spark, args):
     """Print one 'word: count' line for each word of text files."""
-    for row in report_word_counts(spark, args.input).select("report_line").toLocalIterator():
-        print(row.report_line)
+    _print(report_word_counts(spark, args.input).select("report_line"))
 
 
-def save_word_count(spark: SparkSession, args: argparse.Namespace) -> None:
+@command("input", "output")
+def save_word_count(spark, args):
     """Save one '(word,count)' line for each word of text files, ignoring trailing spaces."""
     save_word_counts(spark, args.input, args.output)
 
 
-def trip_rankings(spark: SparkSession, args: argparse.Namespace) -> None:
+@command(
+    "input",
+    "vehicles_output",
+    "drivers_output",
+    "hours_output",
+    options={"--top": {"type": int, "default": RANKING_LENGTH}},
+)
+def trip_rankings(spark, args):
     """Save the top vehicles, drivers and hours of raw trip files."""
     outputs = [args.vehicles_output, args.drivers_output, args.hours_output]
     save_trip_rankings(spark, args.input, outputs, args.top)
 
 
-def article_search(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Index an article dump, and save and print the winning article of each search."""
+@command("input", "output")
+def load_trips(spark, args):
+    """Save raw trip files as a typed Parquet table."""
+    trip_tables.load_trips(read_delivered_lines(spark, args.input), args.output)
+
+
+@command("input", "quarantine")
+def quarantine_trips(spark, args):
+    """Save the rejected lines of raw trip files, and print the count of each file's verdicts."""
+    lines = read_delivered_lines(spark, args.input)
+    report = trip_tables.quarantine_rejects(lines, args.quarantine)
+    _print(report.orderBy(report.columns))
+
+
+@command("records", "store", options={"--date": {"type": date.fromisoformat, "action": "append"}})
+def daily_top_vehicles(spark, args):
+    """Store the top vehicles of each day in a typed trip table, or of the given dates only."""
+    records = read_table(spark, args.records, "trip_records")
+    trip_tables.refresh_daily_top_vehicles(records, args.store, args.date)
+
+
+@command("records", "store")
+def start_driver_totals(spark, args):
+    """Store the per-driver totals of a typed trip table."""
+    trip_tables.start_driver_totals(read_table(spark, args.records, "trip_records"), args.store)
+
+
+@command("input", "store")
+def merge_trip_files(spark, args):
+    """Add raw trip files to stored per-driver totals, skipping file names merged before."""
+    trip_tables.merge_trip_files(read_delivered_lines(spark, args.input), args.store)
+
+
+@command(
+    "corpus", "output_prefix", options={"--search": {**_SEARCH, "action": "append"}, **_VOCABULARY}
+)
+def article_search(spark, args):
+    """Find, save and print the winning article of each search in a raw dump."""
     searches = searches_from_texts(spark, args.search or DEFAULT_SEARCHES)
     answers = save_search_answers(
         spark, args.corpus, args.output_prefix, searches, args.vocabulary_size
     )
-    for answer in answers.orderBy("query_id").toLocalIterator():
-        print(f"search {answer.query_id}: article {answer.doc_id}, score {answer.score:.9f}")
+    _print(answers.orderBy("query_id"))
+
+
+@command("corpus", "index", options=_VOCABULARY)
+def build_index(spark, args):
+    """Store the TF-IDF index of a raw dump."""
+    lines = spread(read_lines(spark, args.corpus))
+    article_index.build_index(lines, args.index, args.vocabulary_size)
+
+
+@command("revisions", "index")
+def revise_index(spark, args):
+    """Apply a Parquet table of revised and new articles to a stored index."""
+    article_index.revise_index(read_table(spark, args.revisions, "article_revisions"), args.index)
+
 
+@command(
+    "index",
+    options={
+        "searches": {**_SEARCH, "nargs": "+"},
+        "--method": {"choices": SEARCH_METHODS, "default": "dot"},
+    },
+)
+def search(spark, args):
+    """Print the K best articles of a stored index for each search."""
+    index = article_index.open_index(spark, args.index)
+    answers = SEARCH_METHODS[args.method](index, searches_from_texts(spark, args.searches))
+    _print(answers.orderBy("query_id", "place"))
 
-def fare_regression(spark: SparkSession, args: argparse.Namespace) -> None:
+
+@command("index", "output")
+def export_vectors(spark, args):
+    """Save every article of a stored index as one dense, comma-separated line."""
+    index = article_index.open_index(spark, args.index)
+    article_index.export_vectors(index.weights, index.vocabulary, args.output)
+
+
+@command("corpus", "store", options=_VOCABULARY)
+def store_article_vectors(spark, args):
+    """Store the vectors of a raw dump, for 'stream article-vectors' to keep current."""
+    lines = spread(read_lines(spark, args.corpus))
+    articles.store_article_vectors(lines, args.store, args.vocabulary_size)
+
+
+@command("input", "output", options={**_DESCENT, "--seed": {"type": int, "default": DEFAULT_SEED}})
+def fare_regression(spark, args):
     """Estimate fare from distance in three ways, and save the line found by gradient descent."""
-    settings = descent.Settings(Line(*args.start), args.rate, args.precision, args.max_iterations)
-    estimates = save_fare_line(spark, args.input, args.output, settings, args.seed)
+    estimates = save_fare_line(spark, args.input, args.output, _descent_settings(args), args.seed)
     estimates.drop("xs", "ys").orderBy("method", "run").show(truncate=False)
 
 
-def _search(argument: str) -> tuple[str, int]:
-    text, _, k = argument.rpartition(":")
-    if not text or not k.isdecimal():
-        raise argparse.ArgumentTypeError(f"expected TEXT:K, not {argument!r}")
-    return text, int(k)
+@command("input", "saved", "output", options=_DESCENT)
+def resume_fare_regression(spark, args):
+    """Continue the descent from a saved line over raw trip files, and save the new line."""
+    points = points_from_lines(read_lines(spark, args.input))
+    resume_descent(points, args.saved, args.output, _descent_settings(args)).show(truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, named and described by its function."""
-    parser = argparse.ArgumentParser(prog="tallyline")
-    commands = parser.add_subparsers(required=True, metavar="job")
+_EVERY = {"--every": {"help": "keep running, with a batch per interval such as '1 minute'"}}
 
-    def add(command: Command, *paths: str) -> argparse.ArgumentParser:
-        name = command.__name__.replace("_", "-")
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        options.set_defaults(command=command)
-        for path in paths:
-            options.add_argument(path)
-        return options
 
-    add(word_count, "input")
-    add(save_word_count, "input", "output")
+@command("name", "landing", "store", options={"name": {"choices": STREAMS}, **_EVERY})
+def stream(spark, args):
+    """Bring a stored result up to date with the Parquet files that have landed in a folder."""
+    start, table = STREAMS[args.name]
+    start(stream_table(spark, args.landing, table), args.store, args.every).awaitTermination()
 
-    options = add(trip_rankings, "input", "vehicles_output", "drivers_output", "hours_output")
-    options.add_argument("--top", type=int, default=RANKING_LENGTH)
 
-    options = add(article_search, "corpus", "output_prefix")
-    options.add_argument("--search", type=_search, action="append", metavar="TEXT:K")
-    options.add_argument("--vocabulary-size", type=int, default=VOCABULARY_SIZE)
+@command("index", "landing", "store", options=_EVERY)
+def stream_search(spark, args):
+    """Answer the searches that have landed in a folder from a stored index, each once."""
+    searches = stream_table(spark, args.landing, "search_queries")
+    index = article_index.open_index(spark, args.index)
+    articles.start_search(searches, index, args.store, args.every).awaitTermination()
 
-    options = add(fare_regression, "input", "output")
-    defaults = descent.DEFAULTS
-    options.add_argument(
-        "--start", type=float, nargs=2, default=defaults.start, metavar=("SLOPE", "INTERCEPT")
-    )
-    options.add_argument("--rate", type=float, default=defaults.rate)
-    options.add_argument("--precision", type=float, default=defaults.precision)
-    options.add_argument("--max-iterations", type=int, default=defaults.max_iterations)
-    options.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    return parser
+
+@command(
+    "name",
+    "data_dir",
+    options={
+        "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+        "--output": {"help": "save all rows as a new Parquet table"},
+    },
+)
+def query(spark, args):
+    """Run a ready-made query on a data folder, and show its first rows or save all of them."""
+    rows = all_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show()
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Check the arguments, then start Spark and run the job."""
-    args = build_parser().parse_args(argv)
+    args = PARSER.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tallyline").setLevel(logging.INFO)
-    args.command(get_session(), args)
+    spark = get_session()
+    with scratch_scope(spark):
+        args.run(spark, args)

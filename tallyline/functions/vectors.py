@@ -8,9 +8,9 @@ ZERO_CELL = ",0"
 CELL_RUN_PATTERN = f"(?:{ZERO_CELL * 16}(?=,))*+(?:{ZERO_CELL}(?=,))*+,[^,]*+"
 
 
-def _zeros_before(positions: Column, index: Column) -> Column:
-    previous = F.coalesce(F.get(positions, index - 1), F.lit(-1))
-    return F.get(positions, index) - previous - 1
+def _zeros_before(positions: Column) -> Column:
+    previous = F.slice(F.array_prepend(positions, -1), 1, F.size(positions))
+    return F.zip_with(positions, previous, lambda position, before: position - before - 1)
 
 
 def _zeros_after(positions: Column, width: int) -> Column:
@@ -20,11 +20,10 @@ def _zeros_after(positions: Column, width: int) -> Column:
 def dense_array(positions: Column, weights: Column, width: int) -> Column:
     """The vector as an array of ``width`` doubles, zero where it has no entry."""
     zero = F.lit(0.0)
-    runs = F.transform(
+    runs = F.zip_with(
+        _zeros_before(positions),
         weights,
-        lambda weight, index: F.array_append(
-            F.array_repeat(zero, _zeros_before(positions, index)), weight
-        ),
+        lambda zeros, weight: F.array_append(F.array_repeat(zero, zeros), weight),
     )
     return F.concat(F.flatten(runs), F.array_repeat(zero, _zeros_after(positions, width)))
 
@@ -35,11 +34,10 @@ def dense_cells(positions: Column, weights: Column, width: int) -> Column:
     Zeros are laid down a run at a time, so only the entries are formatted, not all the cells.
     """
     zero = F.lit(ZERO_CELL)
-    runs = F.transform(
+    runs = F.zip_with(
+        _zeros_before(positions),
         weights,
-        lambda weight, index: F.concat(
-            F.repeat(zero, _zeros_before(positions, index)), F.lit(","), weight.cast("string")
-        ),
+        lambda zeros, weight: F.concat(F.repeat(zero, zeros), F.lit(","), weight.cast("string")),
     )
     return F.concat(F.array_join(runs, ""), F.repeat(zero, _zeros_after(positions, width)))
 

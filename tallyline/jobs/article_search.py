@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.text import tuple_line
-from tallyline.jobs.article_index import build_index
 from tallyline.operators.relational import spread
+from tallyline.operators.search import index_for_searches
 from tallyline.operators.topics import predict_articles
 from tallyline.operators.vocabulary import VOCABULARY_SIZE
 from tallyline.sources.text import read_lines, require_no_keyed_outputs, write_lines_per_key
-from tallyline.sources.workspace import materialize, scratch_path
+from tallyline.sources.workspace import materialize
 
 # The searches that are answered when the caller names none, as (text, k).
 DEFAULT_SEARCHES = [
@@ -30,8 +30,7 @@ def save_search_answers(
     Each answer is saved as a ``(doc_id,votes)`` line in ``<output_prefix>/query_id=<id>``.
     """
     require_no_keyed_outputs(spark, "query_id", output_prefix)
-    lines = spread(read_lines(spark, corpus_path))
-    index = build_index(lines, scratch_path(spark, "index"), vocabulary_size)
+    index = index_for_searches(spread(read_lines(spark, corpus_path)), searches, vocabulary_size)
     answers = materialize(predict_articles(index, searches), "answers")
     write_lines_per_key(answers, tuple_line("doc_id", "votes"), "query_id", output_prefix)
     return answers

@@ -70,14 +70,14 @@ def save_fare_line(
     parsed = points_from_lines(read_lines(spark, input_path))
     points = materialize(parsed.withColumn("point_id", F.monotonically_increasing_id()), "points")
     sampling = {"key": ["point_id"], "seed": seed, "population": points.count()}
-    samples = regression.sampled_fits(points, **sampling).withColumns(
+    descended = descent.minibatch(points, settings=settings, **sampling)
+    estimates = regression.sampled_fits(points, **sampling).withColumns(
         {"method": F.lit("sample"), "xs": F.col("sample.x"), "ys": F.col("sample.y")}
     )
     single_runs = {
         "closed_form": regression.fit_lines(points),
-        "descent": save_descent(descent.minibatch(points, settings=settings, **sampling), model_path),
+        "descent": save_descent(descended, model_path),
     }
-    estimates = samples
     for method, fit in single_runs.items():
         labelled = fit.withColumns({"method": F.lit(method), "run": F.lit(0)})
         estimates = estimates.unionByName(labelled, allowMissingColumns=True)

@@ -15,7 +15,7 @@ def report_word_counts(spark: SparkSession, input_path: str) -> DataFrame:
 
 
 def save_word_counts(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Save a ``(word,count)`` line per word, ignoring trailing spaces, and return what was saved."""
+    """Save a ``(word,count)`` line per word, ignoring trailing spaces, and read them back."""
     require_absent(spark, output_path)
     counts = count_words(read_lines(spark, input_path), keep_trailing=False)
     write_lines(counts, tuple_line("word", "occurrences"), output_path)

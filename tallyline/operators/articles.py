@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.markup import article_body, article_id, is_article
 from tallyline.functions.text import letter_runs
-from tallyline.operators.relational import count_by
+from tallyline.operators.relational import count_by, lookup_join
 from tallyline.sources.workspace import materialize
 
 REVISION_ORDER = ("revised_at", "revision_id")
@@ -87,16 +87,20 @@ def count_lines_and_terms(lines: DataFrame) -> DataFrame:
     return count_by(explode_lines_and_terms(lines), ["doc_id", "term"], "occurrences")
 
 
-def term_statistics(lines: DataFrame) -> DataFrame:
+def term_statistics(lines: DataFrame, articles_for: DataFrame | None = None) -> DataFrame:
     """Each term's total ``occurrences`` and number of ``articles``, the line marker included.
 
-    If nothing reads ``articles``, Catalyst reduces this to a plain word count.
+    Counting articles is what makes the shuffle large. It can be kept to the distinct terms of
+    ``articles_for``, leaving the others null. If nothing reads ``articles`` at all, Catalyst
+    reduces the plan to a word count.
     """
-    return (
-        explode_lines_and_terms(lines)
-        .groupBy("term")
-        .agg(F.count("*").alias("occurrences"), F.count_distinct("doc_id").alias("articles"))
-    )
+    tokens = explode_lines_and_terms(lines)
+    if articles_for is not None:
+        wanted = articles_for.select("term", F.lit(True).alias("wanted"))
+        marked = lookup_join(tokens, wanted, "term", wanted.count(), "left")
+        tokens = marked.withColumn("doc_id", F.when(F.col("wanted"), F.col("doc_id")))
+    articles = F.nullif(F.count_distinct("doc_id"), F.lit(0))
+    return tokens.groupBy("term").agg(F.count("*").alias("occurrences"), articles.alias("articles"))
 
 
 def winning_revisions(revisions: DataFrame, applied: DataFrame | None = None) -> DataFrame:

@@ -119,7 +119,8 @@ def _descend(
 
 
 def _result_columns(traced: bool) -> list[str]:
-    return ["n_points", "slope", "intercept", "iterations", "status", *(["trace"] if traced else [])]
+    columns = ["n_points", "slope", "intercept", "iterations", "status"]
+    return [*columns, "trace"] if traced else columns
 
 
 def gradient_step(points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -156,10 +157,10 @@ def rate_sweep(
         .where(F.col("n_points") > 0)
         .select("*", F.posexplode(F.lit([float(rate) for rate in rates])).alias("index", "rate"))
     )
-    mse = squared_error(row_moments(), Line(F.col("slope"), F.col("intercept")))
+    mse = squared_error(row_moments(), Line(F.col("slope"), F.col("intercept"))).alias("mse")
     results = _descend(runs, lambda _: row_moments(), replace(settings, rate=F.col("rate")), False)
     run = (F.col("index") + 1).alias("run")
-    return results.select(run, "rate", "status", "iterations", "slope", "intercept", mse.alias("mse"))
+    return results.select(run, "rate", "status", "iterations", "slope", "intercept", mse)
 
 
 def minibatch(
@@ -239,7 +240,8 @@ def adaptive(points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         return F.try_divide(by_slope * by_slope + by_intercept * by_intercept, 2 * curvature)
 
     def state(rate: Column, line: Line) -> Column:
-        return F.struct(rate.alias("rate"), *line.columns(), squared_error(batch, line).alias("mse"))
+        mse = squared_error(batch, line)
+        return F.struct(rate.alias("rate"), *line.columns(), mse.alias("mse"))
 
     def progress(states: Column, searching: Column, done: Column) -> Column:
         return F.struct(states.alias("states"), searching.alias("searching"), done.alias("done"))

@@ -52,7 +52,7 @@ def drivers_per_vehicle(trips: DataFrame) -> DataFrame:
 
 
 def earning_totals(trips: DataFrame, *keys: str) -> DataFrame:
-    """``trips``, ``earned`` and ``seconds`` per key: plain sums that later trips can be added to."""
+    """``trips``, ``earned`` and ``seconds`` per key: sums that later trips can be added to."""
     return (
         _known(trips, *keys)
         .groupBy(*keys)
@@ -65,7 +65,7 @@ def earning_totals(trips: DataFrame, *keys: str) -> DataFrame:
 
 
 def earning_rates(totals: DataFrame) -> DataFrame:
-    """Turn ``earning_totals`` into ``trips``, ``earned``, ``minutes`` and the ``rate`` per minute."""
+    """From ``earning_totals``: ``trips``, ``earned``, ``minutes`` and the ``rate`` per minute."""
     earned, seconds = F.col("earned"), F.col("seconds")
     derived = {
         "earned": snap_to_zero(earned),

@@ -14,10 +14,14 @@ from tallyline.sources.workspace import materialize
 Order = Sequence[Column | str]
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+# Longer lists are put in order across tasks.
+MAX_ROWS_PER_TASK = 2_000_000
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows. Each task keeps a heap, and only the winners are numbered."""
+    if k > MAX_ROWS_PER_TASK:
+        return top_k_per_group(rows, [], order, k)
     best = rows.orderBy(*order).limit(k)
     return best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 

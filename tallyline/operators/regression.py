@@ -22,7 +22,7 @@ SAMPLE_RUNS = 5
 STUDY_SIZES = (100, 1_000, 10_000)
 STUDY_RUNS = 200
 EXCESS_DECIMALS = 6
-# Two predictors count as collinear if one leaves less than this of the other's variance unexplained.
+# Two predictors are collinear if one explains all but this share of the other's variance.
 COLLINEARITY_TOLERANCE = 1e-12
 
 
@@ -137,10 +137,11 @@ def sampled_fits(
     population: int | None = None,
 ) -> DataFrame:
     """One line per ``run``, each fitted on its own ``sample``, which is listed as an array."""
+    listed = F.sort_array(F.collect_list(F.struct(*points.columns)))
     fits = (
         draw_samples(points, size, runs, key, seed, population)
         .groupBy("run")
-        .agg(*point_moments(), F.sort_array(F.collect_list(F.struct(*points.columns))).alias("sample"))
+        .agg(*point_moments(), listed.alias("sample"))
         .select("run", "n_points", *least_squares(row_moments()).columns(), "sample")
     )
     all_runs = points.sparkSession.range(1, runs + 1, numPartitions=1)

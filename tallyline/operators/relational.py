@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import ratio, snap_to_zero
+from tallyline.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 JOIN_SALTS = 32
@@ -25,15 +26,17 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(packed)))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of a scan, which takes no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out an input that has too few splits to keep the cores busy with costly rows.
 
-    Anything larger, and any stream, is returned as it is, so big inputs are never shuffled.
+    Anything larger is returned as it is, so big inputs are never shuffled.
     """
-    if rows.isStreaming:
-        return rows
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // SMALLEST_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
 
@@ -84,6 +87,8 @@ def ratio_of_sums(
 def add_to_totals(totals: DataFrame, increments: DataFrame, key: str) -> DataFrame:
     """The new totals of the keys in ``increments``. Every other column is a sum."""
     measures = [name for name in increments.columns if name != key]
+    # At a known size, few keys are broadcast and the stored totals are not shuffled.
+    increments = materialize(increments, "increments")
     touched = totals.join(increments.select(key), key, "left_semi")
     return (
         touched.unionByName(increments)

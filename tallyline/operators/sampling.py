@@ -10,13 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.operators.ranking import rank_all
+from tallyline.operators.ranking import MAX_ROWS_PER_TASK, rank_all
 
 DEFAULT_SEED = 42
 # The accepted chance that the scan keeps fewer rows than a sample needs.
 SHORTFALL_RISK = 1e-18
-# Larger samples are put in order across tasks.
-MAX_ROWS_PER_TASK = 2_000_000
 
 
 def draw_samples(

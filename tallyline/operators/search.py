@@ -6,17 +6,27 @@ index to the searches by term, so an article costs nothing unless it shares a te
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import highest_first
+from tallyline.operators.articles import (
+    LINE_MARKER,
+    Corpus,
+    explode_lines_and_terms,
+    explode_terms,
+    term_statistics,
+)
 from tallyline.operators.ranking import top_k, top_k_per_group
-from tallyline.operators.relational import lookup_join
-from tallyline.operators.tfidf import text_weights, unit_length
-from tallyline.operators.vocabulary import Vocabulary
+from tallyline.operators.relational import count_by, lookup_join
+from tallyline.operators.tfidf import article_weights, text_weights, unit_length
+from tallyline.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
 from tallyline.sources.workspace import materialize
 
 CHAMPION_DEPTH = 64
+# Stands for all the vocabulary terms that no search asks for. No text yields it.
+UNSEARCHED_TERM = "*"
+FILLER_BLOCK = 1_000
 
 
 @dataclass(frozen=True)
@@ -37,6 +47,38 @@ class SearchIndex:
         )
 
 
+def searched_terms(searches: DataFrame) -> DataFrame:
+    """Each ``term`` that some search holds."""
+    return explode_terms(searches.select("query_text"), "query_text").distinct()
+
+
+def index_for_searches(
+    lines: DataFrame, searches: DataFrame, vocabulary_size: int = VOCABULARY_SIZE
+) -> SearchIndex:
+    """A throwaway index that gives these searches the dot products of the whole index.
+
+    To them, an article's other vocabulary terms matter only by their number. So these are all
+    counted as one term, and the shuffle shrinks from a row per article and term to a few rows per
+    article. The index has no norms, and its positions are its own.
+    """
+    vocabulary = Vocabulary.from_statistics(term_statistics(lines), vocabulary_size)
+    term = F.col("term")
+    aliases = (
+        vocabulary.terms.join(searched_terms(searches).withColumn("alias", term), "term", "left")
+        .select("term", "alias")
+        .fillna(UNSEARCHED_TERM)
+    )
+    tokens = (
+        lookup_join(explode_lines_and_terms(lines), aliases, "term", vocabulary_size, "left")
+        .withColumn("term", F.when(term == LINE_MARKER, term).otherwise(F.col("alias")))
+        .where(term.isNotNull())
+    )
+    corpus = Corpus(materialize(count_by(tokens, ["doc_id", "term"], "occurrences"), "term-counts"))
+    narrow = Vocabulary.of(corpus, vocabulary_size)
+    articles = corpus.terms.select("doc_id").distinct()
+    return SearchIndex(narrow, article_weights(corpus, narrow), articles)
+
+
 def query_vectors(searches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each search's own term frequencies times the corpus idf. Unknown words do not count."""
     return text_weights(searches, "query_id", "query_text", vocabulary)
@@ -78,15 +120,16 @@ class _Batch:
 
     def fillers(self, articles: DataFrame) -> DataFrame:
         """A zero ``product`` of each search with the k articles that win ties at score 0."""
+
+        def block_of(place: str) -> Column:
+            return F.floor(F.col(place) / FILLER_BLOCK)
+
         lowest_ids = top_k(articles.select("doc_id"), ["doc_id"], self.max_k)
-        available = F.least("k", lowest_ids.agg(F.count("*").cast("int")).scalar())
-        places = (
-            self.vectors.select("query_id", "k")
-            .distinct()
-            .withColumn("available", available)
-            .withColumn("place", F.explode(F.sequence(F.lit(1), "available")))
-        )
-        filled = lookup_join(places, lowest_ids, "place", self.max_k)
+        # Searches ask for blocks of places, since k may be far larger than the corpus.
+        blocks = F.explode(F.sequence(F.lit(0), block_of("k")))
+        asking = self.vectors.select("query_id", "k").distinct().withColumn("block", blocks)
+        offered = lowest_ids.withColumn("block", block_of("place"))
+        filled = lookup_join(asking, offered, "block", self.max_k).where("place <= k")
         return filled.select("query_id", "k", "doc_id", F.lit(0.0).alias("product"))
 
     def best(self, weights: DataFrame, articles: DataFrame) -> DataFrame:
@@ -97,7 +140,8 @@ class _Batch:
             .groupBy("query_id", "k", "doc_id")
             .agg(F.sum("product").alias("score"))
         )
-        ranked = top_k_per_group(scores, ["query_id"], [highest_first("score"), "doc_id"], self.max_k)
+        order = [highest_first("score"), "doc_id"]
+        ranked = top_k_per_group(scores, ["query_id"], order, self.max_k)
         wanted = ranked.where(F.col("place") <= F.col("k"))
         return wanted.select("query_id", "place", "doc_id", "score")
 
@@ -106,11 +150,11 @@ def _answerable(searches: DataFrame, vocabulary: Vocabulary) -> _Batch:
     return _Batch.of(searches.where(F.col("k") >= 1), vocabulary)
 
 
-def score_matches(weights: DataFrame, vocabulary: Vocabulary, searches: DataFrame) -> DataFrame:
+def score_matches(index: SearchIndex, searches: DataFrame) -> DataFrame:
     """``shared_terms`` and ``score`` of every search and article that share a term."""
     return (
-        _Batch.of(searches, vocabulary)
-        .products(weights)
+        _Batch.of(searches, index.vocabulary)
+        .products(index.weights)
         .groupBy("query_id", "doc_id")
         .agg(F.count("*").cast("int").alias("shared_terms"), F.sum("product").alias("score"))
     )

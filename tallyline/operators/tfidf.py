@@ -39,7 +39,7 @@ def text_weights(texts: DataFrame, key: str, text: str, vocabulary: Vocabulary)
 
 
 def encode_articles(corpus: Corpus, vocabulary: Vocabulary) -> DataFrame:
-    """Each article as the ascending ``positions`` of its tokens, with ``n_known`` and ``n_unknown``.
+    """Each article's tokens as ascending ``positions``, with ``n_known`` and ``n_unknown``.
 
     Repeats are shuffled as counts and spelled out only in the returned row.
     """

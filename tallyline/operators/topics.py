@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import highest_first
@@ -10,7 +10,7 @@ from tallyline.operators.neighbours import nearest_neighbours
 from tallyline.operators.ranking import best_per_group, top_k_per_group
 from tallyline.operators.relational import count_by, lookup_join
 from tallyline.operators.search import SearchIndex, nearest
-from tallyline.operators.tfidf import unit_length, vector_entries
+from tallyline.operators.tfidf import unit_length
 from tallyline.operators.vocabulary import Vocabulary
 from tallyline.sources.workspace import materialize
 
@@ -18,7 +18,7 @@ NEIGHBOUR_COUNTS = (1, 10, 30)
 
 
 def clean_labels(topics: DataFrame) -> DataFrame:
-    """The distinct pairs of ``doc_id`` and ``topic`` without a null. An article may have several."""
+    """The distinct, complete pairs of ``doc_id`` and ``topic``. An article may have several."""
     complete = topics.where(F.col("doc_id").isNotNull() & F.col("topic").isNotNull())
     return complete.select("doc_id", "topic").distinct()
 
@@ -108,13 +108,17 @@ def leave_one_out_accuracy(
     )
 
 
-def topic_profiles(vectors: DataFrame, labels: DataFrame) -> DataFrame:
+def topic_profiles(weights: DataFrame, labels: DataFrame) -> DataFrame:
     """Each topic's ``mean_weight`` per ``pos`` over its ``articles``; absence counts as zero."""
-    members = vectors.join(labels, "doc_id")
-    sizes = count_by(members, ["topic"], "articles")
-    totals = vector_entries(members).groupBy("topic", "pos").agg(F.sum("weight").alias("total"))
-    mean_weight = (F.col("total") / F.col("articles")).alias("mean_weight")
-    return totals.join(sizes, "topic").select("topic", "pos", mean_weight, "articles")
+    totals = (
+        weights.join(labels, "doc_id")
+        .groupBy("topic", "pos")
+        .agg(F.sum("weight").alias("weight"), F.sum("tf").alias("tf"))
+    )
+    # Every article's tf sums to 1, so the same pass also counts a topic's articles.
+    articles = F.rint(F.sum("tf").over(Window.partitionBy("topic"))).cast("long")
+    mean_weight = (F.col("weight") / F.col("articles")).alias("mean_weight")
+    return totals.withColumn("articles", articles).select("topic", "pos", mean_weight, "articles")
 
 
 def topic_keywords(profiles: DataFrame, vocabulary: Vocabulary, k: int = 10) -> DataFrame:
@@ -124,25 +128,20 @@ def topic_keywords(profiles: DataFrame, vocabulary: Vocabulary, k: int = 10) ->
     return best.select("topic", "place", "term", "mean_weight", "articles")
 
 
-def label_by_profile(vectors: DataFrame, profiles: DataFrame) -> DataFrame:
-    """For each article, the ``topic`` whose stored profile has the highest cosine ``similarity``."""
+def label_by_profile(weights: DataFrame, profiles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each article, the ``topic`` whose profile has the highest cosine ``similarity``."""
     profile_rows, first_topic = profiles.agg(F.count("*"), F.min("topic")).first()
     directions = unit_length(profiles.withColumnRenamed("mean_weight", "weight"), "topic").select(
         "topic", "pos", F.col("weight").alias("direction")
     )
-    norm = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, w: total + w * w))
-    articles = vectors.withColumn("norm", norm)
-    share = F.coalesce(F.try_divide(F.col("weight") * F.col("direction"), "norm"), F.lit(0.0))
-    shares = lookup_join(vector_entries(articles), directions, "pos", profile_rows).select(
-        "doc_id", "topic", share.alias("share")
-    )
-    # The first topic wins where all similarities are zero, even if it shares no term.
-    fallback = vectors.select(
-        "doc_id", F.lit(first_topic).cast("string").alias("topic"), F.lit(0.0).alias("share")
-    ).where(F.col("topic").isNotNull())
+    if profile_rows:
+        # The first topic wins where all similarities are zero, so it must meet every article.
+        padding = vocabulary.terms.select(F.lit(first_topic), "pos", F.lit(0.0))
+        directions = directions.union(padding)
+    articles = unit_length(weights, "doc_id")
     similarities = (
-        shares.unionByName(fallback)
+        lookup_join(articles, directions, "pos", profile_rows + vocabulary.size)
         .groupBy("doc_id", "topic")
-        .agg(F.sum("share").alias("similarity"))
+        .agg(F.sum(F.col("weight") * F.col("direction")).alias("similarity"))
     )
     return best_per_group(similarities, ["doc_id"], [highest_first("similarity"), "topic"])

@@ -96,7 +96,7 @@ def _regression_verdict() -> Column:
 
 
 def line_verdicts(lines: DataFrame) -> DataFrame:
-    """Every line once per ``rule_set``, with the first rule it breaks, or 'kept', as ``verdict``."""
+    """Every line once per ``rule_set``; its ``verdict`` is the first broken rule, or 'kept'."""
     parsed = parse_fields(split_fields(lines), trip_layout(RANKING_MEASURES + POINT_MEASURES))
     verdicts = F.map_from_arrays(
         F.lit(list(RULE_SETS)), F.array(_ranking_verdict(), _regression_verdict())

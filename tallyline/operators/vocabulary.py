@@ -127,7 +127,8 @@ def line_report(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .withColumn("verdict", F.when(F.col("indexed"), "indexed").otherwise(F.col("verdict")))
     )
     # Counting ahead of the join on the id leaves a hot id one row per file.
-    tallies = materialize(count_by(judged, ["file_name", "verdict", "doc_id"], "n_lines"), "tallies")
+    per_id = count_by(judged, ["file_name", "verdict", "doc_id"], "n_lines")
+    tallies = materialize(per_id, "tallies")
     n_lines = F.col("n_lines")
     shared = tallies.groupBy("doc_id").agg((F.sum(n_lines) > 1).alias("shared")).where("shared")
     return (

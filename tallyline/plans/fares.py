@@ -89,7 +89,8 @@ def top_drivers_by_residual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error on each day of the line fitted on all earlier days."""
-    dated = _points(spark, data_dir).withColumn("pickup_date", F.col("pickup_datetime").cast("date"))
+    date = F.col("pickup_datetime").cast("date")
+    dated = _points(spark, data_dir).withColumn("pickup_date", date)
     return regression.backtest(dated, "pickup_date")
 
 

@@ -114,7 +114,8 @@ WITH timed AS (
 SELECT n_points, per_mile, per_minute, intercept, mse, distance_only_mse FROM fit"""
 
 MSE_GRADIENT_SQL = f"""
-SELECT -2 * avg(x * (y - 2 * x - 2)) AS slope_gradient, -2 * avg(y - 2 * x - 2) AS intercept_gradient
+SELECT -2 * avg(x * (y - 2 * x - 2)) AS slope_gradient,
+       -2 * avg(y - 2 * x - 2) AS intercept_gradient
 FROM {_POINTS}"""
 
 GRADIENT_STEP_SQL = f"""
@@ -144,7 +145,8 @@ SELECT n_points, start_slope, start_intercept, slope, intercept, iterations, sta
 FROM {_results(_WARM_RUN)} WHERE n_points > 0"""
 
 _SWEEP_RUNS = f"""
-    SELECT * REPLACE (unnest([1e-5, 1e-4, 1e-3, 1e-2, 1e-1]) AS rate), unnest([1, 2, 3, 4, 5]) AS run
+    SELECT * REPLACE (unnest([1e-5, 1e-4, 1e-3, 1e-2, 1e-1]) AS rate),
+           unnest([1, 2, 3, 4, 5]) AS run
     FROM ({_DEFAULT_RUN}) WHERE n_points > 0"""
 
 RATE_SWEEP_SQL = f"""
@@ -153,7 +155,8 @@ SELECT run, rate, status, iterations, slope, intercept,
 FROM {_results(_SWEEP_RUNS)}"""
 
 _HOURLY_RUNS = f"""
-    SELECT strftime(pickup_datetime, '%H') AS pickup_hour, {_MEANS}, 1e-3 AS rate, 2e0 AS m, 2e0 AS b
+    SELECT strftime(pickup_datetime, '%H') AS pickup_hour, {_MEANS},
+           1e-3 AS rate, 2e0 AS m, 2e0 AS b
     FROM {_POINTS} WHERE pickup_datetime IS NOT NULL GROUP BY pickup_hour"""
 
 HOURLY_DESCENT_SQL = f"""

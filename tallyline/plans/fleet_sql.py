@@ -89,7 +89,8 @@ QUALIFY row_number() OVER (
 
 DAILY_TOP_VEHICLES_SQL = f"""
 SELECT pickup_date,
-       (row_number() OVER (PARTITION BY pickup_date ORDER BY drivers DESC, medallion))::INT AS place,
+       (row_number() OVER (
+           PARTITION BY pickup_date ORDER BY drivers DESC, medallion))::INT AS place,
        medallion, drivers
 FROM (
     SELECT pickup_datetime::DATE AS pickup_date, medallion, count(DISTINCT hack_license) AS drivers

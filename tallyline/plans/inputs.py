@@ -12,7 +12,7 @@ from tallyline.sources.workspace import scratch_path
 
 
 def spread_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table whose rows are costly to process, shared out so that even a small one uses all cores."""
+    """A table whose rows are costly to process; even a small one then uses all cores."""
     return spread(load_table(spark, data_dir, table))
 
 
@@ -25,7 +25,8 @@ def as_text_files(spark: SparkSession, data_dir: str, table: str) -> str:
 
 def dump_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
     """The vocabulary of the article dump, for a query that reads it once and needs no counts."""
-    return Vocabulary.from_statistics(term_statistics(spread_table(spark, data_dir, "article_lines")))
+    lines = spread_table(spark, data_dir, "article_lines")
+    return Vocabulary.from_statistics(term_statistics(lines))
 
 
 def counted_dump(

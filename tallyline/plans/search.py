@@ -29,12 +29,22 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.clean_labels(load_table(spark, data_dir, "article_topics"))
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_table(spark, data_dir, "article_lines")
+
+
 def _statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(term_statistics(spread_table(spark, data_dir, "article_lines")), "terms")
+    searched = search.searched_terms(_searches(spark, data_dir))
+    return materialize(term_statistics(_lines(spark, data_dir), searched), "terms")
+
 
+def _stored_index(spark: SparkSession, data_dir: str) -> search.SearchIndex:
+    return build_index(_lines(spark, data_dir), scratch_path(spark, "index"))
 
-def _index(spark: SparkSession, data_dir: str) -> search.SearchIndex:
-    return build_index(spread_table(spark, data_dir, "article_lines"), scratch_path(spark, "index"))
+
+def _index_and_searches(spark: SparkSession, data_dir: str) -> tuple[search.SearchIndex, DataFrame]:
+    searches = _searches(spark, data_dir)
+    return search.index_for_searches(_lines(spark, data_dir), searches), searches
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,29 +73,27 @@ def missed_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every article that shares a term with a search."""
-    corpus, vocabulary = counted_dump(spark, data_dir)
-    weights = article_weights(corpus, vocabulary)
-    return search.score_matches(weights, vocabulary, _searches(spark, data_dir))
+    return search.score_matches(*_index_and_searches(spark, data_dir))
 
 
 def knn_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the index, and answer each search from it with its k best articles."""
-    return search.nearest(_index(spark, data_dir), _searches(spark, data_dir))
+    return search.nearest(_stored_index(spark, data_dir), _searches(spark, data_dir))
 
 
 def cosine_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's k best articles by cosine."""
-    return search.nearest_by_cosine(_index(spark, data_dir), _searches(spark, data_dir))
+    return search.nearest_by_cosine(_stored_index(spark, data_dir), _searches(spark, data_dir))
 
 
 def approx_knn_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's k best articles among the champions of the searched terms."""
-    return search.nearest_approximately(_index(spark, data_dir), _searches(spark, data_dir))
+    return search.nearest_approximately(*_index_and_searches(spark, data_dir))
 
 
 def winning_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article that each search's neighbours elect."""
-    return topics.predict_articles(_index(spark, data_dir), _searches(spark, data_dir))
+    return topics.predict_articles(*_index_and_searches(spark, data_dir))
 
 
 def article_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +105,7 @@ def article_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored answers after the searches have arrived as a stream."""
-    index, path = _index(spark, data_dir), scratch_path(spark, "search-stream")
+    index, path = _stored_index(spark, data_dir), scratch_path(spark, "search-stream")
     arrival = epoch_seconds(F.col("asked_at"))
     replay(_searches(spark, data_dir), arrival, lambda stream: start_search(stream, index, path))
     return TableStore(spark, path).read("answers")
@@ -105,17 +113,15 @@ def stream_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The votes for each topic among each search's k nearest labelled articles."""
-    ballots = topics.search_ballots(
-        _index(spark, data_dir), _searches(spark, data_dir), _labels(spark, data_dir)
-    )
+    index, searches = _index_and_searches(spark, data_dir)
+    ballots = topics.search_ballots(index, searches, _labels(spark, data_dir))
     return topics.count_votes(ballots, ["query_id"], "topic").drop("last_place")
 
 
 def knn_query_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's topic, by the vote of its k nearest labelled articles."""
-    return topics.predict_search_topics(
-        _index(spark, data_dir), _searches(spark, data_dir), _labels(spark, data_dir)
-    )
+    index, searches = _index_and_searches(spark, data_dir)
+    return topics.predict_search_topics(index, searches, _labels(spark, data_dir))
 
 
 def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,14 +144,14 @@ def knn_accuracy_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms with the highest mean weight in each topic's articles."""
     corpus, vocabulary = counted_dump(spark, data_dir)
-    vectors = sparse_vectors(article_weights(corpus, vocabulary))
-    profiles = topics.topic_profiles(vectors, _labels(spark, data_dir))
+    profiles = topics.topic_profiles(article_weights(corpus, vocabulary), _labels(spark, data_dir))
     return topics.topic_keywords(profiles, vocabulary)
 
 
 def centroid_label_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one mean vector per topic, and give every unlabelled article the closest topic."""
-    labels = _labels(spark, data_dir)
-    labelled, unlabelled = topics.split_by_label(_vectors(spark, data_dir), labels)
-    profiles = write_table(topics.topic_profiles(labelled, labels), scratch_path(spark, "profiles"))
-    return topics.label_by_profile(unlabelled, profiles)
+    corpus, vocabulary = counted_dump(spark, data_dir)
+    weights, labels = article_weights(corpus, vocabulary), _labels(spark, data_dir)
+    profiles = write_table(topics.topic_profiles(weights, labels), scratch_path(spark, "profiles"))
+    unlabelled = weights.join(labels, "doc_id", "left_anti")
+    return topics.label_by_profile(unlabelled, profiles, vocabulary)

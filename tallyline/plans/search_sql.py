@@ -90,7 +90,8 @@ FROM profiles QUALIFY place <= 10"""
 CLOSEST_PROFILE_SQL = f"""
 WITH {_SEARCH},
     lengths AS (
-        SELECT topic, sqrt(sum(mean_weight * mean_weight)) AS topic_norm FROM profiles GROUP BY ALL),
+        SELECT topic, sqrt(sum(mean_weight * mean_weight)) AS topic_norm
+        FROM profiles GROUP BY ALL),
     products AS (
         SELECT doc_id, topic, sum(weight * mean_weight) AS product
         FROM weights JOIN profiles USING (term) GROUP BY ALL),

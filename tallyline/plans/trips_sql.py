@@ -9,7 +9,8 @@ _SPACE = r"[ \t\n\v\f\r]*"
 def _number(text: str) -> str:
     pattern = rf"{_SPACE}[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{_SPACE}"
     value = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    is_number = f"regexp_full_match({text}, '{pattern}') AND isfinite({value})"
+    return f"CASE WHEN {is_number} THEN {value} END"
 
 
 def _integer(text: str) -> str:

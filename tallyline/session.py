@@ -4,14 +4,26 @@ from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Jobs run many short plans. Recording the Python call site of every expression, and compiling
+    # the same code again, would take a good share of their time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# These apply unless the cluster sets them: streaming state lies on disk, not on the heap.
+FALLBACK_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def get_session(app_name: str = "tallyline") -> SparkSession:
     """Return the active session, or start one. Master and sizing come from ``spark-submit``."""
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        return active
-    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
+        for name, value in FALLBACK_SETTINGS.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+    return spark

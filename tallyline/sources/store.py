@@ -123,7 +123,10 @@ class TableStore:
         self.version = version
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned data folders. Removing them is left to a retention job."""
+        """Superseded and abandoned data folders.
+
+        Removing them is left to a retention job, since a reader may still be using one.
+        """
         unused = []
         for name, table in self._tables.items():
             used = {*table["folders"], *table["upserts"]}

@@ -37,9 +37,14 @@ SCHEMAS = {
 }
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files with rows of the named table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the input tables."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read the named table of a data folder."""
+    return read_table(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Line-oriented text files. No writer here replaces anything."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.sources.files import list_names
 
@@ -10,6 +11,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines``, with a unique ``line_id`` and the ``file_name`` of each line."""
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        "_metadata.file_name",
+        F.col("value").alias("line"),
+    )
+
+
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Follow a folder in which text files keep landing, one row per ``line``."""
     return spark.readStream.schema("line string").text(folder)

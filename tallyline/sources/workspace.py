@@ -4,11 +4,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.sources.files import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_paths: ContextVar[list[str]] = ContextVar("scoped_paths")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -29,9 +36,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/tallyline-{application}/{label}-{uuid.uuid4().hex}"
+    """A new, unused path in the shared folder."""
+    path = f"{shared_folder(spark)}/tallyline-{label}-{uuid.uuid4().hex}"
+    _scoped_paths.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables that were made inside, and nothing else.
+
+    Results can read from scratch tables, so they must be saved or used up before the scope ends.
+    """
+    made: list[str] = []
+    outer = _scoped_paths.set(made)
+    try:
+        yield
+    finally:
+        _scoped_paths.reset(outer)
+        for path in made:
+            file_system, location = locate(spark, path)
+            file_system.delete(location, True)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

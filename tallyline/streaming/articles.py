@@ -14,7 +14,7 @@ from tallyline.operators.articles import (
 from tallyline.operators.relational import add_to_totals, lookup_join
 from tallyline.operators.search import SearchIndex, nearest
 from tallyline.operators.tfidf import article_weights, text_weights
-from tallyline.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
+from tallyline.operators.vocabulary import VOCABULARY_SIZE
 from tallyline.sources.store import TableStore
 from tallyline.sources.workspace import materialize
 from tallyline.streaming.runner import start_upkeep
@@ -71,8 +71,8 @@ def _new_statistics(corpus: Corpus, earlier: Corpus, returning: DataFrame) -> Da
         return lookup_join(counted.terms.select("doc_id", "term"), returning, "doc_id", n_returning)
 
     repeated = pairs(corpus).join(pairs(earlier), ["doc_id", "term"], "left_semi")
-    corrections = repeated.select("term", F.lit(0).alias("occurrences"), F.lit(-1).alias("articles"))
-    return corpus.statistics().unionByName(corrections)
+    corrections = repeated.withColumns({"occurrences": F.lit(0), "articles": F.lit(-1)})
+    return corpus.statistics().unionByName(corrections.drop("doc_id"))
 
 
 def store_article_vectors(

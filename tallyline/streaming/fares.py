@@ -16,7 +16,7 @@ from tallyline.streaming.runner import start_upkeep
 
 
 def start_fare_fit(records: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Keep the closed-form line of all trips so far in the table ``model``. The state is one row."""
+    """Keep the closed-form line of all trips so far in the table ``model``."""
 
     def publish(model: DataFrame, store: TableStore) -> None:
         store.replace("model", model)
@@ -43,8 +43,8 @@ def start_online_descent(
         if "history" in store:
             history, arrived = store.read("history"), materialize(deliveries, "deliveries")
             settled = F.col("received_at") < arrived.agg(F.min("received_at")).scalar()
-            last = history.where(settled).orderBy(F.desc("received_at")).select(*Line._fields).first()
-            start = Line(*last) if last else start
+            newest_first = history.where(settled).orderBy(F.desc("received_at"))
+            start = Line(*(newest_first.select(*Line._fields).first() or start))
             reopened = history.where(~settled).select(arrived.columns)
             deliveries = reopened.unionByName(arrived).groupBy("received_at").agg(*pooled_moments())
         steps = descent.online(deliveries, "received_at", replace(settings, start=start))

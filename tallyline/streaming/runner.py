@@ -1,17 +1,20 @@
 """Running a stream into a ``TableStore`` exactly once, and replaying history as a stream."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyline.operators.relational import SMALLEST_SPLIT_BYTES, input_bytes
 from tallyline.sources.store import TableStore
-from tallyline.sources.workspace import scratch_path
+from tallyline.sources.workspace import scratch_path, scratch_scope
 
 REPLAY_BATCHES = 3
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def checkpointed(stream: DataFrame, path: str, every: str | None) -> DataStreamWriter:
@@ -39,7 +42,8 @@ def start_upkeep(
             # The batch is still computed, because Spark rebuilds its own state that way.
             batch.write.format("noop").mode("append").save()
             return
-        apply(batch, store)
+        with scratch_scope(store.spark):
+            apply(batch, store)
         store.properties["last_batch"] = batch_id
         store.commit()
 
@@ -63,5 +67,26 @@ def replay(
     cuts = [first + math.ceil((last - first) * part / batches) for part in range(1, batches)]
     reached = [F.lit(True), *(arrival >= cut for cut in cuts), F.lit(False)]
     for from_here, from_next in pairwise(reached):
-        history.where(from_here & ~from_next).write.mode("append").parquet(landing)
-        start(spark.readStream.schema(history.schema).parquet(landing)).awaitTermination()
+        writer = history.where(from_here & ~from_next).write.mode("append")
+        # Small row groups let every core share in a batch, however few files it has.
+        writer.option("parquet.block.size", SMALLEST_SPLIT_BYTES).parquet(landing)
+        with _state_sized_for(history):
+            query = start(spark.readStream.schema(history.schema).parquet(landing))
+        query.awaitTermination()
+
+
+@contextmanager
+def _state_sized_for(history: DataFrame) -> Iterator[None]:
+    """Start streams with no more state partitions than the history can fill.
+
+    Adaptive execution cannot merge these, and each costs several files per batch. A stream reads
+    the setting once, as it starts, and the session's own value is then put back.
+    """
+    settings = history.sparkSession.conf
+    configured = settings.get(PARTITIONS_SETTING)
+    needed = 1 + input_bytes(history) // SMALLEST_SPLIT_BYTES
+    settings.set(PARTITIONS_SETTING, min(int(configured), needed))
+    try:
+        yield
+    finally:
+        settings.set(PARTITIONS_SETTING, configured)

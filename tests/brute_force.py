@@ -35,7 +35,7 @@ class Index:
             totals.update(bag)
         ranked = sorted(totals, key=lambda term: (-totals[term], term))[:size]
         self.positions = {term: pos for pos, term in enumerate(ranked)}
-        self.ids = sorted(doc_id for doc_id in bags if not self.positions.keys().isdisjoint(bags[doc_id]))
+        self.ids = sorted(one for one in bags if not self.positions.keys().isdisjoint(bags[one]))
         self.rows = {doc_id: row for row, doc_id in enumerate(self.ids)}
         self.matrix = np.array([self._frequencies(bags[doc_id]) for doc_id in self.ids])
         self.idf = np.log(len(lines) / np.count_nonzero(self.matrix, axis=0))

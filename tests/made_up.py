@@ -120,7 +120,7 @@ def _awkward_records() -> list[tuple]:
         {"pickup_datetime": datetime(2000, 1, 1), "medallion": "m1", "hack_license": "d1"},
         {"medallion": "", "hack_license": ""},
         {"medallion": "M1 ", "hack_license": "\U0001f695"},
-        {"medallion": "M1 ", "hack_license": "Ｄ"},
+        {"medallion": "M1 ", "hack_license": "\uff24"},
         {"medallion": "no known driver", "hack_license": None},
         {"trip_distance": 100.0},
         {"fare_amount": 5.0},
@@ -140,10 +140,10 @@ def _awkward_records() -> list[tuple]:
 def _awkward_trip_lines() -> list[tuple]:
     numbers = [" 2.5", "\t7\f", "+3", ".5", "5.", "6.5e+00", "-0.0", "-4", "00600", "600.0", "6E1"]
     numbers += ["", " ", ".", "N/A", "nan", "inf", "1e999", "1e-999", "1d", "1f", "0x1p3", "1_0"]
-    numbers += ["６", "6 ", " 6", "9223372036854775808", "7" * 5000 + "x"]
+    numbers += ["\uff16", "6\u2028", "\u00a06", "9223372036854775808", "7" * 5000 + "x"]
     times = ["", "7:05:00", "07:05:00", "2024-02-30 07:05:00", "2024-01-01 24:00:00"]
     times += ["2024-1-1 7:05:00", "2024-01-01T07:05:00", "2024-01-01 07:05:00.0", SKIPPED_HOUR]
-    times += ["0000-01-01 07:05:00", "1500-01-01 07:05:00", "2024-01-01 07:05:60", "\U0001f695" * 19]
+    times += ["0000-01-01 07:05:00", "1500-01-01 07:05:00", "2024-01-01 07:05:60", "🚕" * 19]
     lines = [trip_line(), trip_line(), "", "," * 16, ",".join(TRIP_FIELDS), trip_line()[:40]]
     lines += [trip_line(payment_type='"CSH,CRD"'), trip_line().replace(",", ";")]
     lines += [trip_line(medallion="", hack_license=""), trip_line(hack_license="new ")]
@@ -165,13 +165,13 @@ def _awkward_dump() -> list[tuple]:
         '<doc id=" url="u">overlapping markers</doc>',
         '<doc id="7" url="u">no closing tag banana',
         '<doc id="8" url="u">short',
-        article(9, "Café İstanbul Kelvin &amp; <b>bold</b>") + "\U0001f34e",
+        article(9, "Café İstanbul \u212aelvin &amp; <b>bold</b>") + "\U0001f34e",
         article(10, "banana cherry"),
         article(2, "banana cherry"),
         article(2, "elder fig"),
         article("1,0,x", "fig fig grape"),
         article("\U0001f34e", "grape"),
-        article("Ａ", "grape"),
+        article("\uff21", "grape"),
         article(11, ""),
         article(12, "apple " * 3000 + "last"),
     ]
@@ -179,8 +179,8 @@ def _awkward_dump() -> list[tuple]:
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
-    texts = ["a b a", "a  b", " a", "b  ", "", "  ", "A a,\ta", "(a,1) a)   é é"]
-    texts += ["\U0001f34e Ａ tab\t", "x" * 5000, " ".join(f"w{n}" for n in range(3000))]
+    texts = ["a b a", "a  b", " a", "b  ", "", "  ", "A a,\ta", "(a,1) a) \u00a0 e\u0301 é"]
+    texts += ["\U0001f34e \uff21 tab\t", "x" * 5000, " ".join(f"w{n}" for n in range(3000))]
     revisions = [
         (1, day(5), article(1, "kiwi kiwi banana")),
         (2, day(1), article(1, "older apple")),
@@ -194,7 +194,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     ]
     topics = [("1", "red"), ("1", "red"), ("1", "green"), ("2", "yellow"), ("3", "Red"), ("3", "")]
     topics += [("4", "no terms"), ("404", "no article"), (None, "red"), ("10", None), (None, None)]
-    searches = [("Apple date zebra", 3), ("date APPLE", 1), ("grape", 100), ("banana banana fig", 2)]
+    searches = [("Apple date zebra", 3), ("date APPLE", 1), ("grape", 100)]
+    searches += [("banana banana fig", 2)]
     searches += [("zebra", 5), (None, 5), ("1408 ?!", 5), ("fig", None), ("fig", 0), ("fig", -1)]
     return {
         "trip_records": _awkward_records(),

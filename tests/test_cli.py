@@ -2,15 +2,18 @@
 
 import logging
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tallyline.cli import main
 from tallyline.plans import fares
+from tallyline.plans.fleet_sql import DRIVER_EARNING_RATES_SQL
 from tallyline.plans.trips_sql import REGRESSION_POINTS_SQL
+from tallyline.sources.store import TableStore
 from tests import brute_force
-from tests.compare import assert_rows, connect, saved_lines
+from tests.compare import assert_matches_sql, assert_rows, connect, saved_lines
 from tests.made_up import FRUIT_DUMP, HAND_CHECKED_TRIPS, article
 
 TEXT = ["a b a", "a  b", " a", "b  ", "", "  ", "A a,\ta"]
@@ -38,6 +41,7 @@ def text_file(tmp_path):
         "article-search corpus",
         "article-search corpus prefix --search no-k",
         "fare-regression in",
+        "query no_such_query data",
     ],
 )
 def test_wrong_arguments_are_refused(arguments):
@@ -91,6 +95,48 @@ def test_default_searches(text_file, tmp_path):
     assert saved_lines(tmp_path / "query_id=2") == ["(9,1)"]
 
 
+def test_stored_index_is_searched_revised_and_exported(text_file, awkward_dir, tmp_path, capsys):
+    index = f"{tmp_path}/index"
+
+    def best_for(text: str, method: str) -> list[str]:
+        main(["search", index, f"{text}:1", "--method", method])
+        return [line.split("\t")[2] for line in capsys.readouterr().out.splitlines()]
+
+    main(["build-index", text_file(FRUIT_DUMP), index])
+    assert best_for("banana", "dot") == ["2"]
+    assert best_for("kiwi", "approximate") == []
+    main(["revise-index", f"{awkward_dir}/article_revisions.parquet", index])
+    assert best_for("kiwi", "cosine") == ["1"]
+    main(["export-vectors", index, f"{tmp_path}/vectors"])
+    assert list(tmp_path.glob("vectors/part-*.gz"))
+
+
+def test_raw_trip_files_are_loaded_judged_and_merged(spark, text_file, empty_dir, tmp_path, capsys):
+    trips, totals = text_file(HAND_CHECKED_TRIPS, "monday.csv"), f"{tmp_path}/totals"
+    main(["load-trips", trips, f"{tmp_path}/typed"])
+    assert spark.read.parquet(f"{tmp_path}/typed").count() == 9
+    main(["quarantine-trips", trips, f"{tmp_path}/quarantine"])
+    assert "monday.csv\trankings\tkept\t5\n" in capsys.readouterr().out
+    main(["start-driver-totals", f"{empty_dir}/trip_records.parquet", totals])
+    for _ in range(2):
+        main(["merge-trip-files", trips, totals])
+    merged = TableStore(spark, totals).read("totals").select("hack_license", "trips")
+    assert_rows(merged, [("D1", 2), ("D2", 1), ("D3", 1), ("D4", 1)])
+    main(["daily-top-vehicles", f"{tmp_path}/typed", f"{tmp_path}/daily", "--date", "2024-01-01"])
+    daily = TableStore(spark, f"{tmp_path}/daily").read("top_vehicles").drop("pickup_date")
+    assert_rows(daily, [(1, "M1", 2), (2, "M2", 1), (3, "M3", 1)])
+    main(["stream", "fare-fit", f"{tmp_path}/typed", f"{tmp_path}/fit"])
+    assert_rows(TableStore(spark, f"{tmp_path}/fit").read("model"), [(4, 2.4, 3.5)])
+
+
+def test_query_is_saved_and_leaves_no_scratch(spark, awkward_dir, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    main(["query", "driver_earning_rates", awkward_dir, "--output", f"{tmp_path}/out"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), DRIVER_EARNING_RATES_SQL, awkward_dir)
+    assert set(shared.iterdir()) == before
+
+
 def test_descent_is_logged_and_saved(text_file, tmp_path, caplog):
     arguments = [text_file(HAND_CHECKED_TRIPS), f"{tmp_path}/model", "--max-iterations", "25"]
     with caplog.at_level(logging.INFO, "tallyline"):

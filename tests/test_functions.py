@@ -38,7 +38,7 @@ def python_number(convert, spelling: str):
 
 
 @few_batches
-@given(texts_of("1", "0", "999", ".", "e", "-", "+", " ", "\t", "d", "_", "nan", "５", most=4))
+@given(texts_of("1", "0", "999", ".", "e", "-", "+", " ", "\t", "d", "_", "nan", "\uff15", most=4))
 def test_numbers_are_plain_finite_ascii(evaluate, spellings):
     assert evaluate(numbers.parse_number, spellings) == [python_number(float, s) for s in spellings]
     assert evaluate(numbers.parse_integer, spellings) == [python_number(int, s) for s in spellings]
@@ -62,7 +62,7 @@ def test_comparable_hides_noise_and_keeps_huge_values_apart(evaluate):
 
 
 @few_batches
-@given(texts_of("a", "B,", " ", " ", "\t", " ", "🍎"))
+@given(texts_of("a", "B,", " ", " ", "\t", "\u00a0", "🍎"))
 def test_words_are_cut_at_single_spaces(evaluate, lines):
     def without_trailing(line):
         pieces = line.split(" ")
@@ -76,7 +76,7 @@ def test_words_are_cut_at_single_spaces(evaluate, lines):
 
 
 @few_batches
-@given(texts_of("a", "Z", "é", "İ", "K", "2", " ", "&amp;"))
+@given(texts_of("a", "Z", "é", "İ", "\u212a", "2", " ", "&amp;"))
 def test_terms_are_ascii_letter_runs(evaluate, texts):
     assert evaluate(text.letter_terms, texts) == [brute_force.terms(one) for one in texts]
 
@@ -84,7 +84,7 @@ def test_terms_are_ascii_letter_runs(evaluate, texts):
 @few_batches
 @given(texts_of('id="', '" url=', '">', ' url=', ">", "7", "🍎", "</doc>", most=12))
 def test_articles_are_cut_at_their_first_markers(evaluate, lines):
-    parts = evaluate(lambda line: F.struct(markup.article_id(line), markup.article_body(line)), lines)
+    parts = list(zip(evaluate(markup.article_id, lines), evaluate(markup.article_body, lines)))
     assert parts == [brute_force.parse_article(line) or (None, None) for line in lines]
 
 

@@ -15,7 +15,10 @@ def plan_of(spark, awkward_dir, capsys):
         result.explain()
         return capsys.readouterr().out
 
-    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 9999}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.maxMetadataStringLength": 9999,
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield explain

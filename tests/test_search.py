@@ -34,6 +34,23 @@ def test_articles_without_a_shared_term_fill_free_places(spark, fruit_index, k):
     )
 
 
+def test_long_answer_lists_every_article_once(spark, lines_of):
+    lines = lines_of([article(f"{n:04}", "odd" if n % 2 else "even") for n in range(2500)])
+    searches = searches_from_texts(spark, [("odd", 2400), ("even", 2)])
+    answers = search.nearest(search.index_for_searches(lines, searches), searches)
+    listed = [int(row.doc_id) for row in sorted(answers.collect())]
+    assert listed == [*range(1, 2500, 2), *range(0, 2300, 2), 0, 2]
+
+
+def test_throwaway_index_respects_the_vocabulary_cap(spark, lines_of):
+    searches = searches_from_texts(spark, [("Apple date zebra", 9)])
+    index = search.index_for_searches(lines_of(FRUIT_DUMP), searches, vocabulary_size=2)
+    assert_rows(
+        search.nearest(index, searches).withColumn("score", F.round("score", 6)),
+        [(1, 1, "1", 0.839589), (1, 2, "3", 0.279863), (1, 3, "2", 0.0)],
+    )
+
+
 def test_vote_ties_go_to_the_best_placed_voter(spark, fruit_index, table):
     labels = table([("1", "X"), ("2", "X"), ("3", "Y")], "doc_id string, topic string")
     searches = searches_from_texts(spark, [("apple date", 3), ("apple date", 2)])

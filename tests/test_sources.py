@@ -16,7 +16,7 @@ from tests.compare import assert_rows, saved_lines
 
 @pytest.mark.parametrize("compression", [None, "gzip"])
 def test_lines_survive_writing_and_reading(spark, lines_of, tmp_path, compression):
-    lines = lines_of(["", " ", "a,\"b\"\t", "é 🍎", "twice", "twice"]).select("line")
+    lines = lines_of(["", " ", "a,\"b\"\t", "é\u2028🍎", "twice", "twice"]).select("line")
     text.write_lines(lines, F.col("line"), f"{tmp_path}/out", compression)
     assert_rows(text.read_lines(spark, f"{tmp_path}/out"), lines)
 
@@ -62,6 +62,15 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_scope_removes_only_the_scratch_made_inside_it(spark):
+    before = workspace.materialize(spark.range(1), "before")
+    with workspace.scratch_scope(spark):
+        inside = workspace.scratch_path(spark, "inside")
+        workspace.write_table(before, inside)
+    assert not Path(inside).exists()
+    assert before.count() == 1
+
+
 def session_without_shared_folder(master: str) -> SimpleNamespace:
     folders = [None]
     context = SimpleNamespace(

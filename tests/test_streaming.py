@@ -87,7 +87,8 @@ def test_every_line_is_ingested_exactly_once(spark, awkward_dir, tmp_path):
 def test_running_stream_follows_text_files(spark, tmp_path):
     landing, path = tmp_path / "landing", f"{tmp_path}/store"
     landing.mkdir()
-    query = words.start_word_counts(stream_lines(spark, str(landing)), path, every="50 milliseconds")
+    lines = stream_lines(spark, str(landing))
+    query = words.start_word_counts(lines, path, every="50 milliseconds")
     try:
         for number, text in enumerate(["a b\n", "b  c\n"]):
             draft = tmp_path / f"{number}.txt"

@@ -92,7 +92,8 @@ def test_revisions_in_any_order_and_after_a_stop_equal_a_fresh_build(spark, awkw
     article_index.build_index(load_table(spark, awkward_dir, "article_lines"), path)
     with stopping("before commit"):
         article_index.revise_index(revisions, path)
-    assert_matches_sql(article_index.open_index(spark, path).weights, TFIDF_WEIGHTS_SQL, awkward_dir)
+    unchanged = article_index.open_index(spark, path)
+    assert_matches_sql(unchanged.weights, TFIDF_WEIGHTS_SQL, awkward_dir)
 
     article_index.revise_index(revisions.where("revision_id IN (1, 3, 4)"), path)
     revised = article_index.revise_index(revisions.where("revision_id NOT IN (1, 3, 4)"), path)
