@@ -1,6 +1,7 @@
 """Running a stream into a ``TableStore`` exactly once, and replaying history as a stream."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
@@ -16,6 +17,8 @@ from tallyline.sources.workspace import scratch_path, scratch_scope
 REPLAY_BATCHES = 3
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+_resizing = threading.Lock()
+
 
 def checkpointed(stream: DataFrame, path: str, every: str | None) -> DataStreamWriter:
     """A writer that records its progress under ``path``."""
@@ -83,10 +86,11 @@ def _state_sized_for(history: DataFrame) -> Iterator[None]:
     the setting once, as it starts, and the session's own value is then put back.
     """
     settings = history.sparkSession.conf
-    configured = settings.get(PARTITIONS_SETTING)
     needed = 1 + input_bytes(history) // SMALLEST_SPLIT_BYTES
-    settings.set(PARTITIONS_SETTING, min(int(configured), needed))
-    try:
-        yield
-    finally:
-        settings.set(PARTITIONS_SETTING, configured)
+    with _resizing:
+        configured = settings.get(PARTITIONS_SETTING)
+        settings.set(PARTITIONS_SETTING, min(int(configured), needed))
+        try:
+            yield
+        finally:
+            settings.set(PARTITIONS_SETTING, configured)

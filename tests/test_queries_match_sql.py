@@ -1,5 +1,7 @@
 """Every query with a fixed result equals its SQL, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyline.plans import (
@@ -116,8 +118,27 @@ SQL_OF_QUERY = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run side by side, since each alone leaves most cores idle."""
+
+    def compare(query, data_dir: str) -> None:
+        assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir)
+
+    selected = [
+        (item.callspec.params["query"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (query, tables): pool.submit(compare, query, request.getfixturevalue(tables))
+        for query, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir)
+def test_query_matches_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
