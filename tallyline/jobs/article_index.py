@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.vectors import cell_checksums, cell_runs, count_cells, dense_cells
 from tallyline.operators.articles import Corpus, count_lines_and_terms, winning_revisions
+from tallyline.operators.index import SearchIndex
 from tallyline.operators.relational import compute_once
-from tallyline.operators.search import SearchIndex
 from tallyline.operators.tfidf import article_weights, sparse_vectors, vector_norms
 from tallyline.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
 from tallyline.sources.store import TableStore

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.text import tuple_line
+from tallyline.operators.index import index_for_searches
 from tallyline.operators.relational import spread
-from tallyline.operators.search import index_for_searches
 from tallyline.operators.topics import predict_articles
 from tallyline.operators.vocabulary import VOCABULARY_SIZE
 from tallyline.sources.text import read_lines, require_no_keyed_outputs, write_lines_per_key

@@ -42,17 +42,22 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: str, lookup_rows: int, how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    lookup_rows: int,
+    how: str = "inner",
 ) -> DataFrame:
     """Join a large table with hot keys to a lookup table of at most ``lookup_rows`` rows.
 
     A small lookup is broadcast. A larger one is shuffled, with every key salted over many tasks.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     if lookup_rows <= MAX_BROADCAST_ROWS:
-        return facts.join(F.broadcast(lookup), on, how)
+        return facts.join(F.broadcast(lookup), keys, how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(JOIN_SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
-    return salted.join(copies, [on, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -4,84 +4,80 @@ A search has a ``query_id``, a ``query_text`` and its own ``k``. Scores come fro
 index to the searches by term, so an article costs nothing unless it shares a term with one.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import highest_first
-from tallyline.operators.articles import (
-    LINE_MARKER,
-    Corpus,
-    explode_lines_and_terms,
-    explode_terms,
-    term_statistics,
-)
+from tallyline.operators.index import SearchIndex
 from tallyline.operators.ranking import top_k, top_k_per_group
-from tallyline.operators.relational import count_by, lookup_join
-from tallyline.operators.tfidf import article_weights, text_weights, unit_length
-from tallyline.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
+from tallyline.operators.relational import lookup_join
+from tallyline.operators.tfidf import text_weights, unit_length
+from tallyline.operators.vocabulary import Vocabulary
 from tallyline.sources.workspace import materialize
 
-CHAMPION_DEPTH = 64
-# Stands for all the vocabulary terms that no search asks for. No text yields it.
-UNSEARCHED_TERM = "*"
 FILLER_BLOCK = 1_000
+# The approximate search scores this many times k articles in full.
+SHORTLIST_FACTOR = 2
+# It judges a term's heaviest weights by the heaviest in each of this many groups of articles.
+PEAK_GROUPS = 512
 
 
-@dataclass(frozen=True)
-class SearchIndex:
-    """A vocabulary, ``weights`` (doc_id, term, pos, weight) and ``articles`` (doc_id, norm)."""
-
-    vocabulary: Vocabulary
-    weights: DataFrame
-    articles: DataFrame
-
-    def among(self, members: DataFrame) -> "SearchIndex":
-        """The index in which only articles with a ``doc_id`` in ``members`` compete."""
-        ids = members.select("doc_id").distinct()
-        return replace(
-            self,
-            weights=self.weights.join(ids, "doc_id", "left_semi"),
-            articles=self.articles.join(ids, "doc_id", "left_semi"),
-        )
+def query_vectors(searches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each search's own term frequencies times the corpus idf. Unknown words do not count."""
+    return text_weights(searches, "query_id", "query_text", vocabulary)
 
 
-def searched_terms(searches: DataFrame) -> DataFrame:
-    """Each ``term`` that some search holds."""
-    return explode_terms(searches.select("query_text"), "query_text").distinct()
+def score_matches(index: SearchIndex, searches: DataFrame) -> DataFrame:
+    """``shared_terms`` and ``score`` of every search and article that share a term."""
+    return (
+        _Batch.of(searches, index.vocabulary)
+        .products(index.weights)
+        .groupBy("query_id", "doc_id")
+        .agg(F.count("*").cast("int").alias("shared_terms"), F.sum("product").alias("score"))
+    )
 
 
-def index_for_searches(
-    lines: DataFrame, searches: DataFrame, vocabulary_size: int = VOCABULARY_SIZE
-) -> SearchIndex:
-    """A throwaway index that gives these searches the dot products of the whole index.
+def nearest(index: SearchIndex, searches: DataFrame) -> DataFrame:
+    """Each search's exact k best articles by dot product; ties go to the lower ``doc_id``.
 
-    To them, an article's other vocabulary terms matter only by their number. So these are all
-    counted as one term, and the shuffle shrinks from a row per article and term to a few rows per
-    article. The index has no norms, and its positions are its own.
+    Articles that share no term fill free places at score 0. A search gives no rows if its k is
+    not positive or if it has no vocabulary term.
     """
-    vocabulary = Vocabulary.from_statistics(term_statistics(lines), vocabulary_size)
-    term = F.col("term")
-    aliases = (
-        vocabulary.terms.join(searched_terms(searches).withColumn("alias", term), "term", "left")
-        .select("term", "alias")
-        .fillna(UNSEARCHED_TERM)
-    )
-    tokens = (
-        lookup_join(explode_lines_and_terms(lines), aliases, "term", vocabulary_size, "left")
-        .withColumn("term", F.when(term == LINE_MARKER, term).otherwise(F.col("alias")))
-        .where(term.isNotNull())
-    )
-    corpus = Corpus(materialize(count_by(tokens, ["doc_id", "term"], "occurrences"), "term-counts"))
-    narrow = Vocabulary.of(corpus, vocabulary_size)
-    articles = corpus.terms.select("doc_id").distinct()
-    return SearchIndex(narrow, article_weights(corpus, narrow), articles)
+    batch = _Batch.of(searches.where("k >= 1"), index.vocabulary)
+    return batch.answers(batch.products(index.weights), index.articles)
 
 
-def query_vectors(searches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each search's own term frequencies times the corpus idf. Unknown words do not count."""
-    return text_weights(searches, "query_id", "query_text", vocabulary)
+def nearest_by_cosine(index: SearchIndex, searches: DataFrame) -> DataFrame:
+    """Like ``nearest`` by cosine ``similarity``, so that a few heavy terms cannot dominate."""
+    batch = _Batch.of(searches.where("k >= 1"), index.vocabulary)
+    scaled = F.coalesce(F.try_divide("weight", "norm"), F.lit(0.0))
+    unit_weights = index.weights.join(index.articles, "doc_id").withColumn("weight", scaled)
+    products = replace(batch, vectors=unit_length(batch.vectors, "query_id")).products(unit_weights)
+    return batch.answers(products, index.articles).withColumnRenamed("score", "similarity")
+
+
+def nearest_approximately(
+    index: SearchIndex, searches: DataFrame, tolerance: float = 1.0
+) -> DataFrame:
+    """Like ``nearest``, but passing over the many products too small to matter. Scores are true.
+
+    The larger products pick a shortlist, which is then scored in full. What is passed over adds
+    up to at most ``tolerance`` times a score that k articles are known to reach. So no missed
+    article scores more than ``1 + tolerance`` times the last one listed, and 0 is exact.
+    """
+    batch = _Batch.of(searches.where("k >= 1"), index.vocabulary)
+    postings = materialize(batch.postings(index.weights), "postings")
+    products = batch.with_floors(postings, tolerance).products(postings)
+    shortlist = batch.best(products.where("product >= floor"), SHORTLIST_FACTOR)
+    paired = replace(
+        batch,
+        vectors=batch.vectors.join(shortlist.select("query_id", "doc_id"), "query_id"),
+        rows=batch.rows * batch.max_k * SHORTLIST_FACTOR,
+    )
+    return batch.answers(paired.products(postings, on=["doc_id", "pos"]), index.articles)
 
 
 @dataclass(frozen=True)
@@ -96,30 +92,32 @@ class _Batch:
     @classmethod
     def of(cls, searches: DataFrame, vocabulary: Vocabulary) -> "_Batch":
         weighed = query_vectors(searches.select("query_id", "k", "query_text"), vocabulary)
-        return cls.measure(weighed.select("query_id", "k", "pos", "weight"))
-
-    @classmethod
-    def measure(cls, vectors: DataFrame) -> "_Batch":
-        stored = materialize(vectors, "search-vectors")
-        rows, max_k, positions = stored.agg(F.count("*"), F.max("k"), F.collect_set("pos")).first()
-        return cls(stored, rows, max_k or 1, sorted(positions))
+        vectors = materialize(weighed.select("query_id", "k", "pos", "weight"), "search-vectors")
+        rows, max_k, positions = vectors.agg(F.count("*"), F.max("k"), F.collect_set("pos")).first()
+        return cls(vectors, rows, max_k or 1, sorted(positions))
 
     def postings(self, weights: DataFrame) -> DataFrame:
         """The weights of the searched terms, by a filter that reaches the scan."""
         listed = ",".join(map(str, self.positions))
-        return weights.where(f"pos IN ({listed})" if listed else "false")
+        searched = weights.where(f"pos IN ({listed})" if listed else "false")
+        return searched.select("doc_id", "pos", "weight")
 
-    def products(self, weights: DataFrame) -> DataFrame:
+    def products(self, weights: DataFrame, on: Sequence[str] = ("pos",)) -> DataFrame:
         """One ``product`` of two weights per search, article and shared term."""
         asked = self.vectors.withColumnRenamed("weight", "query_weight")
-        pairs = lookup_join(
-            self.postings(weights).select("doc_id", "pos", "weight"), asked, "pos", self.rows
-        )
-        product = F.col("weight") * F.col("query_weight")
-        return pairs.select("query_id", "k", "doc_id", product.alias("product"))
+        pairs = lookup_join(self.postings(weights), asked, on, self.rows)
+        return pairs.withColumn("product", F.col("weight") * F.col("query_weight"))
+
+    def best(self, products: DataFrame, factor: int = 1) -> DataFrame:
+        """The ``factor`` times k articles of each search whose products add up highest."""
+        scores = products.groupBy("query_id", "k", "doc_id").agg(F.sum("product").alias("score"))
+        order = [highest_first("score"), "doc_id"]
+        ranked = top_k_per_group(scores, ["query_id"], order, factor * self.max_k)
+        wanted = ranked.where(F.col("place") / factor <= F.col("k"))
+        return wanted.select("query_id", "place", "doc_id", "score")
 
-    def fillers(self, articles: DataFrame) -> DataFrame:
-        """A zero ``product`` of each search with the k articles that win ties at score 0."""
+    def answers(self, products: DataFrame, articles: DataFrame) -> DataFrame:
+        """Like ``best``, with the k lowest ids competing too, since they win ties at score 0."""
 
         def block_of(place: str) -> Column:
             return F.floor(F.col(place) / FILLER_BLOCK)
@@ -129,87 +127,25 @@ class _Batch:
         blocks = F.explode(F.sequence(F.lit(0), block_of("k")))
         asking = self.vectors.select("query_id", "k").distinct().withColumn("block", blocks)
         offered = lowest_ids.withColumn("block", block_of("place"))
-        filled = lookup_join(asking, offered, "block", self.max_k).where("place <= k")
-        return filled.select("query_id", "k", "doc_id", F.lit(0.0).alias("product"))
-
-    def best(self, weights: DataFrame, articles: DataFrame) -> DataFrame:
-        """Places 1 to k of each search."""
-        scores = (
-            self.products(weights)
-            .unionByName(self.fillers(articles))
-            .groupBy("query_id", "k", "doc_id")
-            .agg(F.sum("product").alias("score"))
+        fillers = (
+            lookup_join(asking, offered, "block", self.max_k)
+            .where("place <= k")
+            .select("query_id", "k", "doc_id", F.lit(0.0).alias("product"))
         )
-        order = [highest_first("score"), "doc_id"]
-        ranked = top_k_per_group(scores, ["query_id"], order, self.max_k)
-        wanted = ranked.where(F.col("place") <= F.col("k"))
-        return wanted.select("query_id", "place", "doc_id", "score")
-
-
-def _answerable(searches: DataFrame, vocabulary: Vocabulary) -> _Batch:
-    return _Batch.of(searches.where(F.col("k") >= 1), vocabulary)
-
-
-def score_matches(index: SearchIndex, searches: DataFrame) -> DataFrame:
-    """``shared_terms`` and ``score`` of every search and article that share a term."""
-    return (
-        _Batch.of(searches, index.vocabulary)
-        .products(index.weights)
-        .groupBy("query_id", "doc_id")
-        .agg(F.count("*").cast("int").alias("shared_terms"), F.sum("product").alias("score"))
-    )
-
-
-def nearest(index: SearchIndex, searches: DataFrame) -> DataFrame:
-    """Each search's exact k best articles by dot product; ties go to the lower ``doc_id``.
-
-    Articles that share no term fill free places at score 0. A search gives no rows if its k is
-    not positive or if it has no vocabulary term.
-    """
-    return _answerable(searches, index.vocabulary).best(index.weights, index.articles)
-
-
-def nearest_by_cosine(index: SearchIndex, searches: DataFrame) -> DataFrame:
-    """Like ``nearest`` by cosine ``similarity``, so that a few heavy terms cannot dominate."""
-    batch = _answerable(searches, index.vocabulary)
-    scaled = F.coalesce(F.try_divide("weight", "norm"), F.lit(0.0))
-    unit_weights = index.weights.join(index.articles, "doc_id").withColumn("weight", scaled)
-    unit_batch = replace(batch, vectors=unit_length(batch.vectors, "query_id"))
-    return unit_batch.best(unit_weights, index.articles).withColumnRenamed("score", "similarity")
-
-
-def champion_lists(weights: DataFrame, depth: int) -> DataFrame:
-    """For each ``pos``, the ``depth`` articles in which its term weighs most."""
-    postings = weights.select("pos", "doc_id", "weight")
-    return top_k_per_group(postings, ["pos"], [F.desc("weight"), "doc_id"], depth)
-
-
-def nearest_approximately(
-    index: SearchIndex, searches: DataFrame, depth: int = CHAMPION_DEPTH, slack: float = 1.5
-) -> DataFrame:
-    """Like ``nearest``, but scoring only the champions of the searched terms. Scores are true.
-
-    The number of champions does not grow with the corpus. The weights at the ends of their lists
-    bound the score of any other article, and a search whose last place is not within a factor of
-    ``slack`` of that bound is answered exactly instead. A ``slack`` of 1 thus misses only ties.
-    """
-    batch = _answerable(searches, index.vocabulary)
-    lists = materialize(champion_lists(batch.postings(index.weights), depth), "champions")
-    champion_weights = lookup_join(
-        index.weights, lists.select("doc_id").distinct(), "doc_id", depth * len(batch.positions)
-    )
-    answers = materialize(batch.best(champion_weights, index.articles), "answers")
-
-    ceilings = lists.where(F.col("place") == depth).select("pos", F.col("weight").alias("ceiling"))
-    bounds = (
-        lookup_join(batch.vectors, ceilings, "pos", len(batch.positions))
-        .groupBy("query_id")
-        .agg(F.sum(F.col("weight") * F.col("ceiling")).alias("bound"))
-    )
-    last_places = answers.groupBy("query_id").agg(F.min("score").alias("last"))
-    doubtful = bounds.join(last_places, "query_id").where(F.col("bound") > slack * F.col("last"))
-    redo = _Batch.measure(batch.vectors.join(doubtful, "query_id", "left_semi"))
-    if not redo.rows:
-        return answers
-    trusted = answers.join(redo.vectors, "query_id", "left_anti")
-    return trusted.unionByName(redo.best(index.weights, index.articles))
+        return self.best(products.select(fillers.columns).union(fillers))
+
+    def with_floors(self, postings: DataFrame, tolerance: float) -> "_Batch":
+        """Add the ``floor`` below which a search's products may be passed over.
+
+        A term's k-th highest peak is reached by k different articles, and finding it takes no
+        sorting of the postings.
+        """
+        group = F.pmod(F.xxhash64("doc_id"), F.lit(PEAK_GROUPS))
+        peaks = postings.groupBy("pos", group).agg(F.max("weight").alias("peak"))
+        place = F.row_number().over(Window.partitionBy("pos").orderBy(F.desc("peak")))
+        kth_peaks = peaks.select("pos", place.alias("k"), "peak")
+        peaked = self.vectors.join(kth_peaks, ["pos", "k"], "left")
+        search = Window.partitionBy("query_id")
+        reached = F.coalesce(F.max(F.col("weight") * F.col("peak")).over(search), F.lit(0.0))
+        share = F.least(tolerance / F.count("*").over(search), F.lit(1.0))
+        return replace(self, vectors=peaked.withColumn("floor", reached * share))

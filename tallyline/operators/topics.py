@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import highest_first
+from tallyline.operators.index import SearchIndex
 from tallyline.operators.neighbours import nearest_neighbours
 from tallyline.operators.ranking import best_per_group, top_k_per_group
 from tallyline.operators.relational import count_by, lookup_join
-from tallyline.operators.search import SearchIndex, nearest
+from tallyline.operators.search import nearest
 from tallyline.operators.tfidf import unit_length
 from tallyline.operators.vocabulary import Vocabulary
 from tallyline.sources.workspace import materialize

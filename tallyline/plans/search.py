@@ -8,6 +8,7 @@ from tallyline.jobs.article_index import build_index
 from tallyline.jobs.article_search import save_search_answers
 from tallyline.operators import search, topics
 from tallyline.operators.articles import explode_terms, term_statistics
+from tallyline.operators.index import SearchIndex, index_for_searches, searched_terms
 from tallyline.operators.neighbours import nearest_neighbours
 from tallyline.operators.tfidf import article_weights, sparse_vectors
 from tallyline.operators.vocabulary import Vocabulary, missed_terms
@@ -34,17 +35,17 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    searched = search.searched_terms(_searches(spark, data_dir))
+    searched = searched_terms(_searches(spark, data_dir))
     return materialize(term_statistics(_lines(spark, data_dir), searched), "terms")
 
 
-def _stored_index(spark: SparkSession, data_dir: str) -> search.SearchIndex:
+def _stored_index(spark: SparkSession, data_dir: str) -> SearchIndex:
     return build_index(_lines(spark, data_dir), scratch_path(spark, "index"))
 
 
-def _index_and_searches(spark: SparkSession, data_dir: str) -> tuple[search.SearchIndex, DataFrame]:
+def _index_and_searches(spark: SparkSession, data_dir: str) -> tuple[SearchIndex, DataFrame]:
     searches = _searches(spark, data_dir)
-    return search.index_for_searches(_lines(spark, data_dir), searches), searches
+    return index_for_searches(_lines(spark, data_dir), searches), searches
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def cosine_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_knn_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each search's k best articles among the champions of the searched terms."""
+    """Nearly each search's k best articles, found without adding up negligible products."""
     return search.nearest_approximately(*_index_and_searches(spark, data_dir))
 
 

@@ -11,8 +11,9 @@ from tallyline.operators.articles import (
     parse_articles,
     winning_revisions,
 )
+from tallyline.operators.index import SearchIndex
 from tallyline.operators.relational import add_to_totals, lookup_join
-from tallyline.operators.search import SearchIndex, nearest
+from tallyline.operators.search import nearest
 from tallyline.operators.tfidf import article_weights, text_weights
 from tallyline.operators.vocabulary import VOCABULARY_SIZE
 from tallyline.sources.store import TableStore

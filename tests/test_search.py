@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyline.jobs.article_index import build_index
 from tallyline.operators import relational, search, topics
+from tallyline.operators.index import index_for_searches
 from tallyline.plans import search as search_plans
 from tallyline.plans.search_sql import NEAREST_ARTICLES_SQL
 from tallyline.sources.tables import load_table, searches_from_texts
@@ -37,14 +38,14 @@ def test_articles_without_a_shared_term_fill_free_places(spark, fruit_index, k):
 def test_long_answer_lists_every_article_once(spark, lines_of):
     lines = lines_of([article(f"{n:04}", "odd" if n % 2 else "even") for n in range(2500)])
     searches = searches_from_texts(spark, [("odd", 2400), ("even", 2)])
-    answers = search.nearest(search.index_for_searches(lines, searches), searches)
+    answers = search.nearest(index_for_searches(lines, searches), searches)
     listed = [int(row.doc_id) for row in sorted(answers.collect())]
     assert listed == [*range(1, 2500, 2), *range(0, 2300, 2), 0, 2]
 
 
 def test_throwaway_index_respects_the_vocabulary_cap(spark, lines_of):
     searches = searches_from_texts(spark, [("Apple date zebra", 9)])
-    index = search.index_for_searches(lines_of(FRUIT_DUMP), searches, vocabulary_size=2)
+    index = index_for_searches(lines_of(FRUIT_DUMP), searches, vocabulary_size=2)
     assert_rows(
         search.nearest(index, searches).withColumn("score", F.round("score", 6)),
         [(1, 1, "1", 0.839589), (1, 2, "3", 0.279863), (1, 3, "2", 0.0)],
@@ -73,21 +74,21 @@ def test_searches_too_many_to_broadcast(spark, sample_dir, sample_index, monkeyp
     assert_matches_sql(answers, NEAREST_ARTICLES_SQL, sample_dir)
 
 
-@pytest.mark.parametrize("slack", [1.0, 1.5])
-def test_no_missed_article_beats_the_last_place_by_more_than_the_slack(
-    spark, sample_dir, sample_index, slack
+@pytest.mark.parametrize("tolerance", [0.0, 0.5, 4.0])
+def test_no_missed_article_beats_the_last_place_by_more_than_the_tolerance(
+    spark, sample_dir, sample_index, tolerance
 ):
     exact = brute_force.Index.of(sample_dir)
     searches = load_table(spark, sample_dir, "search_queries")
     asked = {row.query_id: row for row in searches.collect()}
-    answers = search.nearest_approximately(sample_index, searches, depth=4, slack=slack).toPandas()
+    answers = search.nearest_approximately(sample_index, searches, tolerance).toPandas()
     assert len(answers) == search.nearest(sample_index, searches).count()
     for query_id, listed in answers.groupby("query_id"):
         scores = exact.scores(asked[query_id].query_text)
         rows = [exact.rows[doc_id] for doc_id in listed.doc_id]
         assert len(set(rows)) == asked[query_id].k
         assert listed.score.to_numpy() == pytest.approx(scores[rows])
-        assert np.delete(scores, rows).max() <= slack * listed.score.min() + 1e-9
+        assert np.delete(scores, rows).max() <= (1 + tolerance) * listed.score.min() + 1e-9
 
 
 def test_approximate_search_finds_nearly_all_neighbours(spark, large_sample_dir):
