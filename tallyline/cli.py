@@ -21,7 +21,7 @@ from tallyline.operators.search import nearest, nearest_approximately, nearest_b
 from tallyline.operators.trips import points_from_lines
 from tallyline.operators.vocabulary import VOCABULARY_SIZE
 from tallyline.plans.catalog import all_queries
-from tallyline.session import get_session
+from tallyline.session import get_session, size_shuffles
 from tallyline.sources.tables import read_table, searches_from_texts, stream_table
 from tallyline.sources.text import read_delivered_lines, read_lines
 from tallyline.sources.workspace import scratch_scope
@@ -43,6 +43,9 @@ STREAMS = {
     "article-vectors": (articles.start_article_vectors, "article_revisions"),
 }
 
+# The arguments that can name a job's bulk input, in order of preference.
+_BATCH_INPUTS = ("input", "records", "corpus", "index", "data_dir")
+
 PARSER = argparse.ArgumentParser(prog="tallyline", description=__doc__)
 _COMMANDS = PARSER.add_subparsers(required=True, metavar="job")
 
@@ -259,5 +262,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tallyline").setLevel(logging.INFO)
     spark = get_session()
+    for name in _BATCH_INPUTS:
+        if name in args:
+            size_shuffles(spark, getattr(args, name))
+            break
     with scratch_scope(spark):
         args.run(spark, args)

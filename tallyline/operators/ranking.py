@@ -9,19 +9,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.operators.relational import lookup_join
+from tallyline.session import shuffle_partitions
 from tallyline.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
-# Longer lists are put in order across tasks.
-MAX_ROWS_PER_TASK = 2_000_000
+# No single task is given more rows than this to put in order.
+MAX_ROWS_PER_TASK = 5_000_000
+MIN_HEAPS = 16
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows. Each task keeps a heap, and only the winners are numbered."""
-    if k > MAX_ROWS_PER_TASK:
+    heaps = MAX_ROWS_PER_TASK // max(k, 1)
+    if heaps < MIN_HEAPS:
         return top_k_per_group(rows, [], order, k)
+    if shuffle_partitions(rows.sparkSession) > heaps:
+        # The heaps of very many small partitions would drop nothing ahead of the last task.
+        rows = rows.repartition(heaps)
     best = rows.orderBy(*order).limit(k)
     return best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
@@ -62,5 +69,8 @@ def rank_all(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame
     so_far = Window.partitionBy(*(F.col("_stretch")[name] for name in by)).orderBy("first")
     start = F.sum("size").over(so_far) - F.col("size") + 1
     shifts = stretches.select("_stretch", (start - F.col("first")).alias("_shift"))
-    place = F.col("_number") + F.col("_shift")
-    return numbered.join(shifts, "_stretch").select(*rows.columns, place.alias("place"))
+    if by:
+        shifted = numbered.join(shifts, "_stretch")
+    else:
+        shifted = lookup_join(numbered, shifts, "_stretch", shuffle_partitions(rows.sparkSession))
+    return shifted.select(*rows.columns, (F.col("_number") + F.col("_shift")).alias("place"))

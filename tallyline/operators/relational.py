@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import ratio, snap_to_zero
+from tallyline.session import input_bytes
 from tallyline.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -26,11 +27,6 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(packed)))
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the size of a scan, which takes no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Share out an input that has too few splits to keep the cores busy with costly rows.
 

@@ -1,0 +1,110 @@
+"""The NumPy arithmetic that one task of ``neighbours`` does on the vectors routed to it."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from tallyline.functions.numbers import RANKING_DECIMALS
+
+MATCH_SCHEMA = "doc_id string, neighbour_id string, score double"
+
+
+def match_probes(
+    batches: Iterator[pa.RecordBatch], wanted: int, depth: int | None
+) -> Iterator[pa.RecordBatch]:
+    """The ``wanted`` best targets of each probe, reading term lists to ``depth`` (None: all).
+
+    The targets arrive first, in ``doc_id`` order, and are kept. The probes only pass through.
+    """
+    targets, shard = [], None
+    for batch in batches:
+        n_targets = batch["is_probe"].false_count
+        if n_targets:
+            targets.append(batch.slice(0, n_targets))
+        if n_targets == len(batch):
+            continue
+        if targets:
+            shard, targets = _Shard(pa.concat_batches(targets), depth), []
+        if shard:
+            yield shard.match(batch.slice(n_targets), wanted)
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    """Where each range starts if they lie end to end."""
+    return np.cumsum(sizes) - sizes
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indices of several ranges, end to end."""
+    shifts = np.repeat(starts - _starts(sizes), sizes)
+    return shifts + np.arange(len(shifts))
+
+
+def _unpack(vectors: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """All positions and all weights end to end, and each vector's start and size in them."""
+    positions, weights = vectors["positions"], vectors["weights"]
+    sizes = positions.value_lengths().to_numpy().astype(np.intp)
+    return positions.flatten().to_numpy(), weights.flatten().to_numpy(), _starts(sizes), sizes
+
+
+class _Shard:
+    """Target vectors, and for each term the list of those in which it weighs most."""
+
+    def __init__(self, vectors: pa.RecordBatch, depth: int | None):
+        self.ids = vectors["doc_id"]
+        self.positions, self.weights, self.starts, self.sizes = _unpack(vectors)
+        # Scaled below 1, the weight orders the entries within a position and no further.
+        by_term = np.argsort(self.positions - self.weights / (self.weights.max() + 1))
+        full_sizes = np.bincount(self.positions)
+        self.list_sizes = full_sizes if depth is None else np.minimum(full_sizes, depth)
+        self.list_starts = _starts(self.list_sizes)
+        heads = by_term[_ranges(_starts(full_sizes), self.list_sizes)]
+        self.listed = np.repeat(np.arange(len(vectors)), self.sizes)[heads]
+        self.listed_weights = self.weights[heads]
+        # Sums over cut lists run low, so more targets than wanted are scored in full.
+        self.spare_candidates = depth or 0
+        self.last_seen = np.zeros(len(vectors), np.intp)
+        self.dense_probe = np.zeros(len(full_sizes))
+
+    def match(self, probes: pa.RecordBatch, wanted: int) -> pa.RecordBatch:
+        positions, weights, starts, sizes = _unpack(probes)
+        answers = [
+            self._nearest(positions[start:end], weights[start:end], wanted)
+            for start, end in zip(starts, starts + sizes)
+        ]
+        askers = np.repeat(np.arange(len(probes)), [len(scores) for _, scores in answers])
+        chosen, scores = map(np.concatenate, zip(*answers))
+        columns = [probes["doc_id"].take(askers), self.ids.take(chosen), pa.array(scores)]
+        return pa.record_batch(columns, names=["doc_id", "neighbour_id", "score"])
+
+    def _nearest(self, positions: np.ndarray, weights: np.ndarray, wanted: int) -> tuple:
+        """The best targets for one probe, and their true scores. The lowest ids always compete."""
+        held = positions < len(self.dense_probe)
+        positions, weights = positions[held], weights[held]
+        shortlist = self._most_promising(positions, weights, wanted + self.spare_candidates)
+        candidates = np.union1d(shortlist, np.arange(min(wanted, len(self.ids))))
+        sizes = self.sizes[candidates]
+        entries = _ranges(self.starts[candidates], sizes)
+        self.dense_probe[positions] = weights
+        products = self.dense_probe.take(self.positions[entries]) * self.weights[entries]
+        self.dense_probe[positions] = 0
+        scores = np.add.reduceat(products, _starts(sizes))
+        best = np.argsort(-scores.round(RANKING_DECIMALS), kind="stable")[:wanted]
+        return candidates[best], scores[best]
+
+    def _most_promising(self, positions: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+        """The targets that score highest within the lists of the probe's terms."""
+        sizes = self.list_sizes[positions]
+        entries = _ranges(self.list_starts[positions], sizes)
+        met, turns = self.listed[entries], np.arange(len(entries))
+        products = np.repeat(weights, sizes) * self.listed_weights[entries]
+        # A target's products are summed at the last turn it is met, which needs no sorting.
+        self.last_seen[met] = turns
+        last_turns = self.last_seen[met]
+        kept = np.flatnonzero(last_turns == turns)
+        met, sums = met[kept], np.bincount(last_turns, products)[kept].round(RANKING_DECIMALS)
+        if len(met) <= size:
+            return met
+        cut = np.partition(sums, -size)[-size]
+        return np.concatenate([met[sums > cut], np.sort(met[sums == cut])])[:size]

@@ -17,6 +17,8 @@ WORD_SKETCH_BITS = 14
 FREQUENT_ITEMS_ERROR = 3.5
 # The tasks' sketches of a whole table are merged in this many groups before the last merge.
 MERGE_GROUPS = 256
+# Quantile summaries can only be merged all at once, so their number is limited instead.
+MAX_SUMMARIES = 10_000
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 
@@ -111,10 +113,10 @@ def estimate_quantiles(
             F.percentile_approx(value, levels, accuracy).alias("estimates"),
         )
 
-    summaries = rows.agg(F.array(*map(summary, measures)).alias("summaries"))
+    summaries = rows.coalesce(MAX_SUMMARIES).agg(F.array(*map(summary, measures)).alias("all"))
     percentile = F.get(F.lit(list(percentiles)), "index").alias("percentile")
     return (
-        summaries.select(F.inline("summaries"))
+        summaries.select(F.inline("all"))
         .select("measure", "n_values", F.posexplode("estimates").alias("index", "estimate"))
         .select("measure", percentile, "n_values", "estimate")
     )

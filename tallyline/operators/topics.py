@@ -78,7 +78,11 @@ def split_by_label(vectors: DataFrame, labels: DataFrame) -> tuple[DataFrame, Da
 
 
 def _ballots(neighbours: DataFrame, labels: DataFrame) -> DataFrame:
-    return neighbours.join(labels.withColumnRenamed("doc_id", "neighbour_id"), "neighbour_id")
+    """Add the neighbours' topics. A few articles are the neighbours of very many."""
+    topics = labels.withColumnRenamed("doc_id", "neighbour_id")
+    chosen = neighbours.select("neighbour_id").distinct()
+    voters = materialize(topics.join(chosen, "neighbour_id", "left_semi"), "voters")
+    return lookup_join(neighbours, voters, "neighbour_id", voters.count())
 
 
 def label_by_neighbours(vectors: DataFrame, labels: DataFrame, k: int = 10) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyline.jobs import article_index
 from tallyline.operators import articles, tfidf
 from tallyline.operators.articles import Corpus
 from tallyline.operators.vocabulary import coverage, line_report
-from tallyline.plans.inputs import counted_dump, dump_vocabulary, spread_table
+from tallyline.plans.inputs import counted_dump, dump_lines, dump_vocabulary
 from tallyline.sources.store import TableStore
 from tallyline.sources.tables import load_table
 from tallyline.sources.workspace import scratch_path, write_table
@@ -25,12 +25,8 @@ from tallyline.streaming.runner import replay
 DENSE_VOCABULARY_SIZE = 256
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_table(spark, data_dir, "article_lines")
-
-
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return articles.parse_articles(_lines(spark, data_dir).select("line_id", "line"))
+    return articles.parse_articles(dump_lines(spark, data_dir).select("line_id", "line"))
 
 
 def _weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +64,12 @@ def encoded_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each file's lines, from 'not_article' to 'indexed'."""
-    return line_report(_lines(spark, data_dir), dump_vocabulary(spark, data_dir))
+    return line_report(dump_lines(spark, data_dir), dump_vocabulary(spark, data_dir))
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occurrences and articles of every term, without a cap."""
-    return articles.without_line_markers(articles.term_statistics(_lines(spark, data_dir)))
+    return articles.without_line_markers(articles.term_statistics(dump_lines(spark, data_dir)))
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +81,7 @@ def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much text and how many articles each vocabulary size keeps, and its index size."""
-    return coverage(Corpus.of(_lines(spark, data_dir)))
+    return coverage(Corpus.of(dump_lines(spark, data_dir)))
 
 
 def encode_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,13 +112,14 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the index, and return its weights."""
-    return article_index.build_index(_lines(spark, data_dir), scratch_path(spark, "index")).weights
+    path = scratch_path(spark, "index")
+    return article_index.build_index(dump_lines(spark, data_dir), path).weights
 
 
 def tfidf_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the index, apply ``article_revisions`` to it, and return its new weights."""
     path = scratch_path(spark, "index")
-    article_index.build_index(_lines(spark, data_dir), path)
+    article_index.build_index(dump_lines(spark, data_dir), path)
     revisions = load_table(spark, data_dir, "article_revisions")
     return article_index.revise_index(revisions, path).weights
 
@@ -155,7 +152,7 @@ def export_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vocabulary and idf after all dump lines have arrived as a stream."""
     path = scratch_path(spark, "term-stream")
-    lines = _lines(spark, data_dir)
+    lines = dump_lines(spark, data_dir)
     replay(lines, F.col("line_id"), lambda stream: start_term_statistics(stream, path))
     return TableStore(spark, path).read("vocabulary")
 
@@ -163,7 +160,7 @@ def stream_term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_article_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vectors after all of ``article_revisions`` have arrived as a stream."""
     path = scratch_path(spark, "vector-stream")
-    store_article_vectors(_lines(spark, data_dir), path)
+    store_article_vectors(dump_lines(spark, data_dir), path)
     revisions = load_table(spark, data_dir, "article_revisions")
     replay(revisions, F.col("revision_id"), lambda stream: start_article_vectors(stream, path))
     return TableStore(spark, path).read("vectors")

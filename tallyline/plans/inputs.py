@@ -23,15 +23,19 @@ def as_text_files(spark: SparkSession, data_dir: str, table: str) -> str:
     return path
 
 
+def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the article dump, ready to be cut into terms."""
+    return spread_table(spark, data_dir, "article_lines")
+
+
 def dump_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
     """The vocabulary of the article dump, for a query that reads it once and needs no counts."""
-    lines = spread_table(spark, data_dir, "article_lines")
-    return Vocabulary.from_statistics(term_statistics(lines))
+    return Vocabulary.from_statistics(term_statistics(dump_lines(spark, data_dir)))
 
 
 def counted_dump(
     spark: SparkSession, data_dir: str, vocabulary_size: int = VOCABULARY_SIZE
 ) -> tuple[Corpus, Vocabulary]:
     """The term counts and the vocabulary of the article dump."""
-    corpus = Corpus.of(spread_table(spark, data_dir, "article_lines"))
+    corpus = Corpus.of(dump_lines(spark, data_dir))
     return corpus, Vocabulary.of(corpus, vocabulary_size)

@@ -12,7 +12,7 @@ from tallyline.operators.index import SearchIndex, index_for_searches, searched_
 from tallyline.operators.neighbours import nearest_neighbours
 from tallyline.operators.tfidf import article_weights, sparse_vectors
 from tallyline.operators.vocabulary import Vocabulary, missed_terms
-from tallyline.plans.inputs import as_text_files, counted_dump, dump_vocabulary, spread_table
+from tallyline.plans.inputs import as_text_files, counted_dump, dump_lines, dump_vocabulary
 from tallyline.sources.store import TableStore
 from tallyline.sources.tables import load_table
 from tallyline.sources.workspace import materialize, scratch_path, write_table
@@ -30,22 +30,18 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.clean_labels(load_table(spark, data_dir, "article_topics"))
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_table(spark, data_dir, "article_lines")
-
-
 def _statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     searched = searched_terms(_searches(spark, data_dir))
-    return materialize(term_statistics(_lines(spark, data_dir), searched), "terms")
+    return materialize(term_statistics(dump_lines(spark, data_dir), searched), "terms")
 
 
 def _stored_index(spark: SparkSession, data_dir: str) -> SearchIndex:
-    return build_index(_lines(spark, data_dir), scratch_path(spark, "index"))
+    return build_index(dump_lines(spark, data_dir), scratch_path(spark, "index"))
 
 
 def _index_and_searches(spark: SparkSession, data_dir: str) -> tuple[SearchIndex, DataFrame]:
     searches = _searches(spark, data_dir)
-    return index_for_searches(_lines(spark, data_dir), searches), searches
+    return index_for_searches(dump_lines(spark, data_dir), searches), searches
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
-"""The Spark session of the command line. Library functions use whichever session they are given."""
+"""Starting and sizing a Spark session. Library functions use whichever session they are given."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+INPUT_BYTES_PER_PARTITION = 64 * 2**20
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,3 +31,22 @@ def get_session(app_name: str = "tallyline") -> SparkSession:
         for name, value in FALLBACK_SETTINGS.items():
             spark.conf.set(name, spark.conf.get(name, value))
     return spark
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of a scan, which reads no data."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The most partitions that a shuffle has; adaptive execution may merge them."""
+    configured = spark.conf.get(PARTITIONS_SETTING)
+    return max(int(configured), int(spark.conf.get(INITIAL_PARTITIONS_SETTING, configured)))
+
+
+def size_shuffles(spark: SparkSession, input_path: str) -> None:
+    """Unless they are configured, fit the shuffle partitions to the files under a path."""
+    if spark.conf.get(PARTITIONS_SETTING, None) is None:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(input_path)
+        needed = input_bytes(files) // INPUT_BYTES_PER_PARTITION
+        spark.conf.set(PARTITIONS_SETTING, max(needed, spark.sparkContext.defaultParallelism))

@@ -7,6 +7,7 @@ each table. Work that stopped before its commit is never read, so it can simply
 
 import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from pyspark.sql.types import StructType
 from tallyline.sources import files
 from tallyline.sources.workspace import write_table
 
-# A keyed table is rewritten in one piece once this many upserts have piled up on it.
-MAX_PENDING_UPSERTS = 16
+# This many appends or upserts may pile up before they are merged into one folder.
+MAX_PILE = 16
 
 
 class TableStore:
@@ -79,16 +80,28 @@ class TableStore:
         """Make the rows the whole table, and return them as stored."""
         folder = self._new_folder(name)
         stored = write_table(rows, f"{self.path}/{folder}")
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": [folder], "upserts": []}
+        self._tables[name] = {
+            "schema": rows.schema.jsonValue(),
+            "folders": {folder: 1},
+            "upserts": [],
+        }
         return stored
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table that has no key, and return them as stored."""
+        """Add rows to a table that has no key, and return them as stored.
+
+        Folders of a like number of appends are merged as they pile up, so a long stream leaves
+        few of them and rewrites each row only a few times.
+        """
         if name not in self:
             return self.replace(name, rows)
-        folder = self._new_folder(name)
+        folders, folder = self._tables[name]["folders"], self._new_folder(name)
         stored = write_table(rows, f"{self.path}/{folder}")
-        self._tables[name]["folders"].append(folder)
+        folders[folder] = appends = 1
+        while len(alike := [one for one in folders if folders[one] == appends]) >= MAX_PILE:
+            folder = self._new_folder(name)
+            self._scan(alike, rows.schema).write.parquet(f"{self.path}/{folder}")
+            folders[folder] = appends = sum(folders.pop(one) for one in alike)
         return stored
 
     def upsert(
@@ -111,7 +124,7 @@ class TableStore:
         numbered.write.parquet(f"{self.path}/{folder}")
         table["key"] = key
         table["upserts"].append(folder)
-        if len(table["upserts"]) >= MAX_PENDING_UPSERTS:
+        if len(table["upserts"]) >= MAX_PILE:
             self.replace(name, self.read(name))
 
     def commit(self) -> None:
@@ -138,6 +151,6 @@ class TableStore:
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self.version + 1:012d}-{uuid.uuid4().hex}"
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)

@@ -42,7 +42,7 @@ def start_term_statistics(
 
     An article may go on in a later batch, and must still count once per term. The pairs of
     article and term seen so far are as many as in an index, so they lie in a Parquet table and
-    not in streaming state. It is read only for ids that return.
+    not in streaming state. It is scanned only when ids return, and only their rows are shuffled.
     """
 
     def count(batch: DataFrame, store: TableStore) -> None:

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyline.operators.relational import SMALLEST_SPLIT_BYTES, input_bytes
+from tallyline.operators.relational import SMALLEST_SPLIT_BYTES
+from tallyline.session import PARTITIONS_SETTING, input_bytes
 from tallyline.sources.store import TableStore
 from tallyline.sources.workspace import scratch_path, scratch_scope
 
 REPLAY_BATCHES = 3
-PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _resizing = threading.Lock()
 

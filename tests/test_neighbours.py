@@ -68,7 +68,7 @@ def test_shards_and_a_large_group_of_copies_change_nothing(table, monkeypatch):
     matrix = chance.random((300, 400)) * (chance.random((300, 400)) < 0.01) + np.eye(300, 400)
     matrix[::3] = matrix[0]
     monkeypatch.setattr(neighbours, "SHARD_ENTRIES", 400)
-    monkeypatch.setattr(neighbours, "MAX_TASK_ENTRIES", 600)
+    monkeypatch.setattr(neighbours, "LANE_ENTRIES", 600)
     vectors = as_vectors(table, matrix)
     expected = exact_neighbours([f"{n:04}" for n in range(300)], matrix, 10)
     assert_rows(neighbours.nearest_neighbours(vectors, vectors, 10), expected)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tallyline import session
 from tallyline.functions.fitting import Line
 from tallyline.sources import text, workspace
 from tallyline.sources.models import load_line, save_line
@@ -71,6 +72,18 @@ def test_scope_removes_only_the_scratch_made_inside_it(spark):
     assert before.count() == 1
 
 
+def test_shuffles_are_sized_only_if_nobody_configured_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 10)
+    (tmp_path / "deep").mkdir()
+    (tmp_path / "deep" / "input.txt").write_text("x" * 50_000)
+    fresh = spark.newSession()
+    session.size_shuffles(fresh, str(tmp_path))
+    assert session.shuffle_partitions(fresh) == 8
+    fresh.conf.unset(session.PARTITIONS_SETTING)
+    session.size_shuffles(fresh, str(tmp_path))
+    assert session.shuffle_partitions(fresh) == 5000
+
+
 def session_without_shared_folder(master: str) -> SimpleNamespace:
     folders = [None]
     context = SimpleNamespace(
@@ -86,7 +99,7 @@ def test_cluster_must_name_a_shared_folder(master):
 
 
 def test_local_session_gets_one_temporary_folder():
-    session = session_without_shared_folder("local[2]")
-    folder = workspace.shared_folder(session)
+    local = session_without_shared_folder("local[2]")
+    folder = workspace.shared_folder(local)
     assert Path(folder).is_dir()
-    assert workspace.shared_folder(session) == folder
+    assert workspace.shared_folder(local) == folder

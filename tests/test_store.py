@@ -46,7 +46,7 @@ def test_upsert_replaces_all_rows_of_a_key(reopen, pairs):
 
 
 def test_piled_up_upserts_are_folded_in(reopen, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(store_module, "MAX_PILE", 2)
     store = reopen()
     for number in range(4):
         store.upsert("table", pairs(("hot", number), (f"key {number}", 0)), "key")
@@ -55,6 +55,17 @@ def test_piled_up_upserts_are_folded_in(reopen, pairs, monkeypatch):
     assert len(store.unused_folders()) == 3
 
 
+def test_piled_up_appends_are_merged(reopen, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PILE", 2)
+    for number in range(5):
+        store = reopen()
+        assert_rows(store.append("table", pairs(("a", number))), [("a", number)])
+        store.commit()
+    rows = reopen().read("table")
+    assert_rows(rows, [("a", number) for number in range(5)])
+    assert len({file.rpartition("/")[0] for file in rows.inputFiles()}) == 2
+
+
 def test_second_writer_is_refused(spark, tmp_path, reopen):
     first, second = reopen(), reopen()
     first.commit()
