@@ -79,6 +79,10 @@ def _print(rows: DataFrame) -> None:
 
 _SEARCH = {"type": _text_and_k, "metavar": "TEXT:K"}
 _VOCABULARY = {"--vocabulary-size": {"type": int, "default": VOCABULARY_SIZE}}
+_PACE = {
+    "--every": {"help": "keep running, with a batch per interval such as '1 minute'"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog in several batches"},
+}
 _DESCENT = {
     "--start": {
         "type": float,
@@ -221,20 +225,18 @@ def resume_fare_regression(spark, args):
     resume_descent(points, args.saved, args.output, _descent_settings(args)).show(truncate=False)
 
 
-_EVERY = {"--every": {"help": "keep running, with a batch per interval such as '1 minute'"}}
-
-
-@command("name", "landing", "store", options={"name": {"choices": STREAMS}, **_EVERY})
+@command("name", "landing", "store", options={"name": {"choices": STREAMS}, **_PACE})
 def stream(spark, args):
     """Bring a stored result up to date with the Parquet files that have landed in a folder."""
     start, table = STREAMS[args.name]
-    start(stream_table(spark, args.landing, table), args.store, args.every).awaitTermination()
+    rows = stream_table(spark, args.landing, table, args.files_per_batch)
+    start(rows, args.store, args.every).awaitTermination()
 
 
-@command("index", "landing", "store", options=_EVERY)
+@command("index", "landing", "store", options=_PACE)
 def stream_search(spark, args):
     """Answer the searches that have landed in a folder from a stored index, each once."""
-    searches = stream_table(spark, args.landing, "search_queries")
+    searches = stream_table(spark, args.landing, "search_queries", args.files_per_batch)
     index = article_index.open_index(spark, args.index)
     articles.start_search(searches, index, args.store, args.every).awaitTermination()
 

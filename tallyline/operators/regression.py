@@ -59,6 +59,18 @@ def with_residuals(points: DataFrame, line: Line) -> DataFrame:
     return points.withColumns({"predicted": predicted, "residual": F.col("y") - predicted})
 
 
+def with_errors(lines: DataFrame, points: DataFrame) -> DataFrame:
+    """Add to rows of ``slope`` and ``intercept`` their ``mse`` on the points, from a single pass.
+
+    ``excess_mse`` is how far that lies above the error of the best line.
+    """
+    batch = F.col("_points")
+    mse = squared_error(batch, Line(F.col("slope"), F.col("intercept")))
+    errors = {"mse": mse, "excess_mse": mse - squared_error(batch, least_squares(batch))}
+    judged = lines.withColumn("_points", moments(points).select(row_moments()).scalar())
+    return judged.withColumns(errors).drop("_points")
+
+
 def top_excess(points: DataFrame, line: Line, key: str, k: int = 10) -> DataFrame:
     """The ``k`` non-null keys whose residuals add up to the largest ``excess``."""
     totals = (

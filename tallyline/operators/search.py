@@ -72,12 +72,20 @@ def nearest_approximately(
     postings = materialize(batch.postings(index.weights), "postings")
     products = batch.with_floors(postings, tolerance).products(postings)
     shortlist = batch.best(products.where("product >= floor"), SHORTLIST_FACTOR)
-    paired = replace(
-        batch,
-        vectors=batch.vectors.join(shortlist.select("query_id", "doc_id"), "query_id"),
-        rows=batch.rows * batch.max_k * SHORTLIST_FACTOR,
+    return batch.answers(batch.products_of(shortlist, postings, SHORTLIST_FACTOR), index.articles)
+
+
+def explain_nearest(index: SearchIndex, searches: DataFrame) -> DataFrame:
+    """Why ``nearest`` lists each article: every shared ``term`` with its ``contribution``.
+
+    An article's contributions add up to its score. One that only fills a place has no rows.
+    """
+    batch = _Batch.of(searches.where("k >= 1"), index.vocabulary)
+    postings = materialize(batch.postings(index.weights), "postings")
+    answers = batch.answers(batch.products(postings), index.articles)
+    return index.vocabulary.decode(batch.products_of(answers, postings)).select(
+        "query_id", "place", "doc_id", "term", F.col("product").alias("contribution")
     )
-    return batch.answers(paired.products(postings, on=["doc_id", "pos"]), index.articles)
 
 
 @dataclass(frozen=True)
@@ -108,6 +116,12 @@ class _Batch:
         pairs = lookup_join(self.postings(weights), asked, on, self.rows)
         return pairs.withColumn("product", F.col("weight") * F.col("query_weight"))
 
+    def products_of(self, listed: DataFrame, weights: DataFrame, factor: int = 1) -> DataFrame:
+        """The ``products`` of just the pairs that ``best`` has listed with this ``factor``."""
+        pairs = self.vectors.join(listed.drop("score"), "query_id")
+        paired = replace(self, vectors=pairs, rows=self.rows * self.max_k * factor)
+        return paired.products(weights, on=["doc_id", "pos"])
+
     def best(self, products: DataFrame, factor: int = 1) -> DataFrame:
         """The ``factor`` times k articles of each search whose products add up highest."""
         scores = products.groupBy("query_id", "k", "doc_id").agg(F.sum("product").alias("score"))

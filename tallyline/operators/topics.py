@@ -113,6 +113,14 @@ def leave_one_out_accuracy(
     )
 
 
+def leave_one_out_confusion(vectors: DataFrame, labels: DataFrame, k: int = 10) -> DataFrame:
+    """How many ``articles`` of each ``topic`` the other labelled articles vote into each one."""
+    labelled, _ = split_by_label(vectors, labels)
+    ballots = _ballots(nearest_neighbours(labelled, labelled, k), labels)
+    voted = elect(ballots, ["doc_id"], "topic").withColumnRenamed("topic", "voted_topic")
+    return count_by(voted.join(labels, "doc_id"), ["topic", "voted_topic"], "articles")
+
+
 def topic_profiles(weights: DataFrame, labels: DataFrame) -> DataFrame:
     """Each topic's ``mean_weight`` per ``pos`` over its ``articles``; absence counts as zero."""
     totals = (

@@ -169,6 +169,12 @@ def fare_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_fare_line(spark, input_path, scratch_path(spark, "fare-line"))
 
 
+def fare_estimator_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the samples and the descent of the fare job lose against the closed form."""
+    lines = fare_regression_job(spark, data_dir).select("method", "run", "slope", "intercept")
+    return regression.with_errors(lines, regression_points(spark, data_dir))
+
+
 def stream_fare_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored closed-form line after all trips have arrived as a stream."""
     path = scratch_path(spark, "fit-stream")

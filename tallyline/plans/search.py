@@ -88,6 +88,11 @@ def approx_knn_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.nearest_approximately(*_index_and_searches(spark, data_dir))
 
 
+def explain_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each shared term adds to the score of each search's k best articles."""
+    return search.explain_nearest(*_index_and_searches(spark, data_dir))
+
+
 def winning_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article that each search's neighbours elect."""
     return topics.predict_articles(*_index_and_searches(spark, data_dir))
@@ -138,6 +143,11 @@ def knn_accuracy_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.leave_one_out_accuracy(_vectors(spark, data_dir), _labels(spark, data_dir))
 
 
+def knn_topic_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which topics the vote of ten neighbours mistakes for which."""
+    return topics.leave_one_out_confusion(_vectors(spark, data_dir), _labels(spark, data_dir))
+
+
 def topic_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms with the highest mean weight in each topic's articles."""
     corpus, vocabulary = counted_dump(spark, data_dir)

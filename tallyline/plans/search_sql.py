@@ -57,6 +57,11 @@ MATCH_SCORES_SQL = f"WITH {_SEARCH} SELECT * FROM matches"
 NEAREST_ARTICLES_SQL = f"""
 WITH {_SEARCH} SELECT query_id, place, doc_id, score FROM {_best("score")}"""
 
+TERM_CONTRIBUTIONS_SQL = f"""
+WITH {_SEARCH}
+SELECT query_id, place, doc_id, term, q.weight * w.weight AS contribution
+FROM {_best("score")} JOIN query_weights q USING (query_id) JOIN weights w USING (doc_id, term)"""
+
 TIMED_ANSWERS_SQL = f"""
 WITH {_SEARCH} SELECT query_id, place, asked_at, doc_id, score FROM {_best("score")}"""
 

@@ -47,9 +47,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet", name)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Follow a folder in which Parquet files with rows of the named table keep landing."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
+def stream_table(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow a folder in which Parquet files with rows of the named table keep landing.
+
+    With ``files_per_batch``, a large backlog is worked off in several batches instead of one.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(folder)
 
 
 def with_row_key(table: DataFrame) -> DataFrame:

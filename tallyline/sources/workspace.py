@@ -1,12 +1,14 @@
-"""Scratch space that every executor can reach and that outlives any of them."""
+"""Scratch space that every executor can reach and that outlives any of them.
+
+A process makes its own folders inside the shared folder, and removes only these.
+"""
 
-import atexit
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +16,14 @@ from tallyline.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scoped_paths: ContextVar[list[str]] = ContextVar("scoped_paths")
+_process_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset. It then gets a temporary folder, which is removed
-    when the process ends.
+    Only a local session may leave it unset, and then uses the machine's temporary folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -29,34 +31,44 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    own_folder = tempfile.mkdtemp(prefix="tallyline-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+def _make_own_folder(spark: SparkSession) -> str:
+    """Make a new folder inside the shared one. It lasts at most as long as the process."""
+    folder = f"{shared_folder(spark)}/tallyline-{uuid.uuid4().hex}"
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared folder."""
-    path = f"{shared_folder(spark)}/tallyline-{label}-{uuid.uuid4().hex}"
-    _scoped_paths.get([]).append(path)
-    return path
+    """A new, unused path. It lasts until the ``scratch_scope`` ends, or else the process."""
+    folder = _scope_folder.get()
+    if folder is None:
+        shared = shared_folder(spark)
+        if shared not in _process_folders:
+            _process_folders[shared] = _make_own_folder(spark)
+        folder = _process_folders[shared]
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the scratch tables that were made inside, and nothing else.
+    """On leaving, remove the scratch tables that were made inside.
 
     Results can read from scratch tables, so they must be saved or used up before the scope ends.
     """
-    made: list[str] = []
-    outer = _scoped_paths.set(made)
+    own_folder = _make_own_folder(spark)
+    outer = _scope_folder.set(own_folder)
     try:
         yield
     finally:
-        _scoped_paths.reset(outer)
-        for path in made:
-            file_system, location = locate(spark, path)
-            file_system.delete(location, True)
+        _scope_folder.reset(outer)
+        file_system, location = locate(spark, own_folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Neighbours of all articles, and their votes, against comparing every pair."""
 
 import logging
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -103,6 +104,19 @@ def test_accuracy_is_that_of_the_exact_vote(spark, voting):
         assert row == (k, len(labels), pytest.approx(np.mean(right), abs=0.02))
 
 
+def test_confusion_is_that_of_the_exact_vote(spark, voting):
+    data_dir, labels, voters = voting
+    exact = Counter(
+        (topic, brute_force.winning_topic(voters[doc_id][:10]))
+        for doc_id, topics in labels.items()
+        for topic in topics
+    )
+    rows = search.knn_topic_confusion(spark, data_dir).collect()
+    found = Counter({(row.topic, row.voted_topic): row.articles for row in rows})
+    assert found.total() == exact.total()
+    assert (found - exact).total() <= 0.02 * exact.total()
+
+
 def test_empty_corpus(spark, empty_dir):
     assert search.related_articles(spark, empty_dir).isEmpty()
     assert search.knn_label_articles(spark, empty_dir).isEmpty()

@@ -74,6 +74,7 @@ SQL_OF_QUERY = {
     search.centroid_label_articles: search_sql.CLOSEST_PROFILE_SQL,
     search.cosine_search: search_sql.NEAREST_BY_COSINE_SQL,
     search.encoded_searches: search_sql.ENCODED_SEARCHES_SQL,
+    search.explain_search: search_sql.TERM_CONTRIBUTIONS_SQL,
     search.knn_query_topics: search_sql.SEARCH_TOPICS_SQL,
     search.knn_search: search_sql.NEAREST_ARTICLES_SQL,
     search.missed_query_terms: search_sql.MISSED_QUERY_TERMS_SQL,

@@ -8,8 +8,9 @@ import pytest
 
 from tallyline.operators import regression
 from tallyline.plans import fares
+from tallyline.plans.trips_sql import REGRESSION_POINTS_SQL
 from tests import brute_force
-from tests.compare import assert_rows
+from tests.compare import assert_rows, connect
 
 XY = "x double, y double"
 
@@ -75,6 +76,18 @@ def test_slope_quartiles_match_many_more_samples(spark, sample_dir):
         assert row.full_slope == pytest.approx(np.polyfit(*points.T, 1)[0])
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_estimators_are_judged_on_all_points(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    points = np.array(connect(data_dir).execute(REGRESSION_POINTS_SQL).fetchall())[:, 1:]
+    least = brute_force.squared_error(points, np.polyfit(*points.T, 1))
+    rows = fares.fare_estimator_errors(spark, data_dir).collect()
+    assert len(rows) == 7
+    for row in rows:
+        mse = brute_force.squared_error(points, (row.slope, row.intercept))
+        assert (row.mse, row.excess_mse) == pytest.approx((mse, mse - least), abs=1e-9)
+
+
 def test_samples_of_no_points(spark, empty_dir):
     assert fares.sample_points(spark, empty_dir).isEmpty()
     assert_rows(fares.sampled_ols(spark, empty_dir), [(n, 0, None, None, []) for n in range(1, 6)])

@@ -1,5 +1,6 @@
 """Text files, saved models and scratch space."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -85,10 +86,7 @@ def test_shuffles_are_sized_only_if_nobody_configured_them(spark, tmp_path, monk
 
 
 def session_without_shared_folder(master: str) -> SimpleNamespace:
-    folders = [None]
-    context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
-    )
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={})
 
 
@@ -98,8 +96,6 @@ def test_cluster_must_name_a_shared_folder(master):
         workspace.shared_folder(session_without_shared_folder(master))
 
 
-def test_local_session_gets_one_temporary_folder():
-    local = session_without_shared_folder("local[2]")
-    folder = workspace.shared_folder(local)
-    assert Path(folder).is_dir()
-    assert workspace.shared_folder(local) == folder
+def test_local_session_falls_back_on_the_temporary_folder():
+    folder = workspace.shared_folder(session_without_shared_folder("local[2]"))
+    assert folder == f"file://{tempfile.gettempdir()}"

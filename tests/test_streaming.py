@@ -84,6 +84,17 @@ def test_every_line_is_ingested_exactly_once(spark, awkward_dir, tmp_path):
     assert_rows(trips.quarantined_lines(spark, path).drop("verdict"), others.drop("received_at"))
 
 
+def test_backlog_is_worked_off_in_batches(spark, awkward_dir, tmp_path):
+    landing, path = f"{tmp_path}/landing", f"{tmp_path}/store"
+    for part in range(3):
+        deliver(spark, awkward_dir, "trip_records", part, landing)
+    backlog = stream_table(spark, landing, "trip_records", files_per_batch=1)
+    fares.start_fare_fit(backlog, path).awaitTermination()
+    store = TableStore(spark, path)
+    assert store.version == 3
+    assert_matches_sql(store.read("model"), fares_sql.FITTED_LINE_SQL, awkward_dir)
+
+
 def test_running_stream_follows_text_files(spark, tmp_path):
     landing, path = tmp_path / "landing", f"{tmp_path}/store"
     landing.mkdir()
