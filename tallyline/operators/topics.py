@@ -50,11 +50,11 @@ def elect(ballots: DataFrame, by: Sequence[str], label: str) -> DataFrame:
 def predict_articles(index: SearchIndex, searches: DataFrame) -> DataFrame:
     """The winning article of each search when its k neighbours vote for their own ``doc_id``.
 
-    Every neighbour then has one vote and the nearest wins the tie, so only it is looked up.
+    Every neighbour then has one vote, so the nearest wins the tie.
     """
-    first_only = searches.where(F.col("k") >= 1).withColumn("k", F.lit(1))
-    votes = F.lit(1).cast("long").alias("votes")
-    return nearest(index, first_only).select("query_id", "doc_id", votes, "score")
+    ballots = nearest(index, searches).withColumn("article", F.struct("doc_id", "score"))
+    winners = elect(ballots, ["query_id"], "article")
+    return winners.select("query_id", "article.doc_id", "votes", "article.score")
 
 
 def search_ballots(index: SearchIndex, searches: DataFrame, labels: DataFrame) -> DataFrame:

@@ -118,6 +118,8 @@ def _awkward_records() -> list[tuple]:
         {"pickup_datetime": day(2), "hack_license": "D2", "trip_time_in_secs": 100},
         {"pickup_datetime": SKIPPED_HOUR, "trip_distance": 99.5, "fare_amount": 99.5},
         {"pickup_datetime": datetime(2000, 1, 1), "medallion": "m1", "hack_license": "d1"},
+        {"pickup_datetime": datetime(1, 1, 1, 0, 30), "trip_distance": 3.0},
+        {"pickup_datetime": datetime(9999, 12, 31, 22, 59, 59, 999_999)},
         {"medallion": "", "hack_license": ""},
         {"medallion": "M1 ", "hack_license": "\U0001f695"},
         {"medallion": "M1 ", "hack_license": "\uff24"},
@@ -134,7 +136,7 @@ def _awkward_records() -> list[tuple]:
     for amount in (0.1, 0.2, -0.3):
         changes.append({**cancelling, "trip_time_in_secs": amount, "trip_distance": amount})
     records = [trip_record(number, **change) for number, change in enumerate(changes)]
-    return records + records[:1] * 25
+    return [*records, *records[:1] * 25, trip_record(-(2**63)), trip_record(2**63 - 1)]
 
 
 def _awkward_trip_lines() -> list[tuple]:
@@ -152,7 +154,7 @@ def _awkward_trip_lines() -> list[tuple]:
     for name in ("pickup_datetime", "dropoff_datetime"):
         lines += [trip_line(medallion="M2", **{name: text}) for text in times]
     rows = [(n, f"file {n % 7}", day(n % 5), line) for n, line in enumerate(lines)]
-    return [*rows, (-1, "nothing sound", day(9), "noise")]
+    return [*rows, (-1, "nothing sound", day(9), "noise"), (-2, "", datetime(1, 1, 1), lines[0])]
 
 
 def _awkward_dump() -> list[tuple]:
