@@ -71,7 +71,7 @@ def _new_statistics(corpus: Corpus, earlier: Corpus, returning: DataFrame) -> Da
     def pairs(counted: Corpus) -> DataFrame:
         return lookup_join(counted.terms.select("doc_id", "term"), returning, "doc_id", n_returning)
 
-    repeated = pairs(corpus).join(pairs(earlier), ["doc_id", "term"], "left_semi")
+    repeated = pairs(corpus).join(pairs(earlier).distinct(), ["doc_id", "term"])
     corrections = repeated.withColumns({"occurrences": F.lit(0), "articles": F.lit(-1)})
     return corpus.statistics().unionByName(corrections.drop("doc_id"))
 

@@ -12,9 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyline.operators.relational import SMALLEST_SPLIT_BYTES
 from tallyline.session import PARTITIONS_SETTING, input_bytes
+from tallyline.sources.files import exists
 from tallyline.sources.store import TableStore
 from tallyline.sources.workspace import scratch_path, scratch_scope
 
+CHECKPOINT_FOLDER = "_checkpoint"
 REPLAY_BATCHES = 3
 
 _resizing = threading.Lock()
@@ -23,7 +25,8 @@ _resizing = threading.Lock()
 def checkpointed(stream: DataFrame, path: str, every: str | None) -> DataStreamWriter:
     """A writer that records its progress under ``path``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger)
+    writer = stream.writeStream.option("checkpointLocation", f"{path}/{CHECKPOINT_FOLDER}")
+    return writer.trigger(**trigger)
 
 
 def start_upkeep(
@@ -39,6 +42,9 @@ def start_upkeep(
     stop is recognised.
     """
     store = TableStore(stream.sparkSession, path)
+    if "last_batch" in store.properties and not exists(store.spark, f"{path}/{CHECKPOINT_FOLDER}"):
+        # Spark would number its batches from 0 again, and new input would pass for old.
+        raise FileNotFoundError(f"the stream that fed {path} has lost its checkpoint")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.properties.get("last_batch", -1):
@@ -80,13 +86,14 @@ def replay(
 
 @contextmanager
 def _state_sized_for(history: DataFrame) -> Iterator[None]:
-    """Start streams with no more state partitions than the history can fill.
+    """Start streams with no more state partitions than the cores or the history call for.
 
     Adaptive execution cannot merge these, and each costs several files per batch. A stream reads
     the setting once, as it starts, and the session's own value is then put back.
     """
     settings = history.sparkSession.conf
-    needed = 1 + input_bytes(history) // SMALLEST_SPLIT_BYTES
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    needed = max(cores, input_bytes(history) // SMALLEST_SPLIT_BYTES)
     with _resizing:
         configured = settings.get(PARTITIONS_SETTING)
         settings.set(PARTITIONS_SETTING, min(int(configured), needed))

@@ -62,6 +62,11 @@ def test_weights_take_one_shuffle_and_none_by_term(plan_of):
     assert "Exchange hashpartitioning(doc_id" in plan
 
 
+def test_vocabulary_without_idf_costs_only_a_word_count(plan_of):
+    assert "doc_id" in plan_of(articles.inverse_doc_frequency)
+    assert "doc_id" not in plan_of(search.encoded_searches)
+
+
 def test_search_reads_only_the_searched_terms(plan_of):
     plan = plan_of(search.knn_search)
     assert "In(pos," in plan

@@ -84,6 +84,14 @@ def test_every_line_is_ingested_exactly_once(spark, awkward_dir, tmp_path):
     assert_rows(trips.quarantined_lines(spark, path).drop("verdict"), others.drop("received_at"))
 
 
+def test_stream_refuses_a_store_whose_checkpoint_is_gone(spark, tmp_path):
+    store = TableStore(spark, f"{tmp_path}/store")
+    store.properties["last_batch"] = 7
+    store.commit()
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        words.start_word_counts(stream_lines(spark, str(tmp_path)), store.path)
+
+
 def test_backlog_is_worked_off_in_batches(spark, awkward_dir, tmp_path):
     landing, path = f"{tmp_path}/landing", f"{tmp_path}/store"
     for part in range(3):

@@ -5,6 +5,8 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyline.jobs import article_index
@@ -52,6 +54,22 @@ def test_frequencies_count_only_vocabulary_terms(corpus):
     )
 
 
+bodies = st.lists(st.sampled_from(["a", "B", "b", "c", "d", "e", "f", "7"])).map(" ".join)
+dumps = st.lists(st.builds(article, st.integers(0, 5), bodies) | st.just("junk"), min_size=12)
+
+
+@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@given(dumps, st.integers(1, 8))
+def test_weights_of_any_dump_in_any_partitioning_equal_brute_force(lines_of, dump, size):
+    dump = [*dump, article(0, "a")]
+    expected = brute_force.Index(dump, size)
+    corpus = Corpus.of(lines_of(dump).repartition(size))
+    weights = tfidf.article_weights(corpus, Vocabulary.of(corpus, size))
+    vectors = tfidf.dense_vectors(weights, len(expected.positions))
+    assert_rows(vectors, zip(expected.ids, expected.matrix.tolist()))
+    assert_rows(weights.groupBy("doc_id").sum("tf"), [(doc_id, 1.0) for doc_id in expected.ids])
+
+
 def test_vocabulary_too_large_to_broadcast_gives_the_same_weights(corpus):
     shuffled = tfidf.article_weights(corpus, Vocabulary.of(corpus, size=2_000_000))
     assert_rows(shuffled, tfidf.article_weights(corpus, Vocabulary.of(corpus)))
