@@ -1,4 +1,4 @@
-"""From a raw article dump to one saved answer per search."""
+"""From a raw article dump to one saved answer per search: the command ``article-search``."""
 
 from pyspark.sql import DataFrame, SparkSession
 

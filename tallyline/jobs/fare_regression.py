@@ -1,4 +1,7 @@
-"""Training and saving the line that predicts a fare from a distance."""
+"""Training and saving the line that predicts a fare from a distance.
+
+These are the commands ``fare-regression`` and ``resume-fare-regression``.
+"""
 
 import logging
 from dataclasses import replace

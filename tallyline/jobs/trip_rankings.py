@@ -1,4 +1,4 @@
-"""From raw trip files to three saved top lists."""
+"""From raw trip files to three saved top lists: the command ``trip-rankings``."""
 
 from collections.abc import Sequence
 

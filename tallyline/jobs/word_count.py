@@ -1,4 +1,4 @@
-"""Word counts of text files."""
+"""Word counts of text files: the commands ``word-count`` and ``save-word-count``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

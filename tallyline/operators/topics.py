@@ -38,11 +38,11 @@ def elect(ballots: DataFrame, by: Sequence[str], label: str) -> DataFrame:
 
     Ties go to the label with the best-placed voter, and then to the first label.
     """
-    standing = F.struct((-F.col("votes")).alias("deficit"), "best_place", label, "votes")
+    merit = F.struct((-F.col("votes")).alias("deficit"), "best_place", label, "votes")
     return (
         count_votes(ballots, by, label)
         .groupBy(*by)
-        .agg(F.min(standing).alias("winner"), F.max("last_place").cast("long").alias("neighbours"))
+        .agg(F.min(merit).alias("winner"), F.max("last_place").cast("long").alias("neighbours"))
         .select(*by, f"winner.{label}", "winner.votes", "neighbours")
     )
 

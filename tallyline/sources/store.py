@@ -32,6 +32,8 @@ class TableStore:
         self.path = path
         self.version = 0
         self.properties: dict = {}
+        # Per table: its schema, its folders with the number of appends in each, and the folders of
+        # the upserts since, oldest first, with their key.
         self._tables: dict[str, dict] = {}
         names = files.list_names(spark, f"{path}/_commits")
         commits = [name for name in names if name.endswith(".json")]
