@@ -11,11 +11,13 @@ MATCH_SCHEMA = "doc_id string, neighbour_id string, score double"
 
 
 def match_probes(
-    batches: Iterator[pa.RecordBatch], wanted: int, depth: int | None
+    batches: Iterator[pa.RecordBatch], wanted: int, depth: int | None, alike: bool
 ) -> Iterator[pa.RecordBatch]:
     """The ``wanted`` best targets of each probe, reading term lists to ``depth`` (None: all).
 
     The targets arrive first, in ``doc_id`` order, and are kept. The probes only pass through.
+    If the targets are ``alike``, one that a cut list leaves out is taken to lie just below the cut,
+    and not to lack the term.
     """
     targets, shard = [], None
     for batch in batches:
@@ -25,7 +27,7 @@ def match_probes(
         if n_targets == len(batch):
             continue
         if targets:
-            shard, targets = _Shard(pa.concat_batches(targets), depth), []
+            shard, targets = _Shard(pa.concat_batches(targets), depth, alike), []
         if shard:
             yield shard.match(batch.slice(n_targets), wanted)
 
@@ -51,7 +53,7 @@ def _unpack(vectors: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 class _Shard:
     """Target vectors, and for each term the list of those in which it weighs most."""
 
-    def __init__(self, vectors: pa.RecordBatch, depth: int | None):
+    def __init__(self, vectors: pa.RecordBatch, depth: int | None, alike: bool):
         self.ids = vectors["doc_id"]
         self.positions, self.weights, self.starts, self.sizes = _unpack(vectors)
         # Scaled below 1, the weight orders the entries within a position and no further.
@@ -62,6 +64,10 @@ class _Shard:
         heads = by_term[_ranges(_starts(full_sizes), self.list_sizes)]
         self.listed = np.repeat(np.arange(len(vectors)), self.sizes)[heads]
         self.listed_weights = self.weights[heads]
+        if alike:
+            last_listed = self.listed_weights[self.list_starts + self.list_sizes - 1]
+            cuts = np.where(self.list_sizes < full_sizes, last_listed, 0)
+            self.listed_weights -= np.repeat(cuts, self.list_sizes)
         # Sums over cut lists run low, so more targets than wanted are scored in full.
         self.spare_candidates = depth or 0
         self.last_seen = np.zeros(len(vectors), np.intp)

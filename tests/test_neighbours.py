@@ -1,6 +1,7 @@
 """Neighbours of all articles, and their votes, against comparing every pair."""
 
 import logging
+import math
 from collections import Counter
 
 import numpy as np
@@ -54,16 +55,42 @@ def test_small_corpus_is_answered_exactly(spark, awkward_dir):
     assert_rows(search.related_articles(spark, awkward_dir), expected)
 
 
+def audited_depths(caplog) -> list[int]:
+    return [record.args[0] for record in caplog.records if record.name == neighbours.log.name]
+
+
 def test_lists_deepen_until_the_recall_is_met(table, caplog):
     # Without heavy terms, the heads of the lists say little about the best partners.
     matrix = np.random.default_rng(1).random((1500, 12))
     vectors = as_vectors(table, matrix)
     with caplog.at_level(logging.INFO, neighbours.log.name):
         found = neighbours.nearest_neighbours(vectors, vectors, 5).collect()
-    assert len([record for record in caplog.records if record.name == neighbours.log.name]) > 1
+    assert len(set(audited_depths(caplog))) > 1
     assert checked_recall(found, [f"{n:04}" for n in range(1500)], matrix, 5) >= 0.88
 
 
+def test_search_that_is_never_good_enough_ends_exact(table):
+    chance = np.random.default_rng(4)
+    matrix = chance.random((60, 90)) * (chance.random((60, 90)) < 0.05) + np.eye(60, 90)
+    vectors = as_vectors(table, matrix)
+    found = neighbours.nearest_neighbours(vectors, vectors, 5, target_recall=math.inf)
+    assert_rows(found, exact_neighbours([f"{n:04}" for n in range(60)], matrix, 5))
+
+
+def test_near_copies_find_each_other_without_deeper_lists(table, caplog):
+    # A third are one text plus a rare term each. Short articles head the rare terms' lists.
+    chance = np.random.default_rng(3)
+    matrix = np.zeros((3000, 80))
+    matrix[np.arange(3000), chance.integers(50, 80, 3000)] = 2 + chance.random(3000)
+    matrix[::3] *= 0.3
+    matrix[::3, :50] = 1
+    vectors = as_vectors(table, matrix)
+    with caplog.at_level(logging.INFO, neighbours.log.name):
+        found = neighbours.nearest_neighbours(vectors, vectors, 5).collect()
+    assert audited_depths(caplog) == [30, 30]
+    assert checked_recall(found, [f"{n:04}" for n in range(3000)], matrix, 5) >= 0.92
+
+
 def test_shards_and_a_large_group_of_copies_change_nothing(table, monkeypatch):
     chance = np.random.default_rng(2)
     matrix = chance.random((300, 400)) * (chance.random((300, 400)) < 0.01) + np.eye(300, 400)
