@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyline.sources.files import list_names
 
+BYTE_ORDER_MARK = "\ufeff"
+# ``monotonically_increasing_id`` starts each task at a multiple of this.
+ROW_IDS_PER_TASK = 2**33
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``line`` of a file, folder or glob, blank lines included."""
@@ -27,8 +31,12 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_lines(rows: DataFrame, line: Column, path: str, compression: str | None = None) -> None:
     """Write one line per row to a new folder, in parallel and in no particular order."""
-    writer = rows.select(line.alias("line")).write.option("zlib.compress.level", "BEST_SPEED")
-    writer.text(path, compression=compression)
+    text = F.col("line")
+    # Readers drop a mark that starts a file, so a first line with its own gets one more.
+    starts_file = F.monotonically_increasing_id() % ROW_IDS_PER_TASK == 0
+    marked = F.when(starts_file & text.startswith(BYTE_ORDER_MARK), F.lit(BYTE_ORDER_MARK))
+    lines = rows.select(line.alias("line")).select(F.coalesce(F.concat(marked, text), text))
+    lines.write.option("zlib.compress.level", "BEST_SPEED").text(path, compression=compression)
 
 
 def write_in_order(rows: DataFrame, line: Column, order: str, path: str) -> None:

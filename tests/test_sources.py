@@ -23,6 +23,12 @@ def test_lines_survive_writing_and_reading(spark, lines_of, tmp_path, compressio
     assert_rows(text.read_lines(spark, f"{tmp_path}/out"), lines)
 
 
+def test_lines_keep_their_own_byte_order_marks(spark, lines_of, tmp_path):
+    lines = lines_of([f"\ufeffline {number}" for number in range(9)]).repartition(3).select("line")
+    text.write_lines(lines, F.col("line"), f"{tmp_path}/out")
+    assert_rows(text.read_lines(spark, f"{tmp_path}/out"), lines)
+
+
 def test_writers_replace_nothing(lines_of, tmp_path):
     (tmp_path / "precious").write_text("keep")
     with pytest.raises(AnalysisException, match="already exists"):
