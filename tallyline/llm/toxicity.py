@@ -29,12 +29,14 @@ from tallyline.operators.ranking import top_k
 from tallyline.operators.relational import spread
 from tallyline.sources.workspace import materialize
 
-WINDOW_WORDS = 32
-WINDOW_STRIDE = 24
+WINDOW_WORDS = 128
+WINDOW_STRIDE = 96
 NGRAM_ORDERS = (4, 5, 6)
 EMBEDDING = 6
 HIDDEN = 8
 WINDOWS_PER_PASS = 512
+# The most different words with which one text can raise suspicion of an n-gram.
+MAX_WITNESSES = 16
 
 
 @dataclass(frozen=True)
@@ -44,13 +46,15 @@ class Training:
     max_rows_per_label: int = 2_000
     max_bytes: int = 16 * 2**20
     # A word or n-gram gets an embedding if so many sampled texts have it.
-    min_texts: int = 3
+    min_texts: int = 2
     epochs: int = 4
-    steps_per_epoch: int = 100
-    batch_windows: int = 64
+    steps_per_epoch: int = 60
+    batch_windows: int = 32
     rate: float = 0.01
     embedding_rate: float = 0.05
     word_dropout: float = 0.05
+    # The share of labels that are taken to be wrong, and so are not worth memorising.
+    label_noise: float = 0.05
     seed: int = 0
 
 
@@ -209,7 +213,7 @@ def _train(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityM
             inputs = _inputs(model.embed(bags, distinct).T, places.reshape(batch.shape), shown)
 
             scores, trace = recurrent.forward(model.parameters, inputs, filled)
-            errors = (recurrent.sigmoid(scores) - labels[drawn]).astype(np.float32) / len(drawn)
+            errors = _errors(recurrent.sigmoid(scores), labels[drawn], training.label_noise)
             gradients, by_input = recurrent.backward(model.parameters, trace, errors)
             optimiser.step(gradients, training.rate / (1 + epoch))
             by_step = (by_input * shown[:, None]).transpose(1, 0, 2).reshape(2, EMBEDDING, -1)
@@ -221,6 +225,13 @@ def _train(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityM
     return model
 
 
+def _errors(scores: np.ndarray, labels: np.ndarray, noise: float) -> np.ndarray:
+    """The mean log loss's gradient by each logit, if labels are flipped with a chance ``noise``."""
+    if_toxic = np.where(labels == 1, 1 - noise, noise)
+    truly_toxic = scores * if_toxic / (scores * if_toxic + (1 - scores) * (1 - if_toxic))
+    return (scores - truly_toxic).astype(np.float32) / len(scores)
+
+
 def _initial_model(
     words: Words, labels: np.ndarray, training: Training, random: np.random.Generator
 ) -> ToxicityModel:
@@ -231,10 +242,13 @@ def _initial_model(
     vocabularies, embeddings = [], []
     for hashes, owners in _features(words.distinct):
         rows, features = pd.factorize(hashes)
-        bags, counts = Bags(rows, owners, len(words.distinct)), np.zeros((2, len(features)))
+        bags = Bags(rows, owners, len(words.distinct))
+        texts, counts = np.zeros(len(features)), np.zeros((2, len(features)))
         for label, start, end in zip(labels, words.offsets[:-1], words.offsets[1:]):
-            counts[label, bags.of(np.unique(words.ids[start:end]))[0]] += 1
-        common = counts.sum(axis=0) >= training.min_texts
+            held, witnesses = np.unique_counts(bags.of(np.unique(words.ids[start:end]))[0])
+            texts[held] += 1
+            counts[label, held] += np.minimum(witnesses, MAX_WITNESSES)
+        common = texts >= training.min_texts
         vocabularies.append(pd.Index(features[common]))
         embeddings.append(np.zeros((EMBEDDING, common.sum())))
         embeddings[-1][0] = _suspicion(*counts[:, common])
