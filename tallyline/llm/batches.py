@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 T = TypeVar("T")
 
 # Work arrays take some twenty times the size of their text.
-SLICE_BYTES = 2 * 2**20
-SLICE_ROWS = 4096
+SLICE_BYTES = 2**20
+SLICE_ROWS = 2048
 
 
 class PerWorker(Generic[T]):
@@ -42,6 +42,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = run_edges(offsets_of(sizes)[:-1] // SLICE_BYTES)
         for start, end in zip(edges[:-1], edges[1:]):
             yield batch.slice(start, end - start)
+            # Arrow's allocator would otherwise keep a long-lived worker at its peak size.
+            pa.default_memory_pool().release_unused()
 
 
 def with_text_results(
