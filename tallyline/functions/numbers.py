@@ -1,6 +1,7 @@
 """Reading numbers from dirty text, and arithmetic that tolerates floating-point noise."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,12 @@ def strictly_between(value: Column, low: float, high: float) -> Column:
     return (value > low) & (value < high)
 
 
+def is_one_of(column: str, integers: Iterable[int]) -> Column:
+    """Like ``isin``, but built in one step however many the integers. It reaches Parquet scans."""
+    listed = ",".join(map(str, sorted(integers)))
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
 def parse_number(text: Column) -> Column:
     """The finite double that the text spells in decimal or exponent notation, otherwise null."""
     value = text.try_cast("double")

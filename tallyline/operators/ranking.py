@@ -1,11 +1,13 @@
 """Top-k lists and full rankings that never gather a whole group in one task.
 
-Each function adds ``place``, counted from 1. An ``order`` should end in a unique column, so that
+Each ranking adds ``place``, counted from 1. An ``order`` should end in a unique column, so that
 ties always fall the same way.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,13 +35,18 @@ def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
+def group_limit(rows: DataFrame) -> int:
+    """The largest ``k`` for which Spark cuts groups to their first ``k`` ahead of a shuffle."""
+    return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING))
+
+
 def top_k_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group.
 
     Up to a limit on ``k``, Spark cuts every group to ``k`` rows per task ahead of the shuffle.
     Beyond it, groups are ranked across tasks instead.
     """
-    if k <= int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+    if k <= group_limit(rows):
         window = Window.partitionBy(*by).orderBy(*order)
         return rows.withColumn("place", F.row_number().over(window)).where(F.col("place") <= k)
     best = rank_all(rows, order, by).where(F.col("place") <= k)
@@ -74,3 +81,27 @@ def rank_all(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame
     else:
         shifted = lookup_join(numbered, shifts, "_stretch", shuffle_partitions(rows.sparkSession))
     return shifted.select(*rows.columns, (F.col("_number") + F.col("_shift")).alias("place"))
+
+
+def running_totals(
+    rows: DataFrame, order: Order, **sizes: Column
+) -> tuple[DataFrame, dict[str, int]]:
+    """Add, under each name, the sum of an integer over all rows before. Also return the full sums.
+
+    The rows are dealt into ranges of the order and summed within each. Only one row per range
+    reaches the calling process. Spark reads the rows twice, so they should be cheap to compute.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")
+    sums = ranged.groupBy("_range").agg(*(F.sum(size).alias(name) for name, size in sizes.items()))
+    sums = sorted(sums.collect())
+    shifts, totals = {"_range": pa.array([row["_range"] for row in sums], pa.int32())}, {}
+    for name in sizes:
+        *before, totals[name] = accumulate((row[name] for row in sums), initial=0)
+        shifts[name] = pa.array(before, pa.int64())
+
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.col(name) + F.sum(size).over(so_far) - size for name, size in sizes.items()}
+    shifts = rows.sparkSession.createDataFrame(pa.table(shifts))
+    shifted = lookup_join(ranged, shifts, "_range", len(sums)).withColumns(running)
+    return shifted.select(*rows.columns, *sizes), totals

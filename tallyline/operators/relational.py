@@ -1,16 +1,21 @@
 """Aggregations, joins and plan shaping that every workload shares."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tallyline.functions.numbers import ratio, snap_to_zero
-from tallyline.session import input_bytes
+from tallyline.session import input_bytes, shuffle_partitions
 from tallyline.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
-JOIN_SALTS = 32
+MAX_BROADCAST_BYTES = 128 * 2**20
+MIN_JOIN_SALTS = 8
+COPIES_PER_CHUNK = 2**16
 # Spark does not cut files into pieces smaller than this by default.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 # Less input than this is not worth a task of its own.
@@ -37,23 +42,88 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
 
 
+def _payload_bytes(value: Column, kind: DataType) -> Column | None:
+    """The size of what a value holds of variable length; ``None`` for a type of fixed width."""
+    if isinstance(kind, StructType):
+        fields = (_payload_bytes(value[field.name], field.dataType) for field in kind)
+        sizes = [F.zeroifnull(size) for size in fields if size is not None]
+        return sum(sizes) if sizes else None
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.octet_length(value).cast("long")
+    if isinstance(kind, ArrayType) and _payload_bytes(value, kind.elementType) is None:
+        return F.size(value).cast("long") * 8
+    if isinstance(kind, (ArrayType, MapType)):
+        return F.octet_length(F.to_json(value)).cast("long")
+    return None
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table with its number of ``rows`` and the ``payload`` bytes of its strings and arrays."""
+
+    table: DataFrame
+    rows: int
+    payload: int
+
+    @classmethod
+    def of(cls, table: DataFrame, label: str = "lookup") -> "Lookup":
+        """Compute a table once, into scratch space, and measure it."""
+        return cls.measure(materialize(table, label))
+
+    @classmethod
+    def measure(cls, stored: DataFrame) -> "Lookup":
+        """Measure a table that is cheap to read again."""
+        payload = _payload_bytes(F.struct(*stored.columns), stored.schema)
+        if payload is None:
+            return cls(stored, stored.count(), 0)
+        return cls(stored, *stored.agg(F.count("*"), F.zeroifnull(F.sum(payload))).first())
+
+    def join(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+        """Join a large table with hot keys to this one.
+
+        A lookup that is small in both rows and bytes is broadcast. Any other is shuffled, with
+        every key salted. The salt depends on the sending task too, so even equal rows spread out.
+        """
+        keys = [on] if isinstance(on, str) else list(on)
+        if self.rows <= MAX_BROADCAST_ROWS and self.payload <= MAX_BROADCAST_BYTES:
+            return facts.join(F.broadcast(self.table), keys, how)
+        salts = max(MIN_JOIN_SALTS, math.isqrt(shuffle_partitions(facts.sparkSession)))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     on: str | Sequence[str],
     lookup_rows: int,
     how: str = "inner",
+    payload: int | None = None,
 ) -> DataFrame:
-    """Join a large table with hot keys to a lookup table of at most ``lookup_rows`` rows.
+    """``Lookup.join`` for a table that is known to have at most ``lookup_rows`` rows.
+
+    If it has strings or arrays, and no bound of their ``payload`` is given, it is measured first.
+    """
+    if payload is None and _payload_bytes(F.struct(*lookup.columns), lookup.schema) is not None:
+        measured = Lookup.of(lookup)
+        lookup, payload = measured.table, measured.payload
+    return Lookup(lookup, lookup_rows, payload or 0).join(facts, on, how)
+
+
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which counts equal rows from 0: with it, the columns tell all rows apart.
 
-    A small lookup is broadcast. A larger one is shuffled, with every key salted over many tasks.
+    Equal rows are shuffled as one count, and a large count is spelled out again by many tasks. The
+    result does not depend on the order, files or splits of the input.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if lookup_rows <= MAX_BROADCAST_ROWS:
-        return facts.join(F.broadcast(lookup), keys, how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(JOIN_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    counted, copies = count_by(rows, rows.columns, "_copies"), F.col("_copies")
+    starts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_CHUNK)))
+    few = counted.where(copies <= COPIES_PER_CHUNK).withColumn("_start", F.lit(0))
+    many = counted.where(copies > COPIES_PER_CHUNK).withColumn("_start", starts)
+    chunks = few.union(many.repartition(shuffle_partitions(rows.sparkSession), "_start"))
+    numbers = F.sequence("_start", F.least(F.col("_start") + COPIES_PER_CHUNK, copies) - 1)
+    return chunks.select(*rows.columns, F.explode(numbers).alias("copy"))
 
 
 def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyline.operators.articles import (
     without_line_markers,
 )
 from tallyline.operators.ranking import top_k
-from tallyline.operators.relational import count_by, count_distinct_by, lookup_join
+from tallyline.operators.relational import Lookup, count_by, count_distinct_by, lookup_join
 from tallyline.sources.workspace import materialize
 
 VOCABULARY_SIZE = 20_000
@@ -28,12 +28,14 @@ class Vocabulary:
 
     terms: DataFrame
     size: int
+    # The length of all terms together, if it has been measured.
+    term_bytes: int | None = None
 
     @classmethod
     def of(cls, corpus: Corpus, size: int = VOCABULARY_SIZE) -> "Vocabulary":
         """The ``size`` most frequent terms of a corpus, computed once into scratch space."""
-        terms = cls.from_statistics(corpus.statistics(), size).terms
-        return cls(materialize(terms, "vocabulary"), size)
+        terms = Lookup.of(cls.from_statistics(corpus.statistics(), size).terms, "vocabulary")
+        return cls(terms.table, size, terms.payload)
 
     @classmethod
     def from_statistics(cls, statistics: DataFrame, size: int = VOCABULARY_SIZE) -> "Vocabulary":
@@ -55,12 +57,13 @@ class Vocabulary:
 
     def encode(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add ``pos`` to rows with a ``term``. Unknown terms are dropped, or get a null."""
-        entries = self.terms.select("term", "pos")
-        return lookup_join(rows, entries, "term", self.size, "left" if keep_unknown else "inner")
+        entries, how = self.terms.select("term", "pos"), "left" if keep_unknown else "inner"
+        return lookup_join(rows, entries, "term", self.size, how, self.term_bytes)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``term`` and ``idf`` to rows with a ``pos``."""
-        return lookup_join(rows, self.terms.select("pos", "term", "idf"), "pos", self.size)
+        entries = self.terms.select("pos", "term", "idf")
+        return lookup_join(rows, entries, "pos", self.size, payload=self.term_bytes)
 
 
 def coverage(corpus: Corpus, sizes: Sequence[int] = COVERAGE_SIZES) -> DataFrame:

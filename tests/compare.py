@@ -70,3 +70,10 @@ def saved_lines(folder: Path) -> list[str]:
     """The lines of a folder's part files, in file order."""
     parts = sorted(folder.glob("part-*"))
     return [line for part in parts for line in part.read_text().split("\n")[:-1]]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a filtered scan reads once files and pages have been skipped."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

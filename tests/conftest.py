@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import made_up
 
@@ -59,3 +59,16 @@ def table(spark):
 def lines_of(table):
     """Builds a DataFrame of ``line_id``, counted from 1, and ``line``."""
     return lambda lines: table(list(enumerate(lines, start=1)), "line_id bigint, line string")
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of the Parquet tables that a test writes, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
