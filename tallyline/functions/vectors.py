@@ -17,9 +17,9 @@ def _zeros_after(positions: Column, width: int) -> Column:
     return width - 1 - F.coalesce(F.array_max(positions), F.lit(-1))
 
 
-def dense_array(positions: Column, weights: Column, width: int) -> Column:
-    """The vector as an array of ``width`` doubles, zero where it has no entry."""
-    zero = F.lit(0.0)
+def dense_array(positions: Column, weights: Column, width: int, zero: float = 0.0) -> Column:
+    """The vector as an array of ``width`` values, ``zero`` where it has no entry."""
+    zero = F.lit(zero)
     runs = F.zip_with(
         _zeros_before(positions),
         weights,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import highest_first
-from tallyline.functions.vectors import dense_array
+from tallyline.functions.vectors import dense_array, presence
 from tallyline.operators.articles import Corpus, explode_terms
 from tallyline.operators.ranking import top_k_per_group
 from tallyline.operators.relational import count_by
@@ -80,23 +80,35 @@ def vector_entries(vectors: DataFrame) -> DataFrame:
     return vectors.select(*others, entries.alias("pos", "weight"))
 
 
-def dense_vectors(weights: DataFrame, width: int) -> DataFrame:
-    """One row per article, with a ``vector`` of ``width`` weights in vocabulary order."""
-    vector = dense_array(F.col("positions"), F.col("weights"), width)
-    return sparse_vectors(weights).select("doc_id", vector.alias("vector"))
+def dense_vectors(weights: DataFrame, width: int, with_presence: bool = False) -> DataFrame:
+    """One row per article, with a ``vector`` of ``width`` weights in vocabulary order.
+
+    Its ``presence``, if asked for, is 1 where the weight is positive and otherwise 0.
+    """
+    positions, flags = F.col("positions"), F.transform("weights", presence)
+    dense = sparse_vectors(weights).select(
+        "doc_id",
+        dense_array(positions, F.col("weights"), width).alias("vector"),
+        dense_array(positions, flags, width, zero=0).alias("presence"),
+    )
+    return dense if with_presence else dense.drop("presence")
+
+
+def with_norms(weights: DataFrame, key: str) -> DataFrame:
+    """Add the Euclidean length of each key's vector to its entries, as ``norm``."""
+    squares = F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(key))
+    return weights.withColumn("norm", F.sqrt(squares))
 
 
-def vector_norms(weights: DataFrame) -> DataFrame:
-    """One row per article, with the Euclidean length of its vector as ``norm``."""
-    squares = F.sum(F.col("weight") * F.col("weight"))
-    return weights.groupBy("doc_id").agg(F.sqrt(squares).alias("norm"))
+def divided_by_norm(weights: DataFrame) -> DataFrame:
+    """Scale each ``weight`` by its ``norm``. A vector of zeros stays as it is."""
+    scaled = F.coalesce(F.try_divide("weight", "norm"), F.lit(0.0))
+    return weights.withColumn("weight", scaled).drop("norm")
 
 
 def unit_length(weights: DataFrame, key: str) -> DataFrame:
     """Scale the ``weight`` values of each key to length 1. A vector of zeros stays as it is."""
-    weight = F.col("weight")
-    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
-    return weights.withColumn("weight", F.coalesce(F.try_divide(weight, norm), F.lit(0.0)))
+    return divided_by_norm(with_norms(weights, key))
 
 
 def keywords(weights: DataFrame, k: int = 10) -> DataFrame:

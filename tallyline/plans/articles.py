@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.markup import looks_like_article
 from tallyline.functions.text import letter_terms
-from tallyline.functions.vectors import presence
 from tallyline.jobs import article_index
 from tallyline.operators import articles, tfidf
 from tallyline.operators.articles import Corpus
@@ -21,9 +20,6 @@ from tallyline.streaming.articles import (
 )
 from tallyline.streaming.runner import replay
 
-# Dense arrays suit a small vocabulary; ``export_vectors`` serves the full one.
-DENSE_VOCABULARY_SIZE = 256
-
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.parse_articles(dump_lines(spark, data_dir).select("line_id", "line"))
@@ -129,17 +125,22 @@ def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.keywords(_weights(spark, data_dir))
 
 
-def dense_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's term frequencies over a 256-term vocabulary, as a dense array."""
-    corpus, vocabulary = counted_dump(spark, data_dir, DENSE_VOCABULARY_SIZE)
+def full_width_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's term frequencies and term presence, as arrays over the whole vocabulary."""
+    corpus, vocabulary = counted_dump(spark, data_dir)
     frequencies = tfidf.article_weights(corpus, vocabulary).withColumn("weight", F.col("tf"))
-    return tfidf.dense_vectors(frequencies, vocabulary.terms.count())
+    dense = tfidf.dense_vectors(frequencies, vocabulary.terms.count(), with_presence=True)
+    return dense.withColumnRenamed("vector", "tf")
+
+
+def dense_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's term frequencies, as an array over the whole vocabulary."""
+    return full_width_vectors(spark, data_dir).select("doc_id", F.col("tf").alias("vector"))
 
 
 def term_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which terms of a 256-term vocabulary each article holds, as an array of zeros and ones."""
-    flags = F.transform("vector", presence)
-    return dense_frequencies(spark, data_dir).select("doc_id", flags.alias("present"))
+    """Which terms of the whole vocabulary each article holds, as an array of zeros and ones."""
+    return full_width_vectors(spark, data_dir).select("doc_id", F.col("presence").alias("present"))
 
 
 def export_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

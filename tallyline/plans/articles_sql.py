@@ -17,7 +17,7 @@ def terms_sql(text: str) -> str:
     return f"regexp_extract_all(lower(regexp_replace({text}, '[^A-Za-z]', ' ', 'g')), '[a-z]+')"
 
 
-def index_sql(lines: str = "article_lines", size: int = 20_000) -> str:
+def index_sql(lines: str = "article_lines") -> str:
     """Common table expressions that lead from dump lines to ``vocabulary`` and ``weights``."""
     return f"""
     articles AS {_parsed(lines)},
@@ -28,7 +28,7 @@ def index_sql(lines: str = "article_lines", size: int = 20_000) -> str:
                count(*) AS occurrences, count(DISTINCT doc_id) AS df
         FROM tokens GROUP BY term),
     vocabulary AS (
-        SELECT *, ln((SELECT count(*) FROM {lines}) / df) AS idf FROM terms WHERE pos < {size}),
+        SELECT *, ln((SELECT count(*) FROM {lines}) / df) AS idf FROM terms WHERE pos < 20000),
     weights AS (
         SELECT doc_id, term, pos, c.occurrences,
                c.occurrences / sum(c.occurrences) OVER (PARTITION BY doc_id) AS tf,
@@ -120,16 +120,19 @@ SELECT doc_id,
        term, weight
 FROM weights QUALIFY place <= 10"""
 
-DENSE_FREQUENCIES_SQL = f"""
-WITH {index_sql(size=256)},
+FULL_WIDTH_VECTORS_SQL = f"""
+WITH {_INDEX},
     cells AS (
         SELECT doc_id, unnest(range((SELECT count(*) FROM vocabulary))) AS pos
-        FROM (SELECT DISTINCT doc_id FROM weights))
-SELECT doc_id, list(coalesce(tf, 0) ORDER BY pos) AS vector
-FROM cells LEFT JOIN weights USING (doc_id, pos) GROUP BY doc_id"""
+        FROM (SELECT DISTINCT doc_id FROM weights)),
+    dense AS (
+        SELECT doc_id, list(coalesce(tf, 0) ORDER BY pos) AS tf
+        FROM cells LEFT JOIN weights USING (doc_id, pos) GROUP BY doc_id)
+SELECT doc_id, tf, [(cell > 0)::INT FOR cell IN tf] AS presence FROM dense"""
+
+DENSE_FREQUENCIES_SQL = f"SELECT doc_id, tf AS vector FROM ({FULL_WIDTH_VECTORS_SQL})"
 
-TERM_PRESENCE_SQL = f"""
-SELECT doc_id, [(tf > 0)::INT FOR tf IN vector] AS present FROM ({DENSE_FREQUENCIES_SQL})"""
+TERM_PRESENCE_SQL = f"SELECT doc_id, presence AS present FROM ({FULL_WIDTH_VECTORS_SQL})"
 
 VECTOR_CHECKSUMS_SQL = f"""
 WITH {_INDEX}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.articles import Corpus, term_statistics
 from tallyline.operators.relational import spread
-from tallyline.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
+from tallyline.operators.vocabulary import Vocabulary
 from tallyline.sources.tables import load_table
 from tallyline.sources.text import write_lines
 from tallyline.sources.workspace import scratch_path
@@ -33,9 +33,7 @@ def dump_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
     return Vocabulary.from_statistics(term_statistics(dump_lines(spark, data_dir)))
 
 
-def counted_dump(
-    spark: SparkSession, data_dir: str, vocabulary_size: int = VOCABULARY_SIZE
-) -> tuple[Corpus, Vocabulary]:
+def counted_dump(spark: SparkSession, data_dir: str) -> tuple[Corpus, Vocabulary]:
     """The term counts and the vocabulary of the article dump."""
     corpus = Corpus.of(dump_lines(spark, data_dir))
-    return corpus, Vocabulary.of(corpus, vocabulary_size)
+    return corpus, Vocabulary.of(corpus)

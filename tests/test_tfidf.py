@@ -13,9 +13,12 @@ from tallyline.jobs import article_index
 from tallyline.operators import tfidf
 from tallyline.operators.articles import Corpus, term_statistics
 from tallyline.operators.vocabulary import Vocabulary, line_report, missed_terms
+from tallyline.plans import articles as article_plans
 from tallyline.plans.articles_sql import REVISED_WEIGHTS_SQL, TFIDF_WEIGHTS_SQL
+from tallyline.plans.inputs import dump_vocabulary
 from tallyline.sources.store import TableStore
 from tallyline.sources.tables import load_table, searches_from_texts
+from tallyline.sources.workspace import materialize
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
 from tests.faults import stopping
@@ -120,3 +123,14 @@ def test_revisions_in_any_order_and_after_a_stop_equal_a_fresh_build(spark, awkw
     version = TableStore(spark, path).version
     assert_rows(article_index.revise_index(revisions, path).weights, revised.weights)
     assert TableStore(spark, path).version == version
+
+
+def test_dense_arrays_hold_the_whole_vocabulary(spark, sample_dir):
+    terms = materialize(dump_vocabulary(spark, sample_dir).terms, "terms")
+    tf = article_plans.dense_frequencies(spark, sample_dir)
+    flags = article_plans.term_presence(spark, sample_dir)
+    cells = tf.select("doc_id", F.size("vector"), F.posexplode("vector")).where("NOT col <=> 0")
+    sparse = article_plans.term_frequency(spark, sample_dir).join(terms, "term")
+    assert_rows(cells, sparse.select("doc_id", F.lit(20_000), "pos", "tf"))
+    holders = flags.select(F.posexplode("present")).groupBy("pos").sum("col")
+    assert_rows(holders, terms.select("pos", "df"))
