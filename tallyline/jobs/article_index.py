@@ -5,19 +5,28 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.vectors import cell_checksums, cell_runs, count_cells, dense_cells
 from tallyline.operators.articles import Corpus, count_lines_and_terms, winning_revisions
-from tallyline.operators.index import SearchIndex
-from tallyline.operators.relational import compute_once
-from tallyline.operators.tfidf import article_weights, sparse_vectors, vector_norms
+from tallyline.operators.index import KNOWN_LOWEST_IDS, Champions, SearchIndex, laid_out_by_term
+from tallyline.operators.relational import SMALLEST_SPLIT_BYTES, Lookup, compute_once
+from tallyline.operators.tfidf import divided_by_norm, sparse_vectors
 from tallyline.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
+from tallyline.session import input_bytes, shuffle_partitions
 from tallyline.sources.store import TableStore
 from tallyline.sources.text import read_lines, write_lines
 from tallyline.sources.workspace import materialize
 
+CHAMPION_DEPTH = 256
 
-def build_index(lines: DataFrame, path: str, vocabulary_size: int = VOCABULARY_SIZE) -> SearchIndex:
-    """Index dump lines and store counts, vocabulary, weights and articles at a new path."""
+
+def build_index(
+    lines: DataFrame, path: str, vocabulary_size: int = VOCABULARY_SIZE, champion_depth: int = 0
+) -> SearchIndex:
+    """Index dump lines and store counts, vocabulary and weights at a new path.
+
+    With a ``champion_depth``, the index also keeps the ``Champions`` that approximate search uses.
+    """
     store = TableStore.create(lines.sparkSession, path)
     store.replace("counts", count_lines_and_terms(lines))
+    store.properties["champion_depth"] = champion_depth
     return _weigh_and_commit(store, vocabulary_size)
 
 
@@ -45,27 +54,39 @@ def open_index(spark: SparkSession, path: str) -> SearchIndex:
 
 def store_vocabulary(store: TableStore, statistics: DataFrame, size: int) -> Vocabulary:
     """Choose the vocabulary from term statistics and keep it in a store."""
-    store.replace("vocabulary", Vocabulary.from_statistics(statistics, size).terms)
-    store.properties["vocabulary_size"] = size
+    terms = store.replace("vocabulary", Vocabulary.from_statistics(statistics, size).terms)
+    store.properties |= {"vocabulary_size": size, "term_bytes": Lookup.measure(terms).payload}
     return stored_vocabulary(store)
 
 
 def stored_vocabulary(store: TableStore) -> Vocabulary:
     """The vocabulary kept in a store."""
-    return Vocabulary(store.read("vocabulary"), store.properties["vocabulary_size"])
+    size, term_bytes = store.properties["vocabulary_size"], store.properties.get("term_bytes")
+    return Vocabulary(store.read("vocabulary"), size, term_bytes)
 
 
 def _stored_index(store: TableStore) -> SearchIndex:
-    return SearchIndex(stored_vocabulary(store), store.read("weights"), store.read("articles"))
+    weights, champions = store.read("weights"), store.get("champions")
+    return SearchIndex(
+        stored_vocabulary(store),
+        weights.drop("norm", "is_first"),
+        weights.where("is_first").select("doc_id"),
+        divided_by_norm(weights.drop("is_first")),
+        store.properties["lowest_ids"],
+        None if champions is None else Champions(champions, store.properties["champion_depth"]),
+    )
 
 
 def _weigh_and_commit(store: TableStore, vocabulary_size: int) -> SearchIndex:
-    corpus = Corpus(store.read("counts"))
+    corpus, spark = Corpus(store.read("counts")), store.spark
     vocabulary = store_vocabulary(store, corpus.statistics(), vocabulary_size)
-    weights = article_weights(corpus, vocabulary)
-    # In term order, a search can skip the Parquet pages of the terms it does not ask for.
-    by_term = weights.select("doc_id", "term", "pos", "weight").sortWithinPartitions("pos")
-    store.replace("articles", vector_norms(store.replace("weights", by_term)))
+    splits = input_bytes(corpus.counts) // SMALLEST_SPLIT_BYTES
+    files = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, splits))
+    weights = store.replace("weights", laid_out_by_term(corpus, vocabulary, files))
+    fresh = SearchIndex(vocabulary, weights, weights.where("is_first"))
+    store.properties["lowest_ids"] = fresh.lowest_ids(KNOWN_LOWEST_IDS)
+    if depth := store.properties["champion_depth"]:
+        store.replace("champions", Champions.of(weights, depth).weights.orderBy("pos", "place"))
     store.commit()
     return _stored_index(store)
 

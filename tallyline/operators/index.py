@@ -1,8 +1,9 @@
 """What a search needs of a corpus, and a cheap way to get it for a single table of searches."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.articles import (
@@ -12,31 +13,82 @@ from tallyline.operators.articles import (
     explode_terms,
     term_statistics,
 )
-from tallyline.operators.relational import count_by, lookup_join
-from tallyline.operators.tfidf import article_weights
+from tallyline.operators.ranking import top_k, top_k_per_group
+from tallyline.operators.relational import Lookup, count_by, lookup_join
+from tallyline.operators.tfidf import article_weights, with_norms
 from tallyline.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
 from tallyline.sources.workspace import materialize
 
 # Stands for all the vocabulary terms that no search asks for. No text yields it.
 UNSEARCHED_TERM = "*"
+KNOWN_LOWEST_IDS = 1_000
+
+
+@dataclass(frozen=True)
+class Champions:
+    """The ``weights`` of the articles that are among the ``depth`` heaviest of some term.
+
+    A weight has its ``place`` if it is one of those. The size does not grow with the corpus.
+    """
+
+    weights: DataFrame
+    depth: int
+
+    @classmethod
+    def of(cls, weights: DataFrame, depth: int) -> "Champions":
+        entries = weights.select("doc_id", "pos", "weight")
+        heads = top_k_per_group(entries, ["pos"], [F.desc("weight"), "doc_id"], depth)
+        heads = materialize(heads.drop("weight"), "heads")
+        chosen = Lookup.of(heads.select("doc_id").distinct()).join(entries, "doc_id", "left_semi")
+        return cls(chosen.join(heads, ["doc_id", "pos"], "left"), depth)
 
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """A vocabulary, ``weights`` (doc_id, term, pos, weight) and ``articles`` (doc_id, norm)."""
+    """A vocabulary, ``weights`` (doc_id, term, pos, weight) and ``articles`` (doc_id)."""
 
     vocabulary: Vocabulary
     weights: DataFrame
     articles: DataFrame
+    # A stored index also has the weights of vectors of length 1, and its first ids in order.
+    unit_weights: DataFrame | None = None
+    known_lowest_ids: Sequence[str] | None = None
+    champions: Champions | None = None
 
     def among(self, members: DataFrame) -> "SearchIndex":
         """The index in which only articles with a ``doc_id`` in ``members`` compete."""
         ids = members.select("doc_id").distinct()
-        return replace(
-            self,
-            weights=self.weights.join(ids, "doc_id", "left_semi"),
-            articles=self.articles.join(ids, "doc_id", "left_semi"),
-        )
+        tables = (self.weights, self.articles, self.unit_weights)
+        kept = (None if rows is None else rows.join(ids, "doc_id", "left_semi") for rows in tables)
+        return SearchIndex(self.vocabulary, *kept)
+
+    def lowest_ids(self, count: int) -> Sequence[str]:
+        """The first few ids, which win all ties."""
+        if self.known_lowest_ids is not None and count <= KNOWN_LOWEST_IDS:
+            return self.known_lowest_ids[:count]
+        lowest = top_k(self.articles.select("doc_id"), ["doc_id"], count)
+        return [doc_id for _, doc_id in sorted(lowest.select("place", "doc_id").collect())]
+
+
+def laid_out_by_term(corpus: Corpus, vocabulary: Vocabulary, files: int) -> DataFrame:
+    """The weights of an index, in ``files`` partitions of equal size that are in term order.
+
+    A search then skips the files and pages of the terms it does not ask for. The vocabulary tells
+    how many rows each term has, so nothing is sampled, and a frequent term spans several files.
+    Each weight has its article's ``norm`` beside it, and one of each article ``is_first``.
+    """
+    is_first = F.col("pos") == F.min("pos").over(Window.partitionBy("doc_id"))
+    weights = with_norms(article_weights(corpus, vocabulary), "doc_id")
+    weights = weights.select("doc_id", "pos", "weight", "norm", is_first.alias("is_first"))
+
+    end, total = F.sum("df").over(Window.orderBy("pos")), F.sum("df").over(Window.partitionBy())
+    stretches = vocabulary.terms.select("pos", "df", end.alias("end"), total.alias("total"))
+    row = F.col("end") - 1 - F.pmod(F.xxhash64("doc_id"), F.col("df"))
+    file = (row * files / F.col("total")).cast("int")
+    placed = lookup_join(weights, stretches, "pos", vocabulary.size).withColumn("file", file)
+    dealt = placed.select(*weights.columns, "file").repartitionById(files, "file")
+    named = vocabulary.decode(dealt).sortWithinPartitions("pos")
+    return named.select("doc_id", "term", "pos", "weight", "norm", "is_first")
 
 
 def searched_terms(searches: DataFrame) -> DataFrame:

@@ -4,25 +4,26 @@ A search has a ``query_id``, a ``query_text`` and its own ``k``. Scores come fro
 index to the searches by term, so an article costs nothing unless it shares a term with one.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.numbers import highest_first
+from tallyline.functions.numbers import highest_first, is_one_of
 from tallyline.operators.index import SearchIndex
-from tallyline.operators.ranking import top_k, top_k_per_group
+from tallyline.operators.ranking import group_limit, top_k, top_k_per_group
 from tallyline.operators.relational import lookup_join
 from tallyline.operators.tfidf import text_weights, unit_length
 from tallyline.operators.vocabulary import Vocabulary
 from tallyline.sources.workspace import materialize
 
 FILLER_BLOCK = 1_000
-# The approximate search scores this many times k articles in full.
-SHORTLIST_FACTOR = 2
-# It judges a term's heaviest weights by the heaviest in each of this many groups of articles.
-PEAK_GROUPS = 512
+# The approximate search scores the ``CANDIDATES_PER_PLACE * k + SPARE_CANDIDATES`` heaviest
+# articles of each searched term.
+CANDIDATES_PER_PLACE = 2
+SPARE_CANDIDATES = 10
 
 
 def query_vectors(searches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -47,32 +48,40 @@ def nearest(index: SearchIndex, searches: DataFrame) -> DataFrame:
     not positive or if it has no vocabulary term.
     """
     batch = _Batch.of(searches.where("k >= 1"), index.vocabulary)
-    return batch.answers(batch.products(index.weights), index.articles)
+    return batch.answers(batch.products(index.weights), index)
 
 
 def nearest_by_cosine(index: SearchIndex, searches: DataFrame) -> DataFrame:
     """Like ``nearest`` by cosine ``similarity``, so that a few heavy terms cannot dominate."""
     batch = _Batch.of(searches.where("k >= 1"), index.vocabulary)
-    scaled = F.coalesce(F.try_divide("weight", "norm"), F.lit(0.0))
-    unit_weights = index.weights.join(index.articles, "doc_id").withColumn("weight", scaled)
-    products = replace(batch, vectors=unit_length(batch.vectors, "query_id")).products(unit_weights)
-    return batch.answers(products, index.articles).withColumnRenamed("score", "similarity")
+    unit_searches = replace(batch, vectors=unit_length(batch.vectors, "query_id"))
+    products = unit_searches.products(index.unit_weights)
+    return batch.answers(products, index).withColumnRenamed("score", "similarity")
 
 
 def nearest_approximately(
-    index: SearchIndex, searches: DataFrame, tolerance: float = 1.0
+    index: SearchIndex, searches: DataFrame, tolerance: float | None = None
 ) -> DataFrame:
-    """Like ``nearest``, but passing over the many products too small to matter. Scores are true.
+    """Like ``nearest``, but among the heaviest articles of each searched term. Scores are true.
 
-    The larger products pick a shortlist, which is then scored in full. What is passed over adds
-    up to at most ``tolerance`` times a score that k articles are known to reach. So no missed
-    article scores more than ``1 + tolerance`` times the last one listed, and 0 is exact.
+    Only the index's champions are read, so the cost does not grow with the corpus. A search is
+    answered exactly if the index has no champions or too few for its k. With a ``tolerance``, it is
+    also unless no missed article can score more than ``1 + tolerance`` times the last one listed.
     """
-    batch = _Batch.of(searches.where("k >= 1"), index.vocabulary)
-    postings = materialize(batch.postings(index.weights), "postings")
-    products = batch.with_floors(postings, tolerance).products(postings)
-    shortlist = batch.best(products.where("product >= floor"), SHORTLIST_FACTOR)
-    return batch.answers(batch.products_of(shortlist, postings, SHORTLIST_FACTOR), index.articles)
+    if index.champions is None:
+        return nearest(index, searches)
+    batch, champions = _Batch.of(searches.where("k >= 1"), index.vocabulary), index.champions
+    heads = champions.weights.where(is_one_of("pos", batch.positions) & F.col("place").isNotNull())
+    if tolerance is None and _reach(batch.max_k) <= champions.depth:
+        return batch.answers_among(heads, index)
+
+    suits = batch.vectors.where(_reach(F.col("k").cast("long")) <= champions.depth)
+    if tolerance is not None:
+        suits = suits.join(batch.in_doubt(heads, tolerance), "query_id", "left_anti")
+    quick = _Batch.measure(suits)
+    exact = _Batch.measure(batch.vectors.join(quick.vectors, "query_id", "left_anti"))
+    exact_answers = exact.answers(exact.products(index.weights), index)
+    return quick.answers_among(heads, index).union(exact_answers)
 
 
 def explain_nearest(index: SearchIndex, searches: DataFrame) -> DataFrame:
@@ -82,12 +91,28 @@ def explain_nearest(index: SearchIndex, searches: DataFrame) -> DataFrame:
     """
     batch = _Batch.of(searches.where("k >= 1"), index.vocabulary)
     postings = materialize(batch.postings(index.weights), "postings")
-    answers = batch.answers(batch.products(postings), index.articles)
+    answers = batch.answers(batch.products(postings), index)
     return index.vocabulary.decode(batch.products_of(answers, postings)).select(
         "query_id", "place", "doc_id", "term", F.col("product").alias("contribution")
     )
 
 
+def _reach(k: Column | int) -> Column | int:
+    return CANDIDATES_PER_PLACE * k + SPARE_CANDIDATES
+
+
+def _best(products: DataFrame, max_k: int) -> DataFrame:
+    """The k articles of each search whose products add up highest."""
+    scores = products.groupBy("query_id", "k", "doc_id").agg(F.sum("product").alias("score"))
+    ranked = top_k_per_group(scores, ["query_id"], [highest_first("score"), "doc_id"], max_k)
+    return ranked.where("place <= k").select("query_id", "place", "doc_id", "score")
+
+
+def _with_fillers(products: DataFrame, fillers: DataFrame) -> DataFrame:
+    pair = ["query_id", "k", "doc_id"]
+    return products.select(*pair, "product").union(fillers.select(*pair, F.lit(0.0)))
+
+
 @dataclass(frozen=True)
 class _Batch:
     """Search vectors (query_id, k, pos, weight), measured so that the joins can be planned."""
@@ -100,66 +125,81 @@ class _Batch:
     @classmethod
     def of(cls, searches: DataFrame, vocabulary: Vocabulary) -> "_Batch":
         weighed = query_vectors(searches.select("query_id", "k", "query_text"), vocabulary)
-        vectors = materialize(weighed.select("query_id", "k", "pos", "weight"), "search-vectors")
+        return cls.measure(weighed.select("query_id", "k", "pos", "weight"))
+
+    @classmethod
+    def measure(cls, vectors: DataFrame) -> "_Batch":
+        vectors = materialize(vectors, "search-vectors")
         rows, max_k, positions = vectors.agg(F.count("*"), F.max("k"), F.collect_set("pos")).first()
-        return cls(vectors, rows, max_k or 1, sorted(positions))
+        return cls(vectors, rows, max_k or 1, positions)
 
     def postings(self, weights: DataFrame) -> DataFrame:
         """The weights of the searched terms, by a filter that reaches the scan."""
-        listed = ",".join(map(str, self.positions))
-        searched = weights.where(f"pos IN ({listed})" if listed else "false")
-        return searched.select("doc_id", "pos", "weight")
+        return weights.where(is_one_of("pos", self.positions)).select("doc_id", "pos", "weight")
 
     def products(self, weights: DataFrame, on: Sequence[str] = ("pos",)) -> DataFrame:
         """One ``product`` of two weights per search, article and shared term."""
-        asked = self.vectors.withColumnRenamed("weight", "query_weight")
-        pairs = lookup_join(self.postings(weights), asked, on, self.rows)
-        return pairs.withColumn("product", F.col("weight") * F.col("query_weight"))
+        return self._multiply(self.postings(weights), on)
 
-    def products_of(self, listed: DataFrame, weights: DataFrame, factor: int = 1) -> DataFrame:
-        """The ``products`` of just the pairs that ``best`` has listed with this ``factor``."""
-        pairs = self.vectors.join(listed.drop("score"), "query_id")
-        paired = replace(self, vectors=pairs, rows=self.rows * self.max_k * factor)
+    def products_of(self, answers: DataFrame, weights: DataFrame) -> DataFrame:
+        """The ``products`` of just the pairs that are listed in ``answers``."""
+        pairs = self.vectors.join(answers.drop("score"), "query_id")
+        paired = replace(self, vectors=pairs, rows=self.rows * self.max_k)
         return paired.products(weights, on=["doc_id", "pos"])
 
-    def best(self, products: DataFrame, factor: int = 1) -> DataFrame:
-        """The ``factor`` times k articles of each search whose products add up highest."""
-        scores = products.groupBy("query_id", "k", "doc_id").agg(F.sum("product").alias("score"))
-        order = [highest_first("score"), "doc_id"]
-        ranked = top_k_per_group(scores, ["query_id"], order, factor * self.max_k)
-        wanted = ranked.where(F.col("place") / factor <= F.col("k"))
-        return wanted.select("query_id", "place", "doc_id", "score")
+    def answers(self, products: DataFrame, index: SearchIndex) -> DataFrame:
+        """Each search's k best articles. The k lowest ids compete too, as they win ties at 0.
+
+        Searches whose k is too large to be cut ahead of the shuffle are ranked on their own.
+        """
+        limit = min(self.max_k, group_limit(products))
+        is_short = F.col("k") <= limit
+        short = _with_fillers(products, self._few_fillers(index, limit))
+        if self.max_k == limit:
+            return _best(short, limit)
+        long = _with_fillers(products, self._many_fillers(index)).where(~is_short)
+        return _best(short.where(is_short), limit).union(_best(long, self.max_k))
+
+    def answers_among(self, heads: DataFrame, index: SearchIndex) -> DataFrame:
+        """Like ``answers``, among the articles that a search reaches in its terms' ``heads``."""
+        # A hash is of fixed width, and a collision would only add a candidate.
+        article, reach = F.xxhash64("doc_id").alias("article"), _reach(self.max_k)
+        reached = self._multiply(heads.where(F.col("place") <= reach))
+        candidates = reached.where(F.col("place") <= _reach(F.col("k"))).select("query_id", article)
+        products = self.products(index.champions.weights).select("*", article)
+        pair = candidates.columns
+        chosen = lookup_join(products, candidates, pair, self.rows * reach, "left_semi")
+        # So few rows remain of a search that one shuffle serves both their sums and their ranking.
+        competing = _with_fillers(chosen, self._few_fillers(index, self.max_k))
+        return _best(competing.repartition("query_id"), self.max_k)
+
+    def in_doubt(self, heads: DataFrame, tolerance: float) -> DataFrame:
+        """The searches for which an article out of reach might beat the last place by too much."""
+
+        def product_at(place: Column) -> Column:
+            return F.when(F.col("place") == place, F.col("product")).otherwise(0.0)
+
+        most_missed = F.sum(product_at(_reach(F.col("k").cast("long"))))
+        in_doubt = most_missed > (1 + tolerance) * F.max(product_at(F.col("k")))
+        return self._multiply(heads).groupBy("query_id").agg(in_doubt.alias("doubt")).where("doubt")
+
+    def _multiply(self, entries: DataFrame, on: Sequence[str] = ("pos",)) -> DataFrame:
+        asked = self.vectors.withColumnRenamed("weight", "query_weight")
+        pairs = lookup_join(entries, asked, on, self.rows)
+        return pairs.withColumn("product", F.col("weight") * F.col("query_weight"))
 
-    def answers(self, products: DataFrame, articles: DataFrame) -> DataFrame:
-        """Like ``best``, with the k lowest ids competing too, since they win ties at score 0."""
+    def _few_fillers(self, index: SearchIndex, count: int) -> DataFrame:
+        lowest_ids = F.from_json(F.lit(json.dumps(index.lowest_ids(count))), "array<string>")
+        wanted = F.slice(lowest_ids, 1, F.least("k", F.lit(count)))
+        return self.vectors.withColumn("doc_id", F.explode(wanted))
 
+    def _many_fillers(self, index: SearchIndex) -> DataFrame:
         def block_of(place: str) -> Column:
             return F.floor(F.col(place) / FILLER_BLOCK)
 
-        lowest_ids = top_k(articles.select("doc_id"), ["doc_id"], self.max_k)
+        lowest_ids = top_k(index.articles.select("doc_id"), ["doc_id"], self.max_k)
         # Searches ask for blocks of places, since k may be far larger than the corpus.
         blocks = F.explode(F.sequence(F.lit(0), block_of("k")))
         asking = self.vectors.select("query_id", "k").distinct().withColumn("block", blocks)
         offered = lowest_ids.withColumn("block", block_of("place"))
-        fillers = (
-            lookup_join(asking, offered, "block", self.max_k)
-            .where("place <= k")
-            .select("query_id", "k", "doc_id", F.lit(0.0).alias("product"))
-        )
-        return self.best(products.select(fillers.columns).union(fillers))
-
-    def with_floors(self, postings: DataFrame, tolerance: float) -> "_Batch":
-        """Add the ``floor`` below which a search's products may be passed over.
-
-        A term's k-th highest peak is reached by k different articles, and finding it takes no
-        sorting of the postings.
-        """
-        group = F.pmod(F.xxhash64("doc_id"), F.lit(PEAK_GROUPS))
-        peaks = postings.groupBy("pos", group).agg(F.max("weight").alias("peak"))
-        place = F.row_number().over(Window.partitionBy("pos").orderBy(F.desc("peak")))
-        kth_peaks = peaks.select("pos", place.alias("k"), "peak")
-        peaked = self.vectors.join(kth_peaks, ["pos", "k"], "left")
-        search = Window.partitionBy("query_id")
-        reached = F.coalesce(F.max(F.col("weight") * F.col("peak")).over(search), F.lit(0.0))
-        share = F.least(tolerance / F.count("*").over(search), F.lit(1.0))
-        return replace(self, vectors=peaked.withColumn("floor", reached * share))
+        return lookup_join(asking, offered, "block", self.max_k).where("place <= k")

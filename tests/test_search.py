@@ -4,14 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.jobs.article_index import build_index
+from tallyline.jobs.article_index import CHAMPION_DEPTH, build_index
 from tallyline.operators import relational, search, topics
 from tallyline.operators.index import index_for_searches
 from tallyline.plans import search as search_plans
 from tallyline.plans.search_sql import NEAREST_ARTICLES_SQL
 from tallyline.sources.tables import load_table, searches_from_texts
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_scanned
 from tests.made_up import FRUIT_DUMP, article
 
 
@@ -23,7 +23,7 @@ def fruit_index(lines_of, tmp_path_factory):
 @pytest.fixture(scope="module")
 def sample_index(spark, sample_dir, tmp_path_factory):
     lines = load_table(spark, sample_dir, "article_lines")
-    return build_index(lines, str(tmp_path_factory.mktemp("index")))
+    return build_index(lines, str(tmp_path_factory.mktemp("index")), champion_depth=CHAMPION_DEPTH)
 
 
 @pytest.mark.parametrize("k", [3, 2**31 - 1])
@@ -103,3 +103,42 @@ def test_approximate_search_is_exact_on_a_small_corpus(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     answers = search_plans.approx_knn_search(spark, data_dir)
     assert_matches_sql(answers, NEAREST_ARTICLES_SQL, data_dir)
+
+
+@pytest.fixture(scope="module")
+def skewed_index(lines_of, tmp_path_factory):
+    """Two terms are in nearly all 3,000 articles, in ever other shares, and one is in a single."""
+    texts = ["hot " * (1 + n % 50) + "warm " * (1 + n % 61) for n in range(2999)] + ["rare"]
+    lines = lines_of([article(f"{n:04}", text) for n, text in enumerate(texts)] + [""] * 3000)
+    return build_index(lines, str(tmp_path_factory.mktemp("index")), champion_depth=40)
+
+
+def test_rare_term_skips_most_files_and_a_hot_term_spans_several(skewed_index):
+    weights = skewed_index.weights
+    one_file = weights.count() / len(weights.inputFiles())
+    assert rows_scanned(weights.where("pos = 2")) <= 1.2 * one_file
+    assert weights.where("pos = 0").select(F.input_file_name()).distinct().count() > 1
+
+
+def test_search_scans_the_index_once_and_only_for_its_terms(spark, skewed_index, capsys):
+    searches = searches_from_texts(spark, [("rare", 5)])
+    search.nearest_by_cosine(skewed_index, searches).explain("formatted")
+    scans = [part for part in capsys.readouterr().out.split("\n\n") if "/weights/" in part]
+    assert len(scans) == 1 and "EqualTo(pos,2)" in scans[0]
+
+
+def test_one_long_answer_leaves_the_others_cut_ahead_of_the_shuffle(spark, skewed_index, capsys):
+    answers = search.nearest(skewed_index, searches_from_texts(spark, [("hot", 1001), ("warm", 3)]))
+    answers.explain()
+    limits = [line for line in capsys.readouterr().out.splitlines() if "WindowGroupLimit" in line]
+    assert any(line.endswith("Partial") for line in limits)
+    assert_rows(answers.groupBy("query_id").count(), [(1, 1001), (2, 3)])
+
+
+def test_approximate_search_reads_only_champions_unless_k_is_too_large(spark, skewed_index):
+    assert skewed_index.champions.weights.count() < skewed_index.weights.count() / 20
+    for ks, reads_all in (((3, 15), False), ((3, 16), True)):
+        searches = searches_from_texts(spark, list(zip(("hot rare", "warm"), ks)))
+        answers = search.nearest_approximately(skewed_index, searches)
+        assert any("/weights/" in file for file in answers.inputFiles()) == reads_all
+        assert_rows(answers, search.nearest(skewed_index, searches))
