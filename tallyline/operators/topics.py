@@ -9,7 +9,7 @@ from tallyline.functions.numbers import highest_first
 from tallyline.operators.index import SearchIndex
 from tallyline.operators.neighbours import nearest_neighbours
 from tallyline.operators.ranking import best_per_group, top_k_per_group
-from tallyline.operators.relational import count_by, lookup_join
+from tallyline.operators.relational import Lookup, count_by, lookup_join
 from tallyline.operators.search import nearest
 from tallyline.operators.tfidf import unit_length
 from tallyline.operators.vocabulary import Vocabulary
@@ -81,8 +81,8 @@ def _ballots(neighbours: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the neighbours' topics. A few articles are the neighbours of very many."""
     topics = labels.withColumnRenamed("doc_id", "neighbour_id")
     chosen = neighbours.select("neighbour_id").distinct()
-    voters = materialize(topics.join(chosen, "neighbour_id", "left_semi"), "voters")
-    return lookup_join(neighbours, voters, "neighbour_id", voters.count())
+    voters = Lookup.of(topics.join(chosen, "neighbour_id", "left_semi"), "voters")
+    return voters.join(neighbours, "neighbour_id")
 
 
 def label_by_neighbours(vectors: DataFrame, labels: DataFrame, k: int = 10) -> DataFrame:
@@ -123,13 +123,15 @@ def leave_one_out_confusion(vectors: DataFrame, labels: DataFrame, k: int = 10)
 
 def topic_profiles(weights: DataFrame, labels: DataFrame) -> DataFrame:
     """Each topic's ``mean_weight`` per ``pos`` over its ``articles``; absence counts as zero."""
+    is_first = F.col("pos") == F.min("pos").over(Window.partitionBy("doc_id"))
     totals = (
-        weights.join(labels, "doc_id")
+        weights.withColumn("is_first", is_first)
+        .join(labels, "doc_id")
         .groupBy("topic", "pos")
-        .agg(F.sum("weight").alias("weight"), F.sum("tf").alias("tf"))
+        .agg(F.sum("weight").alias("weight"), F.count_if("is_first").alias("firsts"))
     )
-    # Every article's tf sums to 1, so the same pass also counts a topic's articles.
-    articles = F.rint(F.sum("tf").over(Window.partitionBy("topic"))).cast("long")
+    # Every article has one first term, so the same pass also counts a topic's articles.
+    articles = F.sum("firsts").over(Window.partitionBy("topic"))
     mean_weight = (F.col("weight") / F.col("articles")).alias("mean_weight")
     return totals.withColumn("articles", articles).select("topic", "pos", mean_weight, "articles")
 

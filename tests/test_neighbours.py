@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyline.operators import neighbours
+from tallyline.operators import neighbours, relational
 from tallyline.plans import search
 from tests import brute_force
 from tests.compare import assert_rows
@@ -55,25 +55,38 @@ def test_small_corpus_is_answered_exactly(spark, awkward_dir):
     assert_rows(search.related_articles(spark, awkward_dir), expected)
 
 
-def audited_depths(caplog) -> list[int]:
-    return [record.args[0] for record in caplog.records if record.name == neighbours.log.name]
+def searched(table, caplog, matrix: np.ndarray, k: int) -> tuple[float, list[int]]:
+    """The recall on a matrix, and how many articles each pass left unsettled."""
+    vectors = as_vectors(table, matrix)
+    with caplog.at_level(logging.INFO, neighbours.log.name):
+        found = neighbours.nearest_neighbours(vectors, vectors, k).collect()
+    unsettled = [record.args[1] for record in caplog.records if record.name == neighbours.log.name]
+    return checked_recall(found, [f"{n:04}" for n in range(len(matrix))], matrix, k), unsettled
 
 
 def test_lists_deepen_until_the_recall_is_met(table, caplog):
     # Without heavy terms, the heads of the lists say little about the best partners.
-    matrix = np.random.default_rng(1).random((1500, 12))
-    vectors = as_vectors(table, matrix)
-    with caplog.at_level(logging.INFO, neighbours.log.name):
-        found = neighbours.nearest_neighbours(vectors, vectors, 5).collect()
-    assert len(set(audited_depths(caplog))) > 1
-    assert checked_recall(found, [f"{n:04}" for n in range(1500)], matrix, 5) >= 0.88
+    recall, unsettled = searched(table, caplog, np.random.default_rng(1).random((1500, 12)), 5)
+    assert len(unsettled) > 1
+    assert recall >= 0.88
+
 
+def test_only_the_articles_with_flat_weights_are_searched_again(table, caplog):
+    chance = np.random.default_rng(5)
+    matrix = np.zeros((900, 112))
+    matrix[:300, :12] = chance.random((300, 12))
+    matrix[np.arange(300, 900), chance.integers(12, 112, 600)] = 1 + chance.random(600)
+    recall, unsettled = searched(table, caplog, matrix, 5)
+    assert 0 < unsettled[0] <= 300
+    assert recall >= 0.92
 
-def test_search_that_is_never_good_enough_ends_exact(table):
+
+def test_search_that_is_never_good_enough_ends_exact(table, monkeypatch):
+    monkeypatch.setattr(neighbours, "NEGLIGIBLE_VARIANCE", 0)
     chance = np.random.default_rng(4)
-    matrix = chance.random((60, 90)) * (chance.random((60, 90)) < 0.05) + np.eye(60, 90)
+    matrix = chance.random((60, 90)) * (chance.random((60, 90)) < 0.4) + np.eye(60, 90)
     vectors = as_vectors(table, matrix)
-    found = neighbours.nearest_neighbours(vectors, vectors, 5, target_recall=math.inf)
+    found = neighbours.nearest_neighbours(vectors, vectors, 5, deviations=math.inf)
     assert_rows(found, exact_neighbours([f"{n:04}" for n in range(60)], matrix, 5))
 
 
@@ -84,25 +97,31 @@ def test_near_copies_find_each_other_without_deeper_lists(table, caplog):
     matrix[np.arange(3000), chance.integers(50, 80, 3000)] = 2 + chance.random(3000)
     matrix[::3] *= 0.3
     matrix[::3, :50] = 1
-    vectors = as_vectors(table, matrix)
-    with caplog.at_level(logging.INFO, neighbours.log.name):
-        found = neighbours.nearest_neighbours(vectors, vectors, 5).collect()
-    assert audited_depths(caplog) == [30, 30]
-    assert checked_recall(found, [f"{n:04}" for n in range(3000)], matrix, 5) >= 0.92
+    recall, unsettled = searched(table, caplog, matrix, 5)
+    assert unsettled == [0]
+    assert recall >= 0.92
+
+
+def test_any_number_of_groups_of_near_copies(table, caplog):
+    chance, groups, size = np.random.default_rng(6), 120, 36
+    matrix = np.hstack([np.kron(np.eye(groups), np.ones((size, 40))), np.zeros((groups * size, 4))])
+    matrix[np.arange(len(matrix)), chance.integers(-4, 0, len(matrix))] = chance.random(len(matrix))
+    recall, unsettled = searched(table, caplog, matrix, 5)
+    assert unsettled == [0]
+    assert recall >= 0.92
 
 
-def test_shards_and_a_large_group_of_copies_change_nothing(table, monkeypatch):
+def test_a_large_group_of_copies_and_salted_joins_change_nothing(table, monkeypatch):
     chance = np.random.default_rng(2)
     matrix = chance.random((300, 400)) * (chance.random((300, 400)) < 0.01) + np.eye(300, 400)
     matrix[::3] = matrix[0]
-    monkeypatch.setattr(neighbours, "SHARD_ENTRIES", 400)
-    monkeypatch.setattr(neighbours, "LANE_ENTRIES", 600)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
     vectors = as_vectors(table, matrix)
     expected = exact_neighbours([f"{n:04}" for n in range(300)], matrix, 10)
     assert_rows(neighbours.nearest_neighbours(vectors, vectors, 10), expected)
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["large_sample_dir", "awkward_dir"])
 def voting(request):
     """A data folder, its indexed articles' labels, and the labels of their nearest others."""
     data_dir = request.getfixturevalue(request.param)
