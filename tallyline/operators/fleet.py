@@ -131,11 +131,10 @@ def top_vehicles_per_day(trips: DataFrame, k: int = RANKING_LENGTH) -> DataFrame
     return best.select("pickup_date", "place", "medallion", "drivers")
 
 
-def ranking_sums(trips: DataFrame) -> DataFrame:
-    """All that the three rankings need, from one pass and one shuffle. Takes streams.
+def _ranking_shares(trips: DataFrame) -> DataFrame:
+    """What each trip adds to an ``entity`` of each ``ranking``.
 
-    One row per vehicle and driver (its ``member``), per driver, and per hour; the last two with
-    the ``numerator`` and ``denominator`` of their rate.
+    That is a driver, as a vehicle's ``member``, or the ``numerator`` and ``denominator`` of a rate.
     """
 
     def share(ranking: str, entity: str, member, numerator, denominator) -> Column:
@@ -152,21 +151,47 @@ def ranking_sums(trips: DataFrame) -> DataFrame:
         share(DRIVER_RATE, "hack_license", None, F.col("total_amount"), F.col("trip_time_in_secs")),
         share(HOUR_SURCHARGE, "pickup_hour", None, F.col("surcharge"), F.col("trip_distance")),
     )
+    return _known(trips.select(F.inline(shares)), "entity")
+
+
+def ranking_sums(trips: DataFrame) -> DataFrame:
+    """All that the three rankings need, from one pass and one shuffle.
+
+    One row per vehicle and driver, per driver, and per hour.
+    """
     return (
-        _known(trips.select(F.inline(shares)), "entity")
+        _ranking_shares(trips)
         .groupBy("ranking", "entity", "member")
         .agg(F.sum("numerator").alias("numerator"), F.sum("denominator").alias("denominator"))
     )
 
 
-def rankings_from_sums(sums: DataFrame, k: int = RANKING_LENGTH) -> DataFrame:
-    """The three top-``k`` lists as rows of ``ranking``, ``place``, ``entity`` and ``measure``."""
+def _measures(sums: DataFrame) -> DataFrame:
     totals = F.sum("numerator"), F.sum("denominator")
     measure = (
         F.when(F.col("ranking") == VEHICLE_DRIVERS, F.count("member").cast("double"))
         .when(F.col("ranking") == DRIVER_RATE, _per_minute(*totals))
         .otherwise(ratio(*totals))
     )
-    measures = sums.groupBy("ranking", "entity").agg(measure.alias("measure"))
+    return sums.groupBy("ranking", "entity").agg(measure.alias("measure"))
+
+
+def running_measures(trips: DataFrame) -> DataFrame:
+    """The ``measure`` of each ``entity`` of each ``ranking`` over a stream of trips.
+
+    A pair of vehicle and driver passes only the first time it is seen.
+    """
+    shares, is_pair = _ranking_shares(trips), F.col("ranking") == VEHICLE_DRIVERS
+    new_pairs = shares.where(is_pair).dropDuplicates(["entity", "member"])
+    return _measures(new_pairs.unionByName(shares.where(~is_pair)))
+
+
+def rankings_from_measures(measures: DataFrame, k: int = RANKING_LENGTH) -> DataFrame:
+    """The three top-``k`` lists as rows of ``ranking``, ``place``, ``entity`` and ``measure``."""
     best = top_k_per_group(measures, ["ranking"], [highest_first("measure"), "entity"], k)
     return best.select("ranking", "place", "entity", "measure")
+
+
+def rankings_from_sums(sums: DataFrame, k: int = RANKING_LENGTH) -> DataFrame:
+    """The lists of ``rankings_from_measures``, from ``ranking_sums``."""
+    return rankings_from_measures(_measures(sums), k)

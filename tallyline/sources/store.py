@@ -7,7 +7,7 @@ each table. Work that stopped before its commit is never read, so it can simply
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,20 +89,25 @@ class TableStore:
         }
         return stored
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table that has no key, and return them as stored.
 
         Folders of a like number of appends are merged as they pile up, so a long stream leaves
-        few of them and rewrites each row only a few times.
+        few of them and rewrites each row only a few times. Each is sorted by ``order``, which lets
+        a filter on those columns skip most of it.
         """
+
+        def arranged(rows: DataFrame) -> DataFrame:
+            return rows.orderBy(*order) if order else rows
+
         if name not in self:
-            return self.replace(name, rows)
+            return self.replace(name, arranged(rows))
         folders, folder = self._tables[name]["folders"], self._new_folder(name)
-        stored = write_table(rows, f"{self.path}/{folder}")
+        stored = write_table(arranged(rows), f"{self.path}/{folder}")
         folders[folder] = appends = 1
         while len(alike := [one for one in folders if folders[one] == appends]) >= MAX_PILE:
             folder = self._new_folder(name)
-            self._scan(alike, rows.schema).write.parquet(f"{self.path}/{folder}")
+            arranged(self._scan(alike, rows.schema)).write.parquet(f"{self.path}/{folder}")
             folders[folder] = appends = sum(folders.pop(one) for one in alike)
         return stored
 

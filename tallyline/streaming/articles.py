@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyline.functions.numbers import is_one_of
 from tallyline.jobs.article_index import store_vocabulary, stored_vocabulary
 from tallyline.operators.articles import (
     Corpus,
@@ -12,7 +13,7 @@ from tallyline.operators.articles import (
     winning_revisions,
 )
 from tallyline.operators.index import SearchIndex
-from tallyline.operators.relational import add_to_totals, lookup_join
+from tallyline.operators.relational import Lookup, add_to_totals
 from tallyline.operators.search import nearest
 from tallyline.operators.tfidf import article_weights, text_weights
 from tallyline.operators.vocabulary import VOCABULARY_SIZE
@@ -21,6 +22,7 @@ from tallyline.sources.workspace import materialize
 from tallyline.streaming.runner import start_upkeep
 
 VECTOR_COLUMNS = ("doc_id", "term", "weight", "revision_id")
+ID_BUCKETS = 2**16
 
 
 def start_search(
@@ -42,18 +44,23 @@ def start_term_statistics(
 
     An article may go on in a later batch, and must still count once per term. The pairs of
     article and term seen so far are as many as in an index, so they lie in a Parquet table and
-    not in streaming state. It is scanned only when ids return, and only their rows are shuffled.
+    not in streaming state. That table and the one of all ids are sorted by a hash bucket of the
+    id. A batch reads the ids of its own buckets, and the pairs of those in which an id returns.
     """
 
     def count(batch: DataFrame, store: TableStore) -> None:
+        def add(name: str, rows: DataFrame) -> DataFrame:
+            bucketed = rows.withColumn("bucket", F.pmod(F.hash("doc_id"), F.lit(ID_BUCKETS)))
+            return store.append(name, bucketed, order=["bucket", *rows.columns])
+
         earlier_counts, earlier_ids = store.get("counts"), store.get("ids")
-        corpus = Corpus(store.append("counts", count_lines_and_terms(batch)))
-        ids = store.append("ids", corpus.ids)
+        corpus = Corpus(add("counts", count_lines_and_terms(batch)))
+        ids = add("ids", corpus.ids)
         if earlier_counts is None:
             statistics = corpus.statistics()
         else:
-            returning = earlier_ids.join(ids, "doc_id", "left_semi").distinct()
-            increments = _new_statistics(corpus, Corpus(earlier_counts), returning)
+            returning = _in_buckets_of(ids, earlier_ids).join(ids, "doc_id", "left_semi")
+            increments = _new_statistics(corpus, earlier_counts, Lookup.of(returning.distinct()))
             statistics = add_to_totals(store.read("terms"), increments, "term")
         store.upsert("terms", statistics, "term")
         store_vocabulary(store, store.read("terms"), vocabulary_size)
@@ -61,16 +68,19 @@ def start_term_statistics(
     return start_upkeep(lines.select("line"), path, count, every)
 
 
-def _new_statistics(corpus: Corpus, earlier: Corpus, returning: DataFrame) -> DataFrame:
+def _in_buckets_of(ids: DataFrame, stored: DataFrame) -> DataFrame:
+    return stored.where(is_one_of("bucket", ids.agg(F.collect_set("bucket")).first()[0]))
+
+
+def _new_statistics(corpus: Corpus, earlier_counts: DataFrame, returning: Lookup) -> DataFrame:
     """A batch's term statistics, less the articles that already held the term."""
-    returning = materialize(returning, "returning-ids")
-    n_returning = returning.count()
-    if not n_returning:
+    if not returning.rows:
         return corpus.statistics()
 
     def pairs(counted: Corpus) -> DataFrame:
-        return lookup_join(counted.terms.select("doc_id", "term"), returning, "doc_id", n_returning)
+        return returning.join(counted.terms.select("doc_id", "term"), "doc_id", "left_semi")
 
+    earlier = Corpus(_in_buckets_of(returning.table, earlier_counts))
     repeated = pairs(corpus).join(pairs(earlier).distinct(), ["doc_id", "term"])
     corrections = repeated.withColumns({"occurrences": F.lit(0), "articles": F.lit(-1)})
     return corpus.statistics().unionByName(corrections.drop("doc_id"))

@@ -1,12 +1,10 @@
 """Running a stream into a ``TableStore`` exactly once, and replaying history as a stream."""
 
 import math
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -18,8 +16,8 @@ from tallyline.sources.workspace import scratch_path, scratch_scope
 
 CHECKPOINT_FOLDER = "_checkpoint"
 REPLAY_BATCHES = 3
-
-_resizing = threading.Lock()
+# Less history than this is not worth a state partition of its own.
+SMALLEST_STATE_BYTES = 2**20
 
 
 def checkpointed(stream: DataFrame, path: str, every: str | None) -> DataStreamWriter:
@@ -68,36 +66,32 @@ def replay(
     """Backfill a streaming job with every row of a table, unchanged and in order of ``arrival``.
 
     The range of that number is cut into ``batches`` equal stretches. Each lands as files in a
-    scratch folder, and the job is resumed to take it in.
+    scratch folder, and the job is resumed to take it in. Rows with a null arrival come first.
     """
     spark = history.sparkSession
     landing = scratch_path(spark, "landing")
     first, last = (bound or 0 for bound in history.agg(F.min(arrival), F.max(arrival)).first())
     cuts = [first + math.ceil((last - first) * part / batches) for part in range(1, batches)]
-    reached = [F.lit(True), *(arrival >= cut for cut in cuts), F.lit(False)]
+    reached = [F.lit(True), *(arrival.isNotNull() & (arrival >= cut) for cut in cuts), F.lit(False)]
+    own_session = _session_sized_for(history)
     for from_here, from_next in pairwise(reached):
         writer = history.where(from_here & ~from_next).write.mode("append")
         # Small row groups let every core share in a batch, however few files it has.
         writer.option("parquet.block.size", SMALLEST_SPLIT_BYTES).parquet(landing)
-        with _state_sized_for(history):
-            query = start(spark.readStream.schema(history.schema).parquet(landing))
-        query.awaitTermination()
+        start(own_session.readStream.schema(history.schema).parquet(landing)).awaitTermination()
 
 
-@contextmanager
-def _state_sized_for(history: DataFrame) -> Iterator[None]:
-    """Start streams with no more state partitions than the cores or the history call for.
+def _session_sized_for(history: DataFrame) -> SparkSession:
+    """A session like the caller's, with no more state partitions than the history calls for.
 
-    Adaptive execution cannot merge these, and each costs several files per batch. A stream reads
-    the setting once, as it starts, and the session's own value is then put back.
+    Adaptive execution cannot merge these, and each costs several files per batch.
     """
-    settings = history.sparkSession.conf
-    cores = history.sparkSession.sparkContext.defaultParallelism
-    needed = max(cores, input_bytes(history) // SMALLEST_SPLIT_BYTES)
-    with _resizing:
-        configured = settings.get(PARTITIONS_SETTING)
-        settings.set(PARTITIONS_SETTING, min(int(configured), needed))
-        try:
-            yield
-        finally:
-            settings.set(PARTITIONS_SETTING, configured)
+    caller, size = history.sparkSession, input_bytes(history)
+    session = caller.newSession()
+    for name, value in caller.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    busy_cores = min(caller.sparkContext.defaultParallelism, size // SMALLEST_STATE_BYTES)
+    needed = max(1, busy_cores, size // SMALLEST_SPLIT_BYTES)
+    session.conf.set(PARTITIONS_SETTING, min(int(caller.conf.get(PARTITIONS_SETTING)), needed))
+    return session

@@ -53,15 +53,19 @@ def quarantined_lines(spark: SparkSession, path: str) -> DataFrame:
 def start_trip_rankings(records: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Publish the three top-ten lists as the table ``rankings`` after each batch.
 
-    A rate can fall as well as rise, so every batch ranks all entities. The state grows with the
-    fleet, not with the trips.
+    A batch emits only the vehicles that gained a driver and the drivers and hours that it holds.
+    These are upserted into the table ``measures``, of one row per entity. A rate can fall as well
+    as rise, so that table is what gets ranked.
     """
 
-    def publish(sums: DataFrame, store: TableStore) -> None:
-        store.replace("rankings", fleet.rankings_from_sums(sums))
+    def publish(changed: DataFrame, store: TableStore) -> None:
+        keyed = changed.select(F.struct("ranking", "entity").alias("key"), "measure")
+        store.upsert("measures", keyed, "key")
+        measures = store.read("measures").select("key.*", "measure")
+        store.replace("rankings", fleet.rankings_from_measures(measures))
 
-    sums = fleet.ranking_sums(clean_trip_records(records))
-    return start_upkeep(sums, path, publish, every, "complete")
+    changes = fleet.running_measures(clean_trip_records(records))
+    return start_upkeep(changes, path, publish, every, "update")
 
 
 def start_hourly_surcharge(

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tallyline.jobs.article_index import build_index
 from tallyline.plans import articles_sql, fares_sql, fleet_sql, search_sql, trips_sql, words_sql
 from tallyline.sources.store import TableStore
-from tallyline.sources.tables import load_table, stream_table
+from tallyline.sources.tables import SCHEMAS, load_table, stream_table
 from tallyline.sources.text import stream_lines
 from tallyline.streaming import articles, fares, trips, words
-from tests.compare import assert_matches_sql, assert_rows, connect
+from tallyline.streaming.runner import replay
+from tests.compare import assert_matches_sql, assert_rows, connect, rows_scanned
 from tests.faults import stopping
+from tests.made_up import article, trip_record
 
 STREAMS = {
     "word_counts": (words.start_word_counts, "text_lines", words_sql.WORD_COUNT_SQL),
@@ -118,3 +120,46 @@ def test_running_stream_follows_text_files(spark, tmp_path):
         query.stop()
     counts = TableStore(spark, path).read("word_counts")
     assert_rows(counts, [("a", 1), ("b", 2), ("", 1), ("c", 1)])
+
+
+def test_replay_delivers_null_arrivals_and_leaves_the_session_alone(spark, table, tmp_path):
+    lines = table([(1, "a"), (None, "a b"), (9, "b"), (None, "c")], "arrival bigint, line string")
+    settings = spark.conf.getAll
+
+    def start(stream):
+        assert spark.conf.getAll == settings
+        assert stream.sparkSession.conf.get("spark.sql.session.timeZone") == "America/New_York"
+        return words.start_word_counts(stream, str(tmp_path))
+
+    replay(lines, F.col("arrival"), start)
+    counts = TableStore(spark, str(tmp_path)).read("word_counts")
+    assert_rows(counts, [("a", 2), ("b", 2), ("c", 1)])
+
+
+def test_small_batch_emits_only_the_measures_that_it_changes(spark, table, tmp_path):
+    landing, path = f"{tmp_path}/landing", tmp_path / "store"
+    fleet = [trip_record(n, medallion=f"M{n % 40}", hack_license=f"D{n}") for n in range(400)]
+    last = [fleet[0], trip_record(400, medallion="M7", hack_license="D0")]
+    for records in (fleet, last):
+        table(records, SCHEMAS["trip_records"]).write.mode("append").parquet(landing)
+        stream = stream_table(spark, landing, "trip_records")
+        trips.start_trip_rankings(stream, str(path)).awaitTermination()
+    emitted = spark.read.parquet(str(max(path.glob("measures/*")))).select("key.entity", "measure")
+    assert_rows(emitted, [("M7", 11.0), ("D0", 0.9), ("07", 0.25)])
+
+
+def test_small_batch_reads_little_of_the_stored_counts(spark, lines_of, tmp_path, monkeypatch):
+    landing, path, reads = f"{tmp_path}/landing", f"{tmp_path}/store", []
+    restrict = articles._in_buckets_of
+    monkeypatch.setattr(
+        articles, "_in_buckets_of", lambda *tables: reads.append(restrict(*tables)) or reads[-1]
+    )
+    many = spark.range(150_000).select(F.format_string(article("%d", "a b c"), "id").alias("line"))
+    for lines in (many, lines_of([article(7, "a d")])):
+        lines.write.mode("append").parquet(landing)
+        stream = stream_table(spark, landing, "article_lines")
+        articles.start_term_statistics(stream, path).awaitTermination()
+    ids_read, counts_read = map(rows_scanned, reads)
+    assert ids_read <= 150_000 / 3 and counts_read <= 600_000 / 10
+    counted = TableStore(spark, path).read("vocabulary").where("term IN ('a', 'd')")
+    assert_rows(counted.select("term", "occurrences", "df"), [("a", 150_001, 150_000), ("d", 1, 1)])
