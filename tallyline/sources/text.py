@@ -16,10 +16,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_lines``, with a unique ``line_id`` and the ``file_name`` of each line."""
+    """Like ``read_lines``, with a unique ``line_id`` and the ``file_name`` of each line.
+
+    The name is the file's whole path, since files in different folders may be called alike.
+    """
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
-        "_metadata.file_name",
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line"),
     )
 
