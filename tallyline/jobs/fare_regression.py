@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.fitting import Line
 from tallyline.operators import descent, regression
+from tallyline.operators.relational import number_copies
 from tallyline.operators.sampling import DEFAULT_SEED
 from tallyline.operators.trips import points_from_lines
 from tallyline.sources.files import require_absent
@@ -69,10 +70,9 @@ def save_fare_line(
     The descent's line is saved. All estimates are returned, by ``method`` and ``run``.
     """
     require_absent(spark, model_path)
-    # The text is parsed once, and the ids that tell copies apart are fixed by being stored.
-    parsed = points_from_lines(read_lines(spark, input_path))
-    points = materialize(parsed.withColumn("point_id", F.monotonically_increasing_id()), "points")
-    sampling = {"key": ["point_id"], "seed": seed, "population": points.count()}
+    # The text is parsed once. Draws depend on the points and the seed, not on files or splits.
+    points = materialize(number_copies(points_from_lines(read_lines(spark, input_path))), "points")
+    sampling = {"key": points.columns, "seed": seed, "population": points.count()}
     descended = descent.minibatch(points, settings=settings, **sampling)
     estimates = regression.sampled_fits(points, **sampling).withColumns(
         {"method": F.lit("sample"), "xs": F.col("sample.x"), "ys": F.col("sample.y")}

@@ -7,28 +7,32 @@ from tallyline.functions.numbers import is_finite
 from tallyline.functions.times import epoch_seconds, hour_of_day, to_minutes
 from tallyline.jobs.fare_regression import resume_descent, save_descent, save_fare_line
 from tallyline.operators import descent, regression
+from tallyline.operators.quantile_lines import quantile_lines
+from tallyline.operators.relational import number_copies
 from tallyline.operators.sampling import sample_exact
 from tallyline.operators.trips import POINT_MEASURES, points_from_records
 from tallyline.plans.inputs import as_text_files
 from tallyline.plans.trips import regression_points
 from tallyline.sources.models import load_line, save_line
 from tallyline.sources.store import TableStore
-from tallyline.sources.tables import load_table, with_row_key
+from tallyline.sources.tables import load_table
 from tallyline.sources.workspace import scratch_path
 from tallyline.streaming.fares import start_fare_fit, start_online_descent
 from tallyline.streaming.runner import replay
 
-# A message that was sent again has the same trip_id, but is a point of its own.
-_POINT_KEY = ("trip_id", "row_key")
+# Samples are keyed by content. A message that was sent again is a point of its own, by its copy.
+_POINT_KEY = ("x", "y", "copy")
+_TRIP_KEY = ("trip_id", *_POINT_KEY)
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return points_from_records(load_table(spark, data_dir, "trip_records"))
 
 
-def _keyed_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = with_row_key(load_table(spark, data_dir, "trip_records"))
-    return points_from_records(records).select(*_POINT_KEY, "x", "y")
+def _sampling_frame(spark: SparkSession, data_dir: str, key: tuple) -> tuple[DataFrame, dict]:
+    """The points with just the columns of a key, and the arguments that sampling needs of them."""
+    points = _points(spark, data_dir).select(*key[:-1])
+    return number_copies(points), {"key": key, "population": points.count()}
 
 
 def ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,19 +63,22 @@ def ols_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniform pool of 100,000 points, with a uniform batch of 1,000 marked in it."""
-    pool = sample_exact(_keyed_points(spark, data_dir), descent.POOL_SIZE, _POINT_KEY)
+    points, sampling = _sampling_frame(spark, data_dir, _TRIP_KEY)
+    pool = sample_exact(points, descent.POOL_SIZE, **sampling)
     return pool.select("trip_id", "x", "y", (F.col("draw") <= descent.BATCH_SIZE).alias("in_batch"))
 
 
 def sampled_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five lines, each from an independent sample of 1,000 points."""
-    fits = regression.sampled_fits(_keyed_points(spark, data_dir), _POINT_KEY)
+    points, sampling = _sampling_frame(spark, data_dir, _TRIP_KEY)
+    fits = regression.sampled_fits(points, **sampling)
     return fits.withColumn("trip_ids", F.sort_array("sample.trip_id")).drop("sample")
 
 
 def sample_size_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far sampled slopes scatter at 100, 1,000 and 10,000 points."""
-    return regression.slope_quartiles(_keyed_points(spark, data_dir), _POINT_KEY)
+    points = number_copies(_points(spark, data_dir).select("x", "y"))
+    return regression.slope_quartiles(points, _POINT_KEY)
 
 
 def fare_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +115,11 @@ def fare_distance_time_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fare_quantile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fare range for any distance: the lines below which 10%, 50% and 90% of the fares lie."""
+    return quantile_lines(_points(spark, data_dir))
+
+
 def gradient_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gradient of the starting line over all trips, and one step from it."""
     return descent.gradient_step(_points(spark, data_dir))
@@ -126,7 +138,8 @@ def full_batch_descent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minibatch_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descend on batches of 1,000 from a pool of 100,000 points, and save the line."""
-    run = descent.minibatch(_keyed_points(spark, data_dir), _POINT_KEY)
+    points, sampling = _sampling_frame(spark, data_dir, _POINT_KEY)
+    run = descent.minibatch(points, **sampling)
     return save_descent(run, scratch_path(spark, "fare-line"))
 
 

@@ -1,7 +1,6 @@
 """The input tables and their declared schemas. A data folder holds ``<name>.parquet`` for each."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The 17 fields of a trip, in the order of the raw comma-separated files.
 TRIP_FIELDS = {
@@ -58,14 +57,6 @@ def stream_table(
     return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(folder)
 
 
-def with_row_key(table: DataFrame) -> DataFrame:
-    """Add ``row_key`` to a Parquet scan: a hash of where the row is stored.
-
-    It tells exact copies apart without a shuffle, and does not depend on how Spark splits files.
-    """
-    return table.withColumn("row_key", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-
-
 def searches_from_texts(spark: SparkSession, searches: list[tuple[str, int]]) -> DataFrame:
     """A table of searches, numbered from 1, from a caller's (text, k) pairs."""
     rows = [(number, text, k) for number, (text, k) in enumerate(searches, start=1)]

@@ -8,6 +8,7 @@ import pytest
 
 from tallyline.operators import sampling
 from tallyline.plans import fares
+from tallyline.sources.tables import load_table
 from tests import brute_force, made_up
 from tests.compare import assert_rows
 
@@ -68,3 +69,16 @@ def test_copies_of_a_trip_are_drawn_one_by_one(spark, tmp_path):
     records = [made_up.trip_record(max(number, 0)) for number in range(-3000, 6000)]
     pool = fares.sample_points(spark, made_up.write_tables(tmp_path, trip_records=records))
     assert pool.where("in_batch AND trip_id = 0").count() == pytest.approx(333, abs=60)
+
+
+@pytest.mark.parametrize(
+    "query, name",
+    [
+        (fares.sample_points, "trip_records"),
+        (fares.sampled_ols, "trip_records"),
+        (fares.fare_regression_job, "trip_lines"),
+    ],
+)
+def test_draws_ignore_file_names_splits_and_row_order(spark, sample_dir, tmp_path, query, name):
+    load_table(spark, sample_dir, name).repartition(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_rows(query(spark, str(tmp_path)), query(spark, sample_dir))
