@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_MINUTE = 60
+MICROS_PER_SECOND = 1_000_000
 TIMESTAMP_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 TIMESTAMP_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
@@ -34,6 +35,11 @@ def epoch_seconds(moment: Column) -> Column:
     return F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
 
 
+def epoch_micros(moment: Column) -> Column:
+    """Wall-clock microseconds since the start of 1970."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+
+
 def to_minutes(seconds: Column) -> Column:
     """Seconds as fractional minutes."""
     return seconds / SECONDS_PER_MINUTE

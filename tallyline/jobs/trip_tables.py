@@ -1,14 +1,15 @@
-"""Stored trip tables: the typed trips, the quarantine, the daily lists and the drivers' totals."""
+"""Stored trip tables: typed trips, fare bands, the quarantine, daily lists and drivers' totals."""
 
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import fleet, trips
 from tallyline.operators.relational import add_to_totals, count_by, lookup_join
 from tallyline.sources.store import TableStore
+from tallyline.sources.text import read_lines
 from tallyline.sources.workspace import write_table
 
 
@@ -17,6 +18,13 @@ def load_trips(lines: DataFrame, path: str) -> DataFrame:
     return write_table(trips.typed_trips(lines), path)
 
 
+def save_fare_band(
+    spark: SparkSession, input_path: str, low: float, high: float, path: str
+) -> DataFrame:
+    """Store distance ``x`` and fare ``y`` of the raw trips with ``low < fare < high``."""
+    return write_table(trips.points_in_fare_band(read_lines(spark, input_path), low, high), path)
+
+
 def quarantine_rejects(lines: DataFrame, path: str) -> DataFrame:
     """Keep the rejected lines for repair, and count lines per file, rule set and verdict.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.jobs import trip_tables
-from tallyline.operators import fleet, sketches
+from tallyline.operators import fleet, shifts, sketches
 from tallyline.operators.trips import RANKING_MEASURES, clean_trip_records
 from tallyline.sources.store import TableStore
 from tallyline.sources.tables import load_table
@@ -58,6 +58,16 @@ def best_hour_per_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.best_hour_per_driver(_clean(spark, data_dir))
 
 
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's work shifts, with the money per minute of each, waiting time included."""
+    return shifts.driver_shifts(_records(spark, data_dir))
+
+
+def shared_licence_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips during which the same licence was in use in another vehicle."""
+    return shifts.licence_conflicts(_records(spark, data_dir))
+
+
 def daily_top_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each day's ten vehicles with most distinct drivers, and return the table."""
     path = scratch_path(spark, "daily-top-vehicles")

@@ -98,3 +98,30 @@ FROM (
 QUALIFY place <= 10"""
 
 RECORD_RANKINGS_SQL = rankings_sql(CLEAN_RECORDS)
+
+DRIVER_SHIFTS_SQL = """
+WITH marked AS (
+    SELECT *, pickup_datetime > INTERVAL 4 HOUR + max(dropoff_datetime) OVER (
+        PARTITION BY hack_license ORDER BY pickup_datetime
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS rested
+    FROM trip_records
+    WHERE hack_license IS NOT NULL AND isfinite(total_amount)
+        AND dropoff_datetime > pickup_datetime),
+numbered AS (
+    SELECT *, count(*) FILTER (rested) OVER (
+        PARTITION BY hack_license ORDER BY pickup_datetime) AS shift
+    FROM marked)
+SELECT hack_license, min(pickup_datetime) AS shift_start, max(dropoff_datetime) AS shift_end,
+       count(*) AS trips, count(DISTINCT medallion) AS vehicles,
+       if(abs(sum(total_amount)) <= 1e-9, 0, sum(total_amount)) AS earned,
+       earned * 6e7 / (epoch_us(shift_end) - epoch_us(shift_start)) AS rate
+FROM numbered GROUP BY hack_license, shift"""
+
+LICENCE_CONFLICTS_SQL = """
+WITH trips AS (
+    SELECT DISTINCT trip_id, hack_license, medallion, pickup_datetime, dropoff_datetime
+    FROM trip_records WHERE dropoff_datetime > pickup_datetime)
+SELECT a.*, count(*) AS conflicts
+FROM trips a JOIN trips b ON a.hack_license = b.hack_license AND a.medallion <> b.medallion
+    AND a.pickup_datetime < b.dropoff_datetime AND b.pickup_datetime < a.dropoff_datetime
+GROUP BY ALL"""

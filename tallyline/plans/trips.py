@@ -1,5 +1,7 @@
 """Queries that parse, validate and rank the raw ``trip_lines``."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from tallyline.sources.workspace import scratch_path
 from tallyline.streaming.runner import replay
 from tallyline.streaming.trips import ingested_trips, start_trip_ingest
 
+# Ordinary fares; refunds and short hops; long hauls.
+FARE_BANDS = (trips.FARE_RANGE, (-50, 7.5), (40, 1000))
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "trip_lines").select("line_id", "line")
@@ -100,6 +105,17 @@ def fare_band_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.points_in_fare_band(_lines(spark, data_dir), *trips.FARE_RANGE)
 
 
+def fare_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw trip files to the saved points of a fare band, in one ``run`` for each of three."""
+    input_path = as_text_files(spark, data_dir, "trip_lines")
+    bands = (
+        trip_tables.save_fare_band(spark, input_path, low, high, scratch_path(spark, "fare-band"))
+        for low, high in FARE_BANDS
+    )
+    runs = (band.select(F.lit(run).alias("run"), "*") for run, band in enumerate(bands, start=1))
+    return reduce(DataFrame.union, runs)
+
+
 def top_vehicles_by_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vehicles with most distinct drivers."""
     return fleet.top_vehicles(_clean(spark, data_dir))

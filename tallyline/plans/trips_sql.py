@@ -103,6 +103,11 @@ FARE_BAND_POINTS_SQL = f"""
 SELECT line_id, trip_distance AS x, fare_amount AS y FROM {_COMPLETE}
 WHERE trip_distance <> 0 AND fare_amount > 5 AND fare_amount < 100"""
 
+THREE_FARE_BANDS_SQL = f"""
+SELECT run, trip_distance AS x, fare_amount AS y
+FROM {_COMPLETE}, (VALUES (1, 5, 100), (2, -50, 7.5), (3, 40, 1000)) bands(run, low, high)
+WHERE trip_distance <> 0 AND fare_amount <> 0 AND fare_amount > low AND fare_amount < high"""
+
 REGRESSION_POINTS_SQL = f"SELECT * FROM ({FARE_BAND_POINTS_SQL}) WHERE x > 0 AND x < 100"
 
 TRIP_RANKINGS_SQL = rankings_sql(_CLEAN)

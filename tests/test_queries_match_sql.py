@@ -29,6 +29,7 @@ SQL_OF_QUERY = {
     articles.encode_articles: articles_sql.ENCODED_ARTICLES_SQL,
     articles.encoded_occurrences: articles_sql.ENCODED_OCCURRENCES_SQL,
     articles.export_vectors: articles_sql.VECTOR_CHECKSUMS_SQL,
+    articles.full_width_vectors: articles_sql.FULL_WIDTH_VECTORS_SQL,
     articles.inverse_doc_frequency: articles_sql.INVERSE_DOC_FREQUENCY_SQL,
     articles.line_terms: articles_sql.LINE_TERMS_SQL,
     articles.parse_articles: articles_sql.PARSED_ARTICLES_SQL,
@@ -64,8 +65,10 @@ SQL_OF_QUERY = {
     fleet.best_hour_per_driver: fleet_sql.BEST_HOUR_PER_DRIVER_SQL,
     fleet.daily_top_vehicles: fleet_sql.DAILY_TOP_VEHICLES_SQL,
     fleet.driver_earning_rates: fleet_sql.DRIVER_EARNING_RATES_SQL,
+    fleet.driver_shifts: fleet_sql.DRIVER_SHIFTS_SQL,
     fleet.drivers_per_vehicle: fleet_sql.DRIVERS_PER_VEHICLE_SQL,
     fleet.hourly_surcharge_rates: fleet_sql.HOURLY_SURCHARGE_RATES_SQL,
+    fleet.shared_licence_trips: fleet_sql.LICENCE_CONFLICTS_SQL,
     fleet.stream_hourly_surcharge: fleet_sql.CLOCK_HOUR_SURCHARGE_SQL,
     fleet.stream_trip_rankings: fleet_sql.RECORD_RANKINGS_SQL,
     fleet.top_drivers_per_hour: fleet_sql.TOP_DRIVERS_PER_HOUR_SQL,
@@ -88,6 +91,7 @@ SQL_OF_QUERY = {
     trips.complete_lines: trips_sql.COMPLETE_LINES_SQL,
     trips.driver_totals_merge: trips_sql.MERGED_DRIVER_TOTALS_SQL,
     trips.earning_fields: trips_sql.EARNING_FIELDS_SQL,
+    trips.fare_band_job: trips_sql.THREE_FARE_BANDS_SQL,
     trips.fare_band_points: trips_sql.FARE_BAND_POINTS_SQL,
     trips.integer_duration_trips: trips_sql.WHOLE_SECOND_TRIPS_SQL,
     trips.line_fields: trips_sql.LINE_FIELDS_SQL,
@@ -139,7 +143,16 @@ def comparisons(spark, request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
+# Ten million cells of the sample are too many to fetch; ``test_tfidf`` checks them inside Spark.
+FULL_WIDTH = (articles.dense_frequencies, articles.full_width_vectors, articles.term_presence)
+CASES = [
+    pytest.param(query, tables, id=f"{query.__name__}-{tables}")
+    for query in SQL_OF_QUERY
+    for tables in ("sample_dir", "awkward_dir", "empty_dir")
+    if tables != "sample_dir" or query not in FULL_WIDTH
+]
+
+
+@pytest.mark.parametrize("query, tables", CASES)
 def test_query_matches_sql(comparisons, query, tables):
     comparisons[query, tables].result()
