@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import epoch_seconds
-from tallyline.jobs.article_index import build_index
+from tallyline.jobs.article_index import CHAMPION_DEPTH, build_index
 from tallyline.jobs.article_search import save_search_answers
+from tallyline.jobs.topic_classifier import save_classifier
 from tallyline.operators import search, topics
 from tallyline.operators.articles import explode_terms, term_statistics
+from tallyline.operators.clusters import cluster_vectors
 from tallyline.operators.index import SearchIndex, index_for_searches, searched_terms
 from tallyline.operators.neighbours import nearest_neighbours
 from tallyline.operators.tfidf import article_weights, sparse_vectors
@@ -84,8 +86,10 @@ def cosine_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_knn_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly each search's k best articles, found without adding up negligible products."""
-    return search.nearest_approximately(*_index_and_searches(spark, data_dir))
+    """Store the index with its champions, and find nearly each search's k best among those."""
+    path = scratch_path(spark, "index")
+    index = build_index(dump_lines(spark, data_dir), path, champion_depth=CHAMPION_DEPTH)
+    return search.nearest_approximately(index, _searches(spark, data_dir))
 
 
 def explain_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +166,15 @@ def centroid_label_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = write_table(topics.topic_profiles(weights, labels), scratch_path(spark, "profiles"))
     unlabelled = weights.join(labels, "doc_id", "left_anti")
     return topics.label_by_profile(unlabelled, profiles, vocabulary)
+
+
+def topic_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a classifier on the editors' labels, and apply it to every article."""
+    labels = load_table(spark, data_dir, "article_topics")
+    return save_classifier(dump_lines(spark, data_dir), labels, scratch_path(spark, "classifier"))
+
+
+def cluster_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The themes of the corpus without any labels: twelve clusters of articles, by cosine."""
+    corpus, vocabulary = counted_dump(spark, data_dir)
+    return cluster_vectors(article_weights(corpus, vocabulary), vocabulary.size)
