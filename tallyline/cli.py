@@ -11,19 +11,24 @@ from tallyline.functions.fitting import Line
 from tallyline.jobs import article_index, trip_tables
 from tallyline.jobs.article_search import DEFAULT_SEARCHES, save_search_answers
 from tallyline.jobs.fare_regression import resume_descent, save_fare_line
+from tallyline.jobs.topic_classifier import classify_articles, save_classifier
 from tallyline.jobs.trip_rankings import save_trip_rankings
 from tallyline.jobs.word_count import report_word_counts, save_word_counts
-from tallyline.operators import descent
+from tallyline.operators import descent, shifts
+from tallyline.operators.articles import Corpus
+from tallyline.operators.clusters import CLUSTERS, cluster_vectors
 from tallyline.operators.fleet import RANKING_LENGTH
+from tallyline.operators.quantile_lines import PERCENTILES, quantile_lines
 from tallyline.operators.relational import spread
 from tallyline.operators.sampling import DEFAULT_SEED
 from tallyline.operators.search import nearest, nearest_approximately, nearest_by_cosine
+from tallyline.operators.tfidf import article_weights
 from tallyline.operators.trips import points_from_lines
-from tallyline.operators.vocabulary import VOCABULARY_SIZE
+from tallyline.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
 from tallyline.plans.catalog import all_queries
 from tallyline.session import get_session, size_shuffles
 from tallyline.sources.tables import read_table, searches_from_texts, stream_table
-from tallyline.sources.text import read_delivered_lines, read_lines
+from tallyline.sources.text import read_delivered_lines, read_lines, write_lines
 from tallyline.sources.workspace import scratch_scope
 from tallyline.streaming import articles, fares, trips, words
 
@@ -100,10 +105,14 @@ def _descent_settings(args: argparse.Namespace) -> descent.Settings:
     return descent.Settings(Line(*args.start), args.rate, args.precision, args.max_iterations)
 
 
-@command("input")
+@command("input", options={"--output": {"help": "write the lines to a new folder, in parallel"}})
 def word_count(spark, args):
-    """Print one 'word: count' line for each word of text files."""
-    _print(report_word_counts(spark, args.input).select("report_line"))
+    """Print or save one 'word: count' line for each word of text files."""
+    report = report_word_counts(spark, args.input).select("report_line")
+    if args.output:
+        write_lines(report, report.report_line, args.output)
+    else:
+        _print(report)
 
 
 @command("input", "output")
@@ -131,12 +140,39 @@ def load_trips(spark, args):
     trip_tables.load_trips(read_delivered_lines(spark, args.input), args.output)
 
 
-@command("input", "quarantine")
+@command("input", options={"low": {"type": float}, "high": {"type": float}, "output": {}})
+def fare_band(spark, args):
+    """Save distance and fare of the raw trips whose fare lies strictly between two limits."""
+    trip_tables.save_fare_band(spark, args.input, args.low, args.high, args.output)
+
+
+@command("input", "quarantine", options={"--report": {"help": "save the counts as a table"}})
 def quarantine_trips(spark, args):
     """Save the rejected lines of raw trip files, and print the count of each file's verdicts."""
     lines = read_delivered_lines(spark, args.input)
     report = trip_tables.quarantine_rejects(lines, args.quarantine)
-    _print(report.orderBy(report.columns))
+    if args.report:
+        report.write.parquet(args.report)
+    else:
+        _print(report.orderBy(report.columns))
+
+
+@command(
+    "records",
+    "output",
+    options={"--break-seconds": {"type": int, "default": shifts.LONGEST_BREAK_SECONDS}},
+)
+def driver_shifts(spark, args):
+    """Save the work shifts of every driver in a typed trip table."""
+    records = read_table(spark, args.records, "trip_records")
+    shifts.driver_shifts(records, args.break_seconds).write.parquet(args.output)
+
+
+@command("records", "output")
+def shared_licences(spark, args):
+    """Save the trips of a typed table during which their licence was in another vehicle too."""
+    records = read_table(spark, args.records, "trip_records")
+    shifts.licence_conflicts(records).write.parquet(args.output)
 
 
 @command("records", "store", options={"--date": {"type": date.fromisoformat, "action": "append"}})
@@ -154,7 +190,7 @@ def start_driver_totals(spark, args):
 
 @command("input", "store")
 def merge_trip_files(spark, args):
-    """Add raw trip files to stored per-driver totals, skipping file names merged before."""
+    """Add raw trip files to stored per-driver totals, skipping the paths merged before."""
     trip_tables.merge_trip_files(read_delivered_lines(spark, args.input), args.store)
 
 
@@ -170,11 +206,24 @@ def article_search(spark, args):
     _print(answers.orderBy("query_id"))
 
 
-@command("corpus", "index", options=_VOCABULARY)
+@command(
+    "corpus",
+    "index",
+    options={
+        **_VOCABULARY,
+        "--champions": {
+            "type": int,
+            "nargs": "?",
+            "default": 0,
+            "const": article_index.CHAMPION_DEPTH,
+            "help": "also keep so many of each term's heaviest articles, for approximate search",
+        },
+    },
+)
 def build_index(spark, args):
     """Store the TF-IDF index of a raw dump."""
     lines = spread(read_lines(spark, args.corpus))
-    article_index.build_index(lines, args.index, args.vocabulary_size)
+    article_index.build_index(lines, args.index, args.vocabulary_size, args.champions)
 
 
 @command("revisions", "index")
@@ -211,6 +260,34 @@ def store_article_vectors(spark, args):
     articles.store_article_vectors(lines, args.store, args.vocabulary_size)
 
 
+@command("corpus", "topics", "model", options=_VOCABULARY)
+def train_topics(spark, args):
+    """Train and save a topic classifier from a raw dump and a Parquet table of labels."""
+    labels = read_table(spark, args.topics, "article_topics")
+    lines = spread(read_lines(spark, args.corpus))
+    save_classifier(lines, labels, args.model, args.vocabulary_size)
+
+
+@command("corpus", "model", "output")
+def classify(spark, args):
+    """Save the topic probabilities that a saved classifier gives the articles of a raw dump."""
+    classify_articles(spread(read_lines(spark, args.corpus)), args.model).write.parquet(args.output)
+
+
+@command("corpus", "output", options={**_VOCABULARY, "-k": {"type": int, "default": CLUSTERS}})
+def cluster(spark, args):
+    """Group the articles of a raw dump into K clusters, and save each article's."""
+    corpus = Corpus.of(spread(read_lines(spark, args.corpus)))
+    weights = article_weights(corpus, Vocabulary.of(corpus, args.vocabulary_size))
+    cluster_vectors(weights, args.vocabulary_size, args.k).write.parquet(args.output)
+
+
+@command("input", options={"--percentiles": {"type": int, "nargs": "+", "default": PERCENTILES}})
+def fare_range(spark, args):
+    """Print the lines below which the given percentages of the fares of raw trip files lie."""
+    _print(quantile_lines(points_from_lines(read_lines(spark, args.input)), args.percentiles))
+
+
 @command("input", "output", options={**_DESCENT, "--seed": {"type": int, "default": DEFAULT_SEED}})
 def fare_regression(spark, args):
     """Estimate fare from distance in three ways, and save the line found by gradient descent."""

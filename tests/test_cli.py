@@ -14,7 +14,7 @@ from tallyline.plans.trips_sql import REGRESSION_POINTS_SQL
 from tallyline.sources.store import TableStore
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, connect, saved_lines
-from tests.made_up import FRUIT_DUMP, HAND_CHECKED_TRIPS, article
+from tests.made_up import FRUIT_DUMP, HAND_CHECKED_TRIPS, article, trip_line
 
 TEXT = ["a b a", "a  b", " a", "b  ", "", "  ", "A a,\ta"]
 
@@ -169,3 +169,45 @@ def test_fare_job_gives_seven_estimates(spark, request, tables):
 def test_fare_job_without_points(spark, empty_dir):
     estimates = fares.fare_regression_job(spark, empty_dir).select("n_points", "slope", "intercept")
     assert_rows(estimates, [(0, None, None)] * 7)
+
+
+def test_word_count_can_be_written_instead_of_printed(text_file, tmp_path, capsys):
+    main(["word-count", text_file(TEXT), "--output", f"{tmp_path}/out"])
+    assert sorted(saved_lines(tmp_path / "out")) == [": 8", "A: 1", "a,\ta: 1", "a: 4", "b: 3"]
+    assert not capsys.readouterr().out
+
+
+def test_files_of_one_name_in_two_folders_both_count(spark, text_file, empty_dir, tmp_path):
+    totals = f"{tmp_path}/totals"
+    main(["start-driver-totals", f"{empty_dir}/trip_records.parquet", totals])
+    for depot in ("north", "south", "north"):
+        (tmp_path / depot).mkdir(exist_ok=True)
+        delivered = text_file([trip_line(hack_license=depot)], f"{depot}/2024-03-01.csv")
+        main(["merge-trip-files", delivered, totals])
+    merged = TableStore(spark, totals).read("totals").select("hack_license", "trips")
+    assert_rows(merged, [("north", 1), ("south", 1)])
+
+
+def test_fare_band_takes_the_callers_limits(spark, text_file, tmp_path):
+    lines = [trip_line(fare_amount=fare, trip_distance=-3) for fare in (-50, -4, 0, 7, 7.5)]
+    main(["fare-band", text_file(lines), "-50", "7.5", f"{tmp_path}/band"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/band"), [(-3.0, -4.0), (-3.0, 7.0)])
+
+
+def test_saved_classifier_labels_a_new_dump(spark, text_file, awkward_dir, tmp_path):
+    model, labels = f"{tmp_path}/model", f"{awkward_dir}/article_topics.parquet"
+    main(["train-topics", text_file(FRUIT_DUMP), labels, model])
+    new_dump = text_file([article(50, "banana cherry kiwi")], "new.txt")
+    main(["classify", new_dump, model, f"{tmp_path}/out"])
+    best = spark.read.parquet(f"{tmp_path}/out").orderBy("probability").tail(1)[0]
+    assert best[:2] == ("50", "yellow")
+
+
+def test_clusters_shifts_conflicts_and_fare_range(spark, text_file, awkward_dir, tmp_path, capsys):
+    records = f"{awkward_dir}/trip_records.parquet"
+    jobs = {"cluster": text_file(FRUIT_DUMP), "driver-shifts": records, "shared-licences": records}
+    for job, source in jobs.items():
+        main([job, source, f"{tmp_path}/{job}"])
+        assert not spark.read.parquet(f"{tmp_path}/{job}").isEmpty()
+    main(["fare-range", text_file(HAND_CHECKED_TRIPS, "trips.csv"), "--percentiles", "50"])
+    assert capsys.readouterr().out.startswith("50\t4\t2.33333")
