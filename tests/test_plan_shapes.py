@@ -62,9 +62,9 @@ def test_weights_take_one_shuffle_and_none_by_term(plan_of):
     assert "Exchange hashpartitioning(doc_id" in plan
 
 
-def test_vocabulary_without_idf_costs_only_a_word_count(plan_of):
+def test_vocabulary_without_idf_costs_only_a_word_count(plan_of, written_plans):
     assert "doc_id" in plan_of(articles.inverse_doc_frequency)
-    assert "doc_id" not in plan_of(search.encoded_searches)
+    assert "doc_id" not in plan_of(search.encoded_searches) + "".join(written_plans)
 
 
 def test_search_reads_only_the_searched_terms(plan_of):
@@ -79,11 +79,16 @@ def test_search_reads_only_the_searched_terms(plan_of):
         articles.inverse_doc_frequency,
         articles.vocabulary_coverage,
         fares.sample_size_study,
+        fleet.driver_shifts,
+        fleet.shared_licence_trips,
+        search.approx_knn_search,
         search.centroid_label_articles,
         search.cosine_search,
+        search.knn_accuracy_by_k,
+        search.related_articles,
     ],
 )
-def test_no_cross_join_and_no_python(plan_of, query):
-    plan = plan_of(query)
+def test_no_cross_join_and_no_python(plan_of, written_plans, query):
+    plan = plan_of(query) + "".join(written_plans)
     for operator in ("CartesianProduct", "NestedLoopJoin", "Python", "InArrow"):
         assert operator not in plan
