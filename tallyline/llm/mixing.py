@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.batches import PerWorker, offsets_of
 from tallyline.llm.hashing import mix, permute
-from tallyline.llm.tables import distinct_rows, quoted, row_key, with_starts
+from tallyline.llm.tables import distinct_rows, quoted, row_key
+from tallyline.operators.ranking import running_totals
 from tallyline.sources.workspace import materialize
 
 Source = str | None
@@ -140,7 +141,7 @@ def plan_mix(
 
     ids = sources.select(F.col("source").alias("name"), "source_id", "source_start")
     located = sized.join(F.broadcast(ids), F.col("source").eqNullSafe(F.col("name")))
-    located, _ = with_starts(located.drop("source", "name"), ["source_id", "key"], extent)
+    located, _ = running_totals(located.drop("source", "name"), ["source_id", "key"], start=extent)
     copies = located.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     start = F.col("start") - F.col("source_start") + F.col("copy") * F.col("size")
     layout = copies.select("key", "source_id", "size", start.alias("start"))

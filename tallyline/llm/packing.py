@@ -23,8 +23,8 @@ from tallyline.llm.batches import (
     text_slices,
 )
 from tallyline.llm.bins import pack_lengths
-from tallyline.llm.tables import with_starts
 from tallyline.llm.tokens import END_ID, Encoder
+from tallyline.operators.ranking import running_totals
 from tallyline.operators.relational import spread
 from tallyline.sources.workspace import materialize
 
@@ -89,7 +89,7 @@ def pack_documents(
             yield _cut_into_pieces(batch, *encoder.get().encode(batch["text"]), capacity)
 
     def place(pool: pa.Table) -> pa.Table:
-        return _place_pool(pool.sort_by("start"), capacity)
+        return _place_pool(pool.sort_by("number"), capacity)
 
     texts = spread(docs.select(F.col("doc_id").cast("long"), plain_text()))
     pieces = texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(cut, _PIECES)
@@ -97,9 +97,9 @@ def pack_documents(
 
     draw = F.xxhash64("doc_id", "text_hash", "piece").alias("draw")
     lengths = pieces.select(draw, "piece_id", "length")
-    numbered, total = with_starts(lengths, ["draw", "piece_id"], F.lit(1))
-    pools = max(1, -(-total // pool_pieces))
-    pooled = numbered.select("start", "piece_id", "length", (F.col("start") % pools).alias("pool"))
+    numbered, totals = running_totals(lengths, ["draw", "piece_id"], number=F.lit(1))
+    pools = max(1, -(-totals["number"] // pool_pieces))
+    pooled = numbered.drop("draw").withColumn("pool", F.col("number") % pools)
     # Lengths are few bytes but much work, so the number of tasks is not left to their size.
     places = pooled.repartition(2 * pools, "pool").groupBy("pool").applyInArrow(place, _PLACES)
     return Packing(pieces, materialize(places, "places"))
@@ -138,7 +138,7 @@ def _place_pool(pool: pa.Table, capacity: int) -> pa.Table:
     return pa.table(
         {
             "piece_id": pool["piece_id"].take(order),
-            "sequence_id": pool["start"].take(order[firsts]),
+            "sequence_id": pool["number"].take(order[firsts]),
             "offset": before - before[firsts],
         }
     )

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.hashing import permute
-from tallyline.llm.tables import distinct_rows, row_key, with_starts
+from tallyline.llm.tables import distinct_rows, row_key
+from tallyline.operators.ranking import running_totals
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -25,11 +26,11 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         raise ValueError("there must be at least one shard")
     docs = docs.drop("shard", "slot")
     keys = docs.groupBy(row_key(docs)).agg(F.count("*").alias("copies"))
-    numbered, total = with_starts(keys, ["key"], F.col("copies"))
+    numbered, totals = running_totals(keys, ["key"], start=F.col("copies"))
 
     @F.pandas_udf("long")
     def shuffled(numbers: pd.Series) -> pd.Series:
-        return pd.Series(permute(numbers.to_numpy(), total, seed))
+        return pd.Series(permute(numbers.to_numpy(), totals["start"], seed))
 
     numbers = F.sequence("start", F.col("start") + F.col("copies") - 1)
     placed = (
