@@ -33,7 +33,7 @@ def smallest_reachable(size: int, these: np.ndarray, those: np.ndarray) -> np.nd
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, doc_id, parent, parent, doc_id) AS (node, other)")
+    return links.union(links.select("parent", "doc_id")).toDF("node", "other")
 
 
 def _only_stars(links: DataFrame) -> bool:
@@ -46,7 +46,8 @@ def _only_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest id among it and all its neighbours."""
     around = with_totals(_both_ways(links), "node", "other", least=F.min("other"))
-    return around.where("other > node").selectExpr("other AS doc_id", "least(node, least) AS parent")
+    larger = around.where("other > node")
+    return larger.selectExpr("other AS doc_id", "least(node, least) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ a band ends up connected if it is linked, but the pairs of a bucket are never li
 1. Equal texts are folded into their smallest id.
 2. Every document is compared with the leader, the smallest id, of each of its buckets. That is
    linear, and it connects a large group of near copies at once.
-3. Where a leader's followers are still in several components, they are compared with each other,
-   in tiles of bounded size that return only a spanning forest. A crowd that needs several tiles
-   first loses the documents that share too few shingles with other components to have any new
-   link, which dissolves the buckets that a common passage fills, and its largest component is not
-   compared with itself. Both cuts are exact.
+3. Where a leader's followers are still in several components, those that share too few shingles
+   with other components to have any new link drop out. That dissolves the buckets which a common
+   passage fills.
+4. The rest are compared with each other, except the largest component with itself, in tiles of
+   bounded size that return only a spanning forest. Neither cut can lose a link.
 """
 
 from collections.abc import Iterator
@@ -77,7 +77,8 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     unsettled = materialize(_unsettled(followers, parents), "unsettled")
     if not unsettled.isEmpty():
-        tiles = _follower_tiles(unsettled, texts, similarity)
+        able = _able_to_link(unsettled.select("doc_id", "component").distinct(), texts, similarity)
+        tiles = _follower_tiles(materialize(unsettled.join(able, "doc_id", "left_semi"), "open"))
         parents = connect(parents.union(_verify(tiles, texts, similarity)))
 
     component = F.coalesce("parent", "doc_id").alias("component_id")
@@ -148,20 +149,7 @@ def _unsettled(followers: DataFrame, parents: DataFrame) -> DataFrame:
     placed = followers.join(parents, "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("parent", "doc_id")).drop("parent")
     mixed = F.min("component") < F.max("component")
-    return with_totals(
-        placed, "leader", "doc_id", F.col("mixed"), mixed=mixed, crowded=F.sum("load") > 1
-    )
-
-
-def _follower_tiles(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles that hold every pair of one leader's followers that could join two components."""
-    only = F.lit(0).cast("long")
-    tiles = unsettled.where("NOT crowded").select("leader", only, only, only, "doc_id")
-    tiles, crowds = tiles.toDF(*_TILE, "block", "doc_id"), unsettled.where("crowded")
-    if crowds.isEmpty():
-        return tiles
-    able = _able_to_link(crowds.select("doc_id", "component").distinct(), texts, similarity)
-    return tiles.union(_crowd_tiles(materialize(crowds.join(able, "doc_id", "left_semi"), "crowds")))
+    return with_totals(placed, "leader", "doc_id", F.col("mixed"), mixed=mixed)
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -182,9 +170,9 @@ def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity)
     return counted.where(100 * F.col("count") >= similarity.percent * F.col("n_shingles"))
 
 
-def _crowd_tiles(crowds: DataFrame) -> DataFrame:
-    """Pair the blocks of each crowd, except those of its ``main`` component with each other."""
-    components = crowds.groupBy("leader", "component").agg(
+def _follower_tiles(followers: DataFrame) -> DataFrame:
+    """Pair each leader's blocks, except those of its ``main`` component with each other."""
+    components = followers.groupBy("leader", "component").agg(
         F.sum("load").alias("load"), salts_in_use("doc_id").alias("salts")
     )
     plans = components.groupBy("leader").agg(
@@ -193,7 +181,7 @@ def _crowd_tiles(crowds: DataFrame) -> DataFrame:
         F.ceil(F.sum("load") - F.max("load")).cast("long").alias("other_blocks"),
         F.bit_or("salts").alias("salts"),
     )
-    members = join_salted(crowds, plans.where("other_blocks > 0"), ["leader"], "doc_id")
+    members = join_salted(followers, plans.where("other_blocks > 0"), ["leader"], "doc_id")
     # The other components' blocks are numbered first.
     in_main = F.col("component") == F.col("main")
     main, others = F.col("main_blocks"), F.col("other_blocks")
