@@ -76,13 +76,14 @@ class Layout:
 
 
 _SYSTEM = Turn("system", ("system",))
+_SPEAKERS = {"human": "user", "gpt": "assistant"}
 
 LAYOUTS = (
     Layout("messages", "messages", (_SYSTEM, Messages("messages", "role", "content")), ("prompt",)),
     Layout(
         "speakers",
         "conversations",
-        (_SYSTEM, Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})),
+        (_SYSTEM, Messages("conversations", "from", "value", _SPEAKERS)),
     ),
     Layout("dialog", "dialog.turns", (Messages("dialog.turns", "author.role", "content.text"),)),
     Layout(

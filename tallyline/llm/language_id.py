@@ -153,7 +153,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         features = {order: spellings.ngrams(order) for order in range(1, LONGEST_NGRAM + 1)}
         features[_WHOLE_WORD] = word_hashes(batch["word"]), 1
         for order, (hashes, counts) in features.items():
-            columns = {name: np.repeat(batch[name].to_numpy(), counts) for name in ("language", "n")}
+            columns = {key: np.repeat(batch[key].to_numpy(), counts) for key in ("language", "n")}
             table = pa.table({**columns, "feature": hashes.view(np.int64)})
             groups = table.group_by(["language", "feature"], use_threads=False)
             sums = groups.aggregate([("n", "sum")]).rename_columns(["language", "feature", "n"])

@@ -100,7 +100,8 @@ class Mix:
         block_start = F.col("block") * width
         low = F.greatest(start, block_start)
         high = F.least(end, block_start + F.coalesce("length", F.lit(0)))
-        cut = joined.withColumns({"skipped": low - start, "words": F.greatest(high - low, F.lit(0))})
+        words = F.greatest(high - low, F.lit(0))
+        cut = joined.withColumns({"skipped": low - start, "words": words})
         return cut.where("words > 0") if how == "inner" else cut
 
 
@@ -147,7 +148,8 @@ def plan_mix(
     layout = copies.select("key", "source_id", "size", start.alias("start"))
 
     schedule = Schedule(sizes, [round(target) for target in targets], block_words, shards, seed)
-    return Mix(docs, sources.drop("source_start"), layout, _slot_table(spark, schedule), block_words)
+    slots = _slot_table(spark, schedule)
+    return Mix(docs, sources.drop("source_start"), layout, slots, block_words)
 
 
 def share_out(total: Fraction, weights: Sequence[float], limits: Sequence[int]) -> list[Fraction]:

@@ -21,7 +21,6 @@ from tallyline.llm.batches import (
     owners_of,
     plain_text,
     ranges,
-    run_edges,
     with_text_results,
 )
 from tallyline.llm.words import Spellings, Words, letter_runs, word_hashes
@@ -44,6 +43,7 @@ class Training:
     """The bounds of the labelled sample, which the calling process holds, and how it is learnt."""
 
     max_rows_per_label: int = 2_000
+    # One text may take up a quarter of this at most.
     max_bytes: int = 16 * 2**20
     # A word or n-gram gets an embedding if so many sampled texts have it.
     min_texts: int = 2
@@ -161,7 +161,8 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     marks = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("toxic"))
     marks = marks.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     marks = materialize(marks.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
-    order, most = [F.xxhash64("doc_id", F.lit(training.seed)), "doc_id"], training.max_rows_per_label
+    order = [F.xxhash64("doc_id", F.lit(training.seed)), "doc_id"]
+    most = training.max_rows_per_label
     clean, toxic = (top_k(marks.where(F.col("toxic") == label), order, most) for label in (0, 1))
 
     texts = docs.select("doc_id", plain_text()).join(F.broadcast(clean.union(toxic)), "doc_id")
