@@ -14,7 +14,7 @@ T = TypeVar("T")
 
 # Work arrays take some twenty times the size of their text.
 SLICE_BYTES = 2**20
-SLICE_ROWS = 2048
+LEAST_ROW_BYTES = 512
 
 
 class PerWorker(Generic[T]):
@@ -35,11 +35,13 @@ def plain_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias("text")
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows that hold about ``SLICE_BYTES`` of ``text``."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows that hold about ``slice_bytes`` of ``text``."""
     for batch in batches:
-        sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES // SLICE_ROWS)
-        edges = run_edges(offsets_of(sizes)[:-1] // SLICE_BYTES)
+        sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), LEAST_ROW_BYTES)
+        edges = run_edges(offsets_of(sizes)[:-1] // slice_bytes)
         for start, end in zip(edges[:-1], edges[1:]):
             yield batch.slice(start, end - start)
             # Arrow's allocator would otherwise keep a long-lived worker at its peak size.

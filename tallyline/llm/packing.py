@@ -23,7 +23,7 @@ from tallyline.llm.batches import (
     text_slices,
 )
 from tallyline.llm.bins import pack_lengths
-from tallyline.llm.tokens import END_ID, Encoder
+from tallyline.llm.tokens import BYTES_PER_CALL, END_ID, Encoder
 from tallyline.operators.ranking import running_totals
 from tallyline.operators.relational import spread
 from tallyline.sources.workspace import materialize
@@ -85,7 +85,7 @@ def pack_documents(
     encoder = PerWorker(docs.sparkSession, Encoder(tokenizer, end_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, BYTES_PER_CALL):
             yield _cut_into_pieces(batch, *encoder.get().encode(batch["text"]), capacity)
 
     def place(pool: pa.Table) -> pa.Table:

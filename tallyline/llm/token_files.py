@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.batches import PerWorker, list_array, plain_text, text_slices
-from tallyline.llm.tokens import END_ID, Encoder
+from tallyline.llm.tokens import BYTES_PER_CALL, END_ID, Encoder
 from tallyline.sources.files import require_absent
 
 STRIPE_BYTES = 16 * 2**20
@@ -54,7 +54,7 @@ def write_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, BYTES_PER_CALL):
             ids, offsets = encoder.get().encode(batch["text"])
             yield pa.record_batch(
                 {

@@ -1,25 +1,32 @@
 """Token ids of whole texts, from a file of the ``tokenizers`` library."""
 
 import os
-from itertools import chain, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyline.llm.batches import binary_array, bytes_of, offsets_of, ranges
+from tallyline.llm.batches import binary_array, bytes_of, list_array, offsets_of, unpack_lists
 
 END_ID = 2
-MAX_REMEMBERED_CHUNKS = 1_000_000
+MAX_REMEMBERED_BYTES = 32 * 2**20
+# Each call looks through all remembered chunks once, so it should not be given too little text.
+BYTES_PER_CALL = 6 * 2**20
+CHUNKS_PER_LINE = 64
 
 # The first bytes of the UTF-8 characters that are never white space.
 _STARTS_WORD = np.zeros(256, bool)
 _STARTS_WORD[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
+# A word of one token that is put between chunks, to encode many as one line.
+_SEPARATOR = " ~"
+
 # A text that tells tokenizers which look across chunk borders from those which do not.
-_PROBE = "It's  one,two. New York is a\n\nplace   of the É,\tand é... 'll 12 x \nend.\n"
+_PROBE = "It's  one,two. New York is a\n\nplace \u00a0 of the É,\tand e\u0301... 'll 12 x \nend.\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,10 +47,11 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._known: dict[bytes, int] = {}
-        self._ids = np.zeros(0, np.int32)
-        self._offsets = np.zeros(1, np.int64)
-        self._by_chunks = "ByteLevel" in repr(self._tokenizer.pre_tokenizer)
+        self._known = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+        is_byte_level = "ByteLevel" in repr(self._tokenizer.pre_tokenizer)
+        self._by_chunks = is_byte_level and len(self._separator) == 1
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._by_chunks &= self.encode(pa.array([_PROBE]))[0][:-1].tolist() == whole
 
@@ -52,11 +60,8 @@ class Encoder:
         data, text_edges = bytes_of(texts)
         edges = self._chunk_edges(data, text_edges)
         chunks = binary_array(data, edges).dictionary_encode()
-        entries, ids, offsets = self._look_up(chunks.dictionary)
-        starts, lengths = offsets[entries], offsets[entries + 1] - offsets[entries]
-        order = chunks.indices.to_numpy()
-        ends = offsets_of(lengths[order])[np.searchsorted(edges, text_edges)]
-        tokens = ids[ranges(starts[order], lengths[order])]
+        tokens, offsets = unpack_lists(self._look_up(chunks.dictionary).take(chunks.indices))
+        ends = offsets[np.searchsorted(edges, text_edges)]
         return np.insert(tokens, ends[1:], self._end_id), ends + np.arange(len(ends))
 
     def _chunk_edges(self, data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
@@ -72,22 +77,43 @@ class Encoder:
         cuts[text_edges] = True
         return np.flatnonzero(cuts)
 
-    def _look_up(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row of each distinct chunk in a ragged array of ids, and that array."""
-        keys = chunks.to_numpy(zero_copy_only=False)
-        entries = np.fromiter(map(self._known.get, keys, repeat(-1)), np.int64, len(keys))
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The list of ids of each distinct chunk."""
+        matches = pc.index_in(self._known, value_set=chunks)
+        entries = np.full(len(chunks), -1)
+        entries[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
         unseen = np.flatnonzero(entries < 0)
         entries[unseen] = len(self._known) + np.arange(len(unseen))
-        new_ids, lengths = self._tokenize([key.decode() for key in keys[unseen]])
-        ids = np.concatenate([self._ids, new_ids])
-        offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
-        if self._by_chunks and len(self._known) < MAX_REMEMBERED_CHUNKS:
-            self._known.update(zip(keys[unseen], entries[unseen].tolist()))
-            self._ids, self._offsets = ids, offsets
-        return entries, ids, offsets
-
-    def _tokenize(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        lengths = np.fromiter(map(len, encodings), np.int64, len(chunks))
-        ids = chain.from_iterable(encoding.ids for encoding in encodings)
-        return np.fromiter(ids, np.int32, lengths.sum()), lengths
+        new = chunks.take(unseen)
+        ids = pa.concat_arrays([self._known_ids, self._tokenize(new.cast(pa.string()))])
+        if self._by_chunks and self._known.nbytes < MAX_REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(entries)
+
+    def _tokenize(self, chunks: pa.Array) -> pa.Array:
+        """Most of a short input's cost is fixed, so chunks that start with a space go in lines."""
+        suits = pc.and_not(pc.starts_with(chunks, " "), pc.match_substring(chunks, _SEPARATOR[1:]))
+        suits = suits.to_numpy(zero_copy_only=False) & self._by_chunks
+        if not suits.any():
+            return self._one_by_one(chunks)
+        separated = pc.binary_join_element_wise(chunks.filter(suits), _SEPARATOR, "")
+        data, offsets = bytes_of(separated)
+        lines = binary_array(data, np.append(offsets[:-1:CHUNKS_PER_LINE], len(data)))
+        ids = unpack_lists(self._one_by_one(lines.cast(pa.string())))[0]
+        ends = np.flatnonzero(ids == self._separator[0])
+        if len(ends) != len(separated):
+            return self._one_by_one(chunks)
+        in_lines = list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        both = pa.concat_arrays([in_lines, self._one_by_one(chunks.filter(~suits))])
+        return both.take(np.where(suits, np.cumsum(suits), len(ends) + np.cumsum(~suits)) - 1)
+
+    def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        lists = [
+            encoding.ids
+            for low in range(0, len(texts), CHUNKS_PER_LINE)
+            for encoding in self._tokenizer.encode_batch_fast(
+                texts.slice(low, CHUNKS_PER_LINE).to_pylist(), add_special_tokens=False
+            )
+        ]
+        offsets = offsets_of(np.fromiter(map(len, lists), np.int64, len(lists)))
+        return list_array(np.fromiter(chain.from_iterable(lists), np.int32, offsets[-1]), offsets)
