@@ -22,7 +22,8 @@ def beside_text(docs: DataFrame) -> Column:
 def row_key(docs: DataFrame) -> Column:
     """A sortable key, never null, that starts with ``doc_id`` and that only equal rows share."""
     content = F.xxhash64("text", F.to_json(beside_text(docs)))
-    return F.struct("doc_id", content.alias("content")).alias("key")
+    # As if read from a table. A join would otherwise cast it, and shuffle the rows a second time.
+    return F.struct("doc_id", content).cast("struct<doc_id: bigint, content: bigint>").alias("key")
 
 
 def distinct_rows(docs: DataFrame) -> DataFrame:
