@@ -27,6 +27,7 @@ from tallyline.llm import (
 )
 from tallyline.llm.batches import unpack_lists
 from tallyline.llm.tokens import tokenizer_file
+from tallyline.operators.relational import Lookup
 from tallyline.sources.workspace import scratch_path
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -55,27 +56,20 @@ def repeating_weights(sources: Sequence[str | None]) -> list[int]:
 def chat_digests(records: DataFrame) -> DataFrame:
     """Format records (``conv_id``, ``part``, ``record``) and digest what reads back from the text.
 
-    Parts are converted, formatted and read back on their own. They meet only for the digests.
+    Parts are converted, formatted and read back on their own. Only those of the few conversations
+    that have more than part 0 are then shuffled, to meet for the digests.
     """
-    template = chat_template.ChatTemplate()
-    chats = chat_template.format_chats(chat_layouts.canonical_turns(records), template)
-    formatted, newline = F.col("formatted"), F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, newline, turn.text, newline))
-    parts = chats.withColumn("turns", template.parse(formatted)).select(
-        "conv_id",
-        F.struct(
-            "part",
-            F.array_join(lines, "").alias("listing"),
-            template.masked_text(formatted, F.col("loss_spans")).alias("loss"),
-        ).alias("texts"),
-        F.size("turns").alias("n_turns"),
-        F.length(formatted).alias("formatted_chars"),
+    keyed = records.withColumn("conversation", F.xxhash64("conv_id"))
+    split = Lookup.of(keyed.where("part != 0").select("conversation").distinct())
+    single, several = (
+        _read_back(split.join(keyed, "conversation", how)) for how in ("left_anti", "left_semi")
     )
-    whole = parts.groupBy("conv_id").agg(
+    merged = several.groupBy("conv_id").agg(
         F.sum("n_turns").alias("n_turns"),
         F.sort_array(F.collect_list("texts")).alias("texts"),
         F.sum("formatted_chars").alias("formatted_chars"),
     )
+    whole = merged.unionByName(single.withColumn("texts", F.array("texts")))
     loss = F.array_join("texts.loss", "")
     return whole.select(
         "conv_id",
@@ -87,6 +81,23 @@ def chat_digests(records: DataFrame) -> DataFrame:
     )
 
 
+def _read_back(records: DataFrame) -> DataFrame:
+    template = chat_template.ChatTemplate()
+    chats = chat_template.format_chats(chat_layouts.canonical_turns(records), template)
+    formatted, newline = F.col("formatted"), F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, newline, turn.text, newline))
+    return chats.withColumn("turns", template.parse(formatted)).select(
+        "conv_id",
+        F.struct(
+            "part",
+            F.array_join(lines, "").alias("listing"),
+            template.masked_text(formatted, F.col("loss_spans")).alias("loss"),
+        ).alias("texts"),
+        F.size("turns").alias("n_turns"),
+        F.length(formatted).alias("formatted_chars"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 1,024 tokens."""
     docs = load(spark, data_dir, "documents")
@@ -96,8 +107,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids as ORC files, and sum up each from what reads back."""
-    path = scratch_path(spark, "tokens")
-    token_files.write_tokens(load(spark, data_dir, "documents"), path, tokenizer_file(FILE_TOKENIZER))
+    docs, path = load(spark, data_dir, "documents"), scratch_path(spark, "tokens")
+    token_files.write_tokens(docs, path, tokenizer_file(FILE_TOKENIZER))
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
     return token_files.read_tokens(spark, path).mapInArrow(_with_checksums, schema)
 
