@@ -12,9 +12,9 @@ from tokenizers import Tokenizer
 from tallyline.llm.batches import binary_array, bytes_of, list_array, offsets_of, unpack_lists
 
 END_ID = 2
-MAX_REMEMBERED_BYTES = 32 * 2**20
+MAX_REMEMBERED_BYTES = 16 * 2**20
 # Each call looks through all remembered chunks once, so it should not be given too little text.
-BYTES_PER_CALL = 6 * 2**20
+BYTES_PER_CALL = 3 * 2**20
 CHUNKS_PER_LINE = 64
 
 # The first bytes of the UTF-8 characters that are never white space.
@@ -47,8 +47,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._known = pa.array([], pa.large_binary())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._known = pa.chunked_array([], pa.large_binary())
+        self._known_ids = pa.chunked_array([], pa.list_(pa.int32()))
         self._separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         is_byte_level = "ByteLevel" in repr(self._tokenizer.pre_tokenizer)
         self._by_chunks = is_byte_level and len(self._separator) == 1
@@ -80,15 +80,17 @@ class Encoder:
     def _look_up(self, chunks: pa.Array) -> pa.Array:
         """The list of ids of each distinct chunk."""
         matches = pc.index_in(self._known, value_set=chunks)
+        remembered = self._known_ids.filter(matches.is_valid())
         entries = np.full(len(chunks), -1)
-        entries[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
+        entries[matches.drop_null().to_numpy()] = np.arange(len(remembered))
         unseen = np.flatnonzero(entries < 0)
-        entries[unseen] = len(self._known) + np.arange(len(unseen))
+        entries[unseen] = np.arange(len(remembered), len(chunks))
         new = chunks.take(unseen)
-        ids = pa.concat_arrays([self._known_ids, self._tokenize(new.cast(pa.string()))])
-        if self._by_chunks and self._known.nbytes < MAX_REMEMBERED_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
-        return ids.take(entries)
+        new_ids = self._tokenize(new.cast(pa.string()))
+        if self._by_chunks and len(new) and self._known.nbytes < MAX_REMEMBERED_BYTES:
+            self._known = _extended(self._known, new)
+            self._known_ids = _extended(self._known_ids, new_ids)
+        return pa.concat_arrays([*remembered.chunks, new_ids]).take(entries)
 
     def _tokenize(self, chunks: pa.Array) -> pa.Array:
         """Most of a short input's cost is fixed, so chunks that start with a space go in lines."""
@@ -117,3 +119,11 @@ class Encoder:
         ]
         offsets = offsets_of(np.fromiter(map(len, lists), np.int64, len(lists)))
         return list_array(np.fromiter(chain.from_iterable(lists), np.int32, offsets[-1]), offsets)
+
+
+def _extended(values: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    """Append without copying more than a short last piece."""
+    pieces = [*values.chunks, more]
+    if len(pieces) > 1 and len(pieces[-2]) < 2**16:
+        pieces[-2:] = [pa.concat_arrays(pieces[-2:])]
+    return pa.chunked_array(pieces)
