@@ -11,7 +11,7 @@ and empty tables give empty results.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.batches import list_array, offsets_of, owners_of, ranges, run_edges, unpack_lists
@@ -26,7 +26,7 @@ BUILD_BREADTH = 96
 SEARCH_BREADTH = 256
 
 _INDEX = (
-    "size int, shard bigint, degree int, node int, "
+    "size int, shard int, degree int, node int, "
     "vec_ids array<bigint>, vector array<double>, neighbours array<int>"
 )
 _HITS = "query_id bigint, vec_id bigint, score double"
@@ -49,11 +49,8 @@ def build_index(
         return _build_shard(shard.sort_by("vec_id"), degree, breadth)
 
     shards = max(1, -(-embeddings.count() // shard_rows))
-    rows = _usable(embeddings).distinct()
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)))
-    # A shard is few bytes but much work, so the number of tasks is not left to its size.
-    dealt = rows.repartition(4 * shards, "size", "shard").groupBy("size", "shard")
-    return write_table(dealt.applyInArrow(build, _INDEX), path)
+    rows = _usable(embeddings).distinct().withColumn("shard", _dealt_into(shards))
+    return write_table(_task_for_each(rows, "shard", shards).applyInArrow(build, _INDEX), path)
 
 
 def load_index(spark: SparkSession, path: str) -> DataFrame:
@@ -81,14 +78,13 @@ def nearest(
 
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     blocks = max(1, -(-queries.count() // block_queries))
-    asked = _usable(queries).distinct()
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("vector", "vec_id"), F.lit(blocks)))
-    cell = ["size", "shard", "block"]
+    # A visit is one block of queries at one shard.
+    visits, first_visit = shards * blocks, F.col("shard") * blocks
+    of_shard = F.sequence(first_visit, first_visit + blocks - 1)
+    of_block = F.sequence(_dealt_into(blocks), F.lit(visits - 1), F.lit(blocks))
     nodes, asked = (
-        rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1))))
-        .repartition(4 * shards * blocks, *cell)
-        .groupBy(*cell)
-        for rows, name, count in ((index, "block", blocks), (asked, "shard", shards))
+        _task_for_each(rows.withColumn("visit", F.explode(numbers)), "visit", visits)
+        for rows, numbers in ((index, of_shard), (_usable(queries).distinct(), of_block))
     )
     hits = nodes.cogroup(asked).applyInArrow(search, _HITS)
     hits = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
@@ -96,6 +92,15 @@ def nearest(
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+def _dealt_into(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int")
+
+
+def _task_for_each(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """A graph is few bytes but much work, so neither sizes nor hashes get to decide on tasks."""
+    return rows.repartitionById(count, number).groupBy("size", number)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
