@@ -189,7 +189,7 @@ def _follower_tiles(followers: DataFrame) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + main) - 1)
     paired = members.select("*", block.alias("block"), F.explode(partners).alias("partner"))
     sides = F.least("block", "partner"), F.greatest("block", "partner")
-    return paired.select("leader", *sides, "block", "doc_id")
+    return paired.select("leader", *sides, "block", "doc_id").toDF(*_TILE, "block", "doc_id")
 
 
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
