@@ -31,6 +31,8 @@ from tallyline.sources.workspace import materialize
 _TILE = ["leader", "left_block", "right_block"]
 # The block that holds nothing but the leader.
 _LEADER_BLOCK = -1
+# Smaller tiles spread more evenly, and against a leader they cost only a copy of that one text.
+_TILES_PER_BLOCK = 10
 
 
 @dataclass(frozen=True)
@@ -137,8 +139,9 @@ def _block(blocks: Column) -> Column:
 
 
 def _leader_tiles(followers: DataFrame) -> DataFrame:
-    """Tiles of a leader against one block of its followers."""
-    sized = with_totals(followers, "leader", "doc_id", blocks=F.ceil(F.sum("load")).cast("long"))
+    """Tiles of a leader against some of its followers."""
+    blocks = F.ceil(_TILES_PER_BLOCK * F.sum("load")).cast("long")
+    sized = with_totals(followers, "leader", "doc_id", blocks=blocks)
     alone, block = F.lit(_LEADER_BLOCK).cast("long"), _block(F.col("blocks"))
     right = sized.select("leader", alone, block, block, "doc_id").toDF(*_TILE, "block", "doc_id")
     return right.union(right.select(*_TILE).distinct().select(*_TILE, alone, "leader"))
