@@ -110,6 +110,8 @@ class Encoder:
         return both.take(np.where(suits, np.cumsum(suits), len(ends) + np.cumsum(~suits)) - 1)
 
     def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        # A task has one core. The tokenizer would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         lists = [
             encoding.ids
             for low in range(0, len(texts), CHUNKS_PER_LINE)
