@@ -2,7 +2,8 @@
 
 After Malkov and Yashunin, "Efficient and Robust Approximate Nearest Neighbor Search Using
 Hierarchical Navigable Small World Graphs", 2018. Many searches advance in step, and nodes are
-inserted in waves, so that all work is done on whole arrays.
+inserted in waves, so that all work is done on whole arrays. The graph is walked in single
+precision, so a caller that needs true scores computes them for the nodes that are found.
 """
 
 from typing import NamedTuple
@@ -15,6 +16,8 @@ NO_NODE = -1
 WAVE = 256
 # How many of its best open nodes a search follows in one step.
 STRIDE = 4
+# Vectors are fetched so many at a time, to stay in the cache.
+FETCH = 2048
 
 
 class Beam(NamedTuple):
@@ -32,7 +35,9 @@ class SmallWorld:
     """
 
     def __init__(self, vectors: np.ndarray, levels: np.ndarray, degree: int):
-        self.vectors, self._levels, self._degree = vectors, levels, degree
+        self._levels, self._degree = levels, degree
+        typical = np.median(np.abs(vectors).max(axis=1))
+        self._vectors = (vectors / typical).clip(-1e15, 1e15).astype(np.float32)
         self._layers = [
             np.full(((levels >= level).sum(), degree if level else 2 * degree), NO_NODE, np.int32)
             for level in range(levels[0] + 1)
@@ -69,7 +74,11 @@ class SmallWorld:
         return neighbours, offsets
 
     def search(self, queries: np.ndarray, breadth: int) -> Beam:
-        """The ``breadth`` best nodes found for each of up to a wave of queries."""
+        """The ``breadth`` best nodes found for each of up to a wave of queries.
+
+        A query's scores are in proportion to its inner products.
+        """
+        queries = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
         return self._explore(queries, self._descend(queries, 0), 0, breadth)
 
     def _cells(self, offsets: np.ndarray) -> list[np.ndarray]:
@@ -88,41 +97,41 @@ class SmallWorld:
 
     def _explore(self, queries: np.ndarray, entries: np.ndarray, level: int, breadth: int) -> Beam:
         """Follow the best unexplored nodes of each beam until it has none."""
-        layer, rows = self._layers[level], np.arange(len(queries))
-        # The extra column is where NO_NODE points.
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[:, NO_NODE] = seen[rows, entries] = True
-        nodes = np.full((len(queries), breadth), NO_NODE, np.int32)
-        nodes[:, 0] = entries
-        scores, waiting = self._score(queries, nodes), nodes != NO_NODE
-        while len(rows := np.flatnonzero(waiting.any(axis=1))):
-            reached = []
+        layer = self._layers[level]
+        # A row of flags per query. The one ahead of its nodes is where NO_NODE points.
+        seen = np.zeros(len(queries) * (len(layer) + 1), bool)
+        origins = np.arange(len(queries))[:, None] * (len(layer) + 1) + 1
+        seen[origins + NO_NODE] = seen[origins + entries[:, None]] = True
+        beams = np.full((len(queries), breadth), _pack(np.float32([-np.inf]), np.int32([NO_NODE])))
+        beams[:, :1] = _pack(self._score(queries, entries[:, None]), entries[:, None])
+        while len(rows := np.flatnonzero(np.bitwise_or.reduce(beams, axis=1) & 1)):
+            active, reached = beams[rows], []
+            waiting = (active & 1).astype(bool)
             for _ in range(min(STRIDE, breadth)):
-                best = waiting[rows].argmax(axis=1)
-                waiting[rows, best] = False
-                around = layer[nodes[rows, best]]
-                reached.append(np.where(seen[rows[:, None], around], NO_NODE, around))
-                seen[rows[:, None], around] = True
-            fresh = np.hstack(reached)
-            merged = np.hstack([scores[rows], self._score(queries[rows], fresh)])
-            order = np.arange(len(rows))[:, None], np.argsort(-merged, axis=1)[:, :breadth]
-            waiting[rows] = np.hstack([waiting[rows], fresh != NO_NODE])[order]
-            nodes[rows], scores[rows] = np.hstack([nodes[rows], fresh])[order], merged[order]
-        return Beam(nodes, scores)
+                best = np.arange(len(rows)), waiting.argmax(axis=1)
+                waiting[best] = False
+                active[best] &= ~1
+                around = layer.take(_unpack(active[best]).nodes, axis=0)
+                flags = origins[rows] + around
+                reached.append(np.where(seen.take(flags), NO_NODE, around))
+                seen[flags] = True
+            fresh = np.sort(np.hstack(reached), axis=1)
+            fresh = fresh[:, (fresh != NO_NODE).any(axis=0).argmax() :]
+            merged = np.hstack([active, _pack(self._score(queries[rows], fresh), fresh)])
+            beams[rows] = np.sort(merged, axis=1)[:, :breadth]
+        return _unpack(beams)
 
     def _score(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The product of each query with its row of nodes, in pieces that stay in the cache."""
-        scores = np.full(nodes.shape, -np.inf)
-        rows, columns = np.nonzero(nodes != NO_NODE)
-        for low in range(0, len(rows), 4 * WAVE):
-            cells = rows[low : low + 4 * WAVE], columns[low : low + 4 * WAVE]
-            vectors = self.vectors.take(nodes[cells], axis=0)
-            scores[cells] = np.einsum("nd,nd->n", queries.take(cells[0], axis=0), vectors)
-        return scores
+        """The product of each query with its row of nodes."""
+        scores, step = np.empty(nodes.shape, np.float32), FETCH // nodes.shape[1] + 1
+        for some in (slice(low, low + step) for low in range(0, len(nodes), step)):
+            vectors = self._vectors.take(nodes[some], axis=0, mode="clip")
+            scores[some] = (vectors @ queries[some, :, None])[:, :, 0]
+        return np.where(nodes == NO_NODE, -np.inf, scores)
 
     def _insert(self, wave: np.ndarray, breadth: int) -> None:
         """Link new nodes of one level to the graph and to each other."""
-        queries, level = self.vectors[wave], self._levels[wave[0]]
+        queries, level = self._vectors[wave], self._levels[wave[0]]
         mates = np.where(np.eye(len(wave), dtype=bool), NO_NODE, wave)
         among = np.where(mates == NO_NODE, -np.inf, queries @ queries.T)
         entries = self._descend(queries, level)
@@ -146,20 +155,37 @@ class SmallWorld:
         layer[touched] = offered[:, :width]
         crowded = np.flatnonzero(offered[:, width] != NO_NODE)
         for some in (crowded[low : low + WAVE] for low in range(0, len(crowded), WAVE)):
-            scores = self._score(self.vectors[touched[some]], offered[some])
+            scores = self._score(self._vectors[touched[some]], offered[some])
             layer[touched[some]] = self._diverse(_best(offered[some], scores, 2 * width), width)
 
     def _diverse(self, near: Beam, count: int) -> np.ndarray:
         """Prefer the candidates that are nearer to the node than to any better preferred one."""
-        vectors = self.vectors[near.nodes]
-        shadows = np.triu(vectors @ vectors.transpose(0, 2, 1) > near.scores[:, None, :], 1)
+        vectors = self._vectors[near.nodes]
+        shadows = vectors @ vectors.transpose(0, 2, 1).copy() > near.scores[:, None, :]
         passed_over = near.nodes == NO_NODE
         for place in range(near.nodes.shape[1]):
-            passed_over |= shadows[:, place] & ~passed_over[:, place, None]
+            worse = slice(place + 1, None)
+            passed_over[:, worse] |= shadows[:, place, worse] & ~passed_over[:, place, None]
         order = np.argsort(passed_over, axis=1, kind="stable")[:, :count]
         return np.take_along_axis(near.nodes, order, axis=1)
 
 
+def _pack(scores: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Integers that sort best first: the score, the node, and a bit for not yet explored."""
+    ordinal = _flip_negatives((-scores).view(np.int32)).astype(np.int64)
+    return ordinal << 32 | ((nodes - NO_NODE) << 1 | (nodes != NO_NODE))
+
+
+def _unpack(packed: np.ndarray) -> Beam:
+    scores = -_flip_negatives((packed >> 32).astype(np.int32)).view(np.float32)
+    return Beam((packed.astype(np.int32) >> 1) + NO_NODE, scores)
+
+
+def _flip_negatives(bits: np.ndarray) -> np.ndarray:
+    """Between the bits of floats and integers of the same order."""
+    return bits ^ (bits >> 31 & 0x7FFFFFFF)
+
+
 def _best(nodes: np.ndarray, scores: np.ndarray, count: int) -> Beam:
     order = np.arange(len(nodes))[:, None], np.argsort(-scores, axis=1)[:, :count]
     return Beam(nodes[order], scores[order])

@@ -119,7 +119,8 @@ def _build_shard(shard: pa.Table, degree: int, breadth: int) -> pa.Table:
     size, width = distinct.shape
     shuffled = np.random.default_rng(size).permutation(size)
     nodes = np.argsort(shuffled)[which.ravel()]
-    graph = SmallWorld.build(distinct[shuffled], degree, breadth)
+    vectors = distinct[shuffled]
+    graph = SmallWorld.build(vectors, degree, breadth)
     ids = shard["vec_id"].to_numpy()[np.argsort(nodes, kind="stable")]
     return pa.table(
         {
@@ -128,7 +129,7 @@ def _build_shard(shard: pa.Table, degree: int, breadth: int) -> pa.Table:
             "degree": np.full(size, degree, np.int32),
             "node": np.arange(size, dtype=np.int32),
             "vec_ids": list_array(ids, offsets_of(np.bincount(nodes))),
-            "vector": list_array(graph.vectors.ravel(), np.arange(size + 1) * width),
+            "vector": list_array(vectors.ravel(), np.arange(size + 1) * width),
             "neighbours": list_array(*graph.flatten()),
         }
     )
@@ -139,18 +140,18 @@ def _search_shard(
 ) -> pa.Table:
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(shard) and len(block):
-        degree = shard["degree"][0].as_py()
-        graph = SmallWorld.unflatten(_matrix(shard), *unpack_lists(shard["neighbours"]), degree)
+        vectors, degree = _matrix(shard), shard["degree"][0].as_py()
+        graph = SmallWorld.unflatten(vectors, *unpack_lists(shard["neighbours"]), degree)
         ids, id_offsets = unpack_lists(shard["vec_ids"])
         for wave in (block.slice(low, WAVE) for low in range(0, len(block), WAVE)):
             queries, query_ids = _matrix(wave), wave["vec_id"].to_numpy()
             beam = graph.search(queries, breadth)
-            # Only the k + 1 best nodes and their ties can hold an answer.
-            floor = beam.scores[:, k, None]
-            close = (beam.nodes != NO_NODE) & (beam.scores >= floor - 1e-9 * np.abs(floor))
+            # Only the k + 1 best nodes, and those within rounding of them, can hold an answer.
+            floor = beam.scores[:, k] - 1e-4 * np.abs(beam.scores[:, [0, k]]).max(axis=1)
+            close = (beam.nodes != NO_NODE) & (beam.scores >= floor[:, None])
             rows, nodes = np.nonzero(close)[0], beam.nodes[close]
             # Summed from left to right, so that equal vectors tie exactly in every shard.
-            scores = np.cumsum(queries[rows] * graph.vectors[nodes], axis=1)[:, -1]
+            scores = np.cumsum(queries[rows] * vectors[nodes], axis=1)[:, -1]
 
             counts = np.minimum(np.diff(id_offsets)[nodes], k + 1)
             hits = ids[ranges(id_offsets[nodes], counts)]
