@@ -62,5 +62,6 @@ def test_files_hold_consecutive_slots_in_order(docs_of, tmp_path):
 
 def test_texts_cross_one_shuffle(odd_docs, many_tasks, capsys):
     assign_shards(odd_docs, 5).explain("formatted")
-    steps = capsys.readouterr().out.split("\n\n")
-    assert sum(") Exchange\n" in step and "row#" in step for step in steps) == 1
+    shuffles = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in step]
+    # Whole rows travel under their own name, or as the partial aggregate that drops repeats.
+    assert sum("row#" in step or "first#" in step for step in shuffles) == 1
