@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.markup import article_body, article_id, is_article
 from tallyline.functions.text import letter_runs
-from tallyline.operators.relational import count_by, lookup_join
+from tallyline.operators.relational import Lookup, count_by
 from tallyline.sources.workspace import materialize
 
 REVISION_ORDER = ("revised_at", "revision_id")
@@ -97,7 +97,7 @@ def term_statistics(lines: DataFrame, articles_for: DataFrame | None = None) ->
     tokens = explode_lines_and_terms(lines)
     if articles_for is not None:
         wanted = articles_for.select("term", F.lit(True).alias("wanted"))
-        marked = lookup_join(tokens, wanted, "term", wanted.count(), "left")
+        marked = Lookup.measure(wanted).join(tokens, "term", "left")
         tokens = marked.withColumn("doc_id", F.when(F.col("wanted"), F.col("doc_id")))
     articles = F.nullif(F.count_distinct("doc_id"), F.lit(0))
     return tokens.groupBy("term").agg(F.count("*").alias("occurrences"), articles.alias("articles"))

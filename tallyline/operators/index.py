@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.articles import (
-    LINE_MARKER,
     Corpus,
     explode_lines_and_terms,
     explode_terms,
@@ -19,8 +18,6 @@ from tallyline.operators.tfidf import article_weights, with_norms
 from tallyline.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
 from tallyline.sources.workspace import materialize
 
-# Stands for all the vocabulary terms that no search asks for. No text yields it.
-UNSEARCHED_TERM = "*"
 KNOWN_LOWEST_IDS = 1_000
 
 
@@ -103,21 +100,20 @@ def index_for_searches(
 
     To them, an article's other vocabulary terms matter only by their number. So these are all
     counted as one term, and the shuffle shrinks from a row per article and term to a few rows per
-    article. The index has no norms, and its positions are its own.
+    article. The index has no norms, and an idf only for the searched terms.
     """
-    vocabulary = Vocabulary.from_statistics(term_statistics(lines), vocabulary_size)
-    term = F.col("term")
-    aliases = (
-        vocabulary.terms.join(searched_terms(searches).withColumn("alias", term), "term", "left")
-        .select("term", "alias")
-        .fillna(UNSEARCHED_TERM)
+    statistics = term_statistics(lines, searched_terms(searches))
+    vocabulary = Vocabulary.from_statistics(statistics, vocabulary_size).computed_once()
+    if_searched = F.when(F.col("df").isNotNull(), F.col("pos")).alias("pos")
+    positions = Lookup(
+        vocabulary.terms.select("term", if_searched), vocabulary_size, vocabulary.term_bytes
     )
-    tokens = (
-        lookup_join(explode_lines_and_terms(lines), aliases, "term", vocabulary_size, "left")
-        .withColumn("term", F.when(term == LINE_MARKER, term).otherwise(F.col("alias")))
-        .where(term.isNotNull())
+    tokens = positions.join(explode_lines_and_terms(lines), "term")
+    counts = materialize(count_by(tokens, ["doc_id", "pos"], "occurrences"), "term-counts")
+    tf = F.col("occurrences") / F.sum("occurrences").over(Window.partitionBy("doc_id"))
+    weights = vocabulary.decode(counts.withColumn("tf", tf))
+    return SearchIndex(
+        vocabulary,
+        weights.selectExpr("doc_id", "term", "pos", "tf * idf AS weight"),
+        counts.select("doc_id").distinct(),
     )
-    corpus = Corpus(materialize(count_by(tokens, ["doc_id", "term"], "occurrences"), "term-counts"))
-    narrow = Vocabulary.of(corpus, vocabulary_size)
-    articles = corpus.terms.select("doc_id").distinct()
-    return SearchIndex(narrow, article_weights(corpus, narrow), articles)

@@ -34,8 +34,7 @@ class Vocabulary:
     @classmethod
     def of(cls, corpus: Corpus, size: int = VOCABULARY_SIZE) -> "Vocabulary":
         """The ``size`` most frequent terms of a corpus, computed once into scratch space."""
-        terms = Lookup.of(cls.from_statistics(corpus.statistics(), size).terms, "vocabulary")
-        return cls(terms.table, size, terms.payload)
+        return cls.from_statistics(corpus.statistics(), size).computed_once()
 
     @classmethod
     def from_statistics(cls, statistics: DataFrame, size: int = VOCABULARY_SIZE) -> "Vocabulary":
@@ -55,6 +54,11 @@ class Vocabulary:
         )
         return cls(without_line_markers(terms), size)
 
+    def computed_once(self) -> "Vocabulary":
+        """The same vocabulary as a measured table in scratch space, for several readers."""
+        stored = Lookup.of(self.terms, "vocabulary")
+        return Vocabulary(stored.table, self.size, stored.payload)
+
     def encode(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add ``pos`` to rows with a ``term``. Unknown terms are dropped, or get a null."""
         entries, how = self.terms.select("term", "pos"), "left" if keep_unknown else "inner"
