@@ -113,14 +113,30 @@ def leave_one_out_accuracy(
     )
 
 
+def _leave_one_out_ballots(vectors: DataFrame, labels: DataFrame, k: int) -> DataFrame:
+    labelled, _ = split_by_label(vectors, labels)
+    return _ballots(nearest_neighbours(labelled, labelled, k), labels)
+
+
 def leave_one_out_confusion(vectors: DataFrame, labels: DataFrame, k: int = 10) -> DataFrame:
     """How many ``articles`` of each ``topic`` the other labelled articles vote into each one."""
-    labelled, _ = split_by_label(vectors, labels)
-    ballots = _ballots(nearest_neighbours(labelled, labelled, k), labels)
+    ballots = _leave_one_out_ballots(vectors, labels, k)
     voted = elect(ballots, ["doc_id"], "topic").withColumnRenamed("topic", "voted_topic")
     return count_by(voted.join(labels, "doc_id"), ["topic", "voted_topic"], "articles")
 
 
+def doubtful_labels(vectors: DataFrame, labels: DataFrame, k: int = 10) -> DataFrame:
+    """The labels that none of an article's ``k`` neighbours has, while most of them have another.
+
+    Each comes with that ``voted_topic`` and its ``votes``, for an editor to look at.
+    """
+    ballots = _leave_one_out_ballots(vectors, labels, k)
+    majorities = elect(ballots, ["doc_id"], "topic").where("2 * votes > neighbours")
+    unsupported = labels.join(ballots, ["doc_id", "topic"], "left_anti")
+    voted = majorities.selectExpr("doc_id", "topic AS voted_topic", "votes")
+    return unsupported.join(voted, "doc_id")
+
+
 def topic_profiles(weights: DataFrame, labels: DataFrame) -> DataFrame:
     """Each topic's ``mean_weight`` per ``pos`` over its ``articles``; absence counts as zero."""
     is_first = F.col("pos") == F.min("pos").over(Window.partitionBy("doc_id"))

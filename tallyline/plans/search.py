@@ -148,10 +148,15 @@ def knn_accuracy_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_topic_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which topics the vote of ten neighbours mistakes for which."""
+    """Which topics the vote of ten approximate neighbours mistakes for which."""
     return topics.leave_one_out_confusion(_vectors(spark, data_dir), _labels(spark, data_dir))
 
 
+def doubtful_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The editors' labels that an article's ten approximate neighbours clearly contradict."""
+    return topics.doubtful_labels(_vectors(spark, data_dir), _labels(spark, data_dir))
+
+
 def topic_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms with the highest mean weight in each topic's articles."""
     corpus, vocabulary = counted_dump(spark, data_dir)
@@ -178,3 +183,12 @@ def cluster_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of the corpus without any labels: twelve clusters of articles, by cosine."""
     corpus, vocabulary = counted_dump(spark, data_dir)
     return cluster_vectors(article_weights(corpus, vocabulary), vocabulary.size)
+
+
+def cluster_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each cluster is about: the ten terms with the highest mean weight in its articles."""
+    corpus, vocabulary = counted_dump(spark, data_dir)
+    weights = article_weights(corpus, vocabulary)
+    themes = cluster_vectors(weights, vocabulary.size).selectExpr("doc_id", "cluster AS topic")
+    keywords = topics.topic_keywords(topics.topic_profiles(weights, themes), vocabulary)
+    return keywords.withColumnRenamed("topic", "cluster")

@@ -203,8 +203,8 @@ def test_saved_classifier_labels_a_new_dump(spark, text_file, awkward_dir, tmp_p
     assert best[:2] == ("50", "yellow")
 
 
-def test_clusters_shifts_conflicts_and_fare_range(spark, text_file, awkward_dir, tmp_path, capsys):
-    records = f"{awkward_dir}/trip_records.parquet"
+def test_clusters_shifts_conflicts_and_fare_range(spark, text_file, sample_dir, tmp_path, capsys):
+    records = f"{sample_dir}/trip_records.parquet"
     jobs = {"cluster": text_file(FRUIT_DUMP), "driver-shifts": records, "shared-licences": records}
     for job, source in jobs.items():
         main([job, source, f"{tmp_path}/{job}"])

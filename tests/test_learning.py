@@ -31,6 +31,15 @@ def test_clusters_are_those_of_plain_k_means(spark, request, tables):
     ]
     assert_rows(search.cluster_articles(spark, data_dir), expected)
 
+    terms, keywords = list(index.positions), []
+    for number in set(history[-1].tolist()):
+        members = index.matrix[history[-1] == number]
+        means = members.mean(axis=0)
+        best = sorted(means.nonzero()[0], key=lambda pos: (-round(means[pos], 9), terms[pos]))
+        for place, pos in enumerate(best[:10], start=1):
+            keywords.append((number + 1, place, terms[pos], means[pos], len(members)))
+    assert_rows(search.cluster_keywords(spark, data_dir), keywords)
+
 
 def best_probabilities(vectors: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """Descend with momentum. The coefficients are a mix of the vectors, so only that is kept."""

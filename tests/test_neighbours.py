@@ -163,6 +163,18 @@ def test_confusion_is_that_of_the_exact_vote(spark, voting):
     assert (found - exact).total() <= 0.02 * exact.total()
 
 
+def test_doubtful_labels_are_those_of_the_exact_vote(spark, voting):
+    data_dir, labels, voters = voting
+    exact = set()
+    for doc_id, own in labels.items():
+        nearest = voters[doc_id][:10]
+        winner = brute_force.winning_topic(nearest)
+        if 2 * sum(winner in topics for topics in nearest) > len(nearest):
+            exact |= {(doc_id, topic, winner) for topic in own.difference(*nearest)}
+    found = {row[:3] for row in search.doubtful_labels(spark, data_dir).collect()}
+    assert len(found ^ exact) <= 0.1 * len(exact)
+
+
 def test_empty_corpus(spark, empty_dir):
     assert search.related_articles(spark, empty_dir).isEmpty()
     assert search.knn_label_articles(spark, empty_dir).isEmpty()
