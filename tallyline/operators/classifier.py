@@ -1,7 +1,7 @@
 """A topic classifier: multinomial logistic regression on TF-IDF vectors of length 1.
 
 MLlib always standardises features inside its solver. With a penalty on the plain coefficients that
-makes rare terms so stiff that it needs many hundred passes, so the passes are made here instead.
+makes rare terms so stiff that it converges very slowly, so the passes are made here instead.
 """
 
 from collections import deque
