@@ -21,6 +21,8 @@ from tallyline.sources.workspace import materialize
 PENALTY = 0.00005
 # Training ends once the gradient shows the coefficients to be this near the best ones.
 DISTANCE = 0.01
+# Intercepts are searched for in this unit, which makes them about as stiff as common terms.
+INTERCEPT_UNIT = 0.1
 MAX_TOPICS = 100
 REMEMBERED_STEPS = 10
 
@@ -48,18 +50,20 @@ def train_topics(
     topics, total = list(counts), sum(counts.values())
     label = F.array_position(F.lit(topics).cast("array<string>"), F.col("topic")) - 1
     encoded = examples.select("positions", "weights", label.alias("label"))
+    units = np.append(np.ones(width), INTERCEPT_UNIT)
 
-    def objective(model: np.ndarray) -> tuple[float, np.ndarray]:
+    def objective(in_units: np.ndarray) -> tuple[float, np.ndarray]:
+        model = in_units * units
         means = sum_over_vectors(encoded, model, _gradient_and_loss, model.size + 1) / total
         gradient = means[:-1].reshape(model.shape)
         gradient[:, :-1] += 2 * penalty * model[:, :-1]
-        return means[-1] + penalty * np.square(model[:, :-1]).sum(), gradient
+        return means[-1] + penalty * np.square(model[:, :-1]).sum(), gradient * units
 
     # One row per topic: its coefficients, then its intercept.
     model = np.zeros((len(topics), width + 1))
     if topics:
         model[:, -1] = np.log(list(counts.values()))
-        model = _minimise(objective, model, 2 * penalty * DISTANCE)
+        model = units * _minimise(objective, model / units, 2 * penalty * DISTANCE)
     table = {
         "pos": np.arange(width, dtype=np.int32),
         "coefficients": pa.array(list(model[:, :-1].T), pa.list_(pa.float64())),
