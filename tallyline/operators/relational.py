@@ -117,13 +117,27 @@ def number_copies(rows: DataFrame) -> DataFrame:
     Equal rows are shuffled as one count, and a large count is spelled out again by many tasks. The
     result does not depend on the order, files or splits of the input.
     """
-    counted, copies = count_by(rows, rows.columns, "_copies"), F.col("_copies")
-    starts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_CHUNK)))
-    few = counted.where(copies <= COPIES_PER_CHUNK).withColumn("_start", F.lit(0))
-    many = counted.where(copies > COPIES_PER_CHUNK).withColumn("_start", starts)
-    chunks = few.union(many.repartition(shuffle_partitions(rows.sparkSession), "_start"))
+    return spell_out(count_by(rows, rows.columns, "_copies"), "_copies")
+
+
+def spell_out(counted: DataFrame, count: str, crowded: bool = True) -> DataFrame:
+    """Replace a positive ``count`` by so many rows, which ``copy`` numbers from 0.
+
+    Many tasks share a large count. A table that is known not to be ``crowded`` is read only once.
+    """
+    copies, chunks = F.col(count), counted.withColumn("_start", F.lit(0))
+    if crowded:
+        starts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_CHUNK)))
+        many = counted.where(copies > COPIES_PER_CHUNK).withColumn("_start", starts)
+        dealt = many.repartition(shuffle_partitions(counted.sparkSession), "_start")
+        chunks = chunks.where(copies <= COPIES_PER_CHUNK).union(dealt)
     numbers = F.sequence("_start", F.least(F.col("_start") + COPIES_PER_CHUNK, copies) - 1)
-    return chunks.select(*rows.columns, F.explode(numbers).alias("copy"))
+    return chunks.withColumn("copy", F.explode(numbers)).drop(count, "_start")
+
+
+def is_crowded(counted: DataFrame, count: str) -> bool:
+    """Whether some row stands for more copies than one task should spell out."""
+    return not counted.where(F.col(count) > COPIES_PER_CHUNK).isEmpty()
 
 
 def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
