@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyline.llm.hashing import permute
 from tallyline.llm.tables import distinct_rows, row_key
 from tallyline.operators.ranking import running_totals
+from tallyline.operators.relational import is_crowded, spell_out
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -32,13 +33,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     def shuffled(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), totals["start"], seed))
 
-    numbers = F.sequence("start", F.col("start") + F.col("copies") - 1)
-    placed = (
-        distinct_rows(docs)
-        .join(numbered, "key")
-        .select("row", F.explode(numbers).alias("number"))
-        .select("row", shuffled("number").alias("place"))
-    )
+    counted = distinct_rows(docs).join(numbered, "key")
+    rows = spell_out(counted, "copies", is_crowded(numbered, "copies"))
+    placed = rows.select("row", shuffled(F.col("start") + F.col("copy")).alias("place"))
     shard = (F.col("place") % shards).cast("int")
     return placed.select("row.*", shard.alias("shard"), F.expr(f"place DIV {shards}").alias("slot"))
 

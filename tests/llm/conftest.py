@@ -1,5 +1,6 @@
 import pytest
 
+from tallyline.operators import relational
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, with_clashing_columns
 
 
@@ -35,3 +36,11 @@ def many_tasks(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def crowded_docs(table, monkeypatch):
+    """Two rows, one of them all null, are each repeated more often than one task spells out."""
+    monkeypatch.setattr(relational, "COPIES_PER_CHUNK", 8)
+    others = [(n, f"only row {n}", "aa", "books") for n in range(2, 42)]
+    return table([(1, "said many times", "aa", "web"), (None,) * 4] * 30 + others, DOCUMENTS)

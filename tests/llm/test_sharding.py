@@ -49,6 +49,12 @@ def test_odd_rows_pass_unchanged_into_gapless_slots(odd_docs, no_docs, many_task
     assert assign_shards(no_docs, 5).isEmpty()
 
 
+def test_each_repeat_of_a_hot_row_gets_its_own_slot(crowded_docs):
+    sharded = assign_shards(crowded_docs, 7).collect()
+    assert_rows([row[:-2] for row in sharded], crowded_docs)
+    assert sorted(7 * row.slot + row.shard for row in sharded) == list(range(100))
+
+
 def test_files_hold_consecutive_slots_in_order(docs_of, tmp_path):
     docs = docs_of(map(str, range(100)))
     write_shards(assign_shards(docs, 3, seed=1), f"{tmp_path}/out", rows_per_file=20)
