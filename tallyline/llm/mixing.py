@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.batches import PerWorker, offsets_of
 from tallyline.llm.hashing import mix, permute
-from tallyline.llm.tables import distinct_rows, quoted, row_key
+from tallyline.llm.tables import distinct_rows, join_salted, quoted, row_key, salts_in_use
 from tallyline.operators.ranking import running_totals
+from tallyline.operators.relational import is_crowded, spell_out
 from tallyline.sources.workspace import materialize
 
 Source = str | None
@@ -46,6 +47,8 @@ class Mix:
     # shard, slot, source_id, epoch, block, length: which words fill each slot
     slots: DataFrame
     block_words: int
+    # Whether some row is repeated too often for one task.
+    crowded: bool
 
     def account(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``.
@@ -53,7 +56,8 @@ class Mix:
         ``target`` is the source's, and ``taken`` counts the row's words in all slots.
         """
         rows = self._fragments("left").groupBy("key", "source_id", "start", "size")
-        taken = rows.agg(F.sum("words").alias("taken"))
+        wordless = self.layout.where("size = 0").withColumn("taken", F.col("size"))
+        taken = rows.agg(F.sum("words").alias("taken")).unionByName(wordless)
         return taken.join(F.broadcast(self.sources), "source_id").select(
             "key.doc_id", "size", "source_size", "target", "taken", "source"
         )
@@ -61,10 +65,9 @@ class Mix:
     def blocks(self) -> DataFrame:
         """Per ``shard`` and ``slot``: the block's ``source``, its ``words`` and ``doc_ids``."""
         wanted = F.collect_list(F.struct("shard", "slot", "start", "skipped", "words"))
-        orders = self._fragments().groupBy("key", "source_id").agg(wanted.alias("spans"))
+        orders = self._fragments().groupBy("key", "source_id", "start").agg(wanted.alias("spans"))
         parts = _cut(WORD, lambda span, words: span.withField("words", words))
-        fragments = distinct_rows(self.docs).join(orders, "key")
-        fragments = fragments.select("key.doc_id", "source_id", F.inline(parts))
+        fragments = self._with_rows(orders).select("key.doc_id", "source_id", F.inline(parts))
         in_order = F.array_sort(F.collect_list(F.struct("start", "doc_id", "words")))
         blocks = fragments.groupBy("shard", "slot", "source_id").agg(in_order.alias("parts"))
         return blocks.join(F.broadcast(self.sources), "source_id").select(
@@ -85,18 +88,27 @@ class Mix:
         takes = takes.agg(spans.alias("spans"), (F.sum("words") == F.col("size")).alias("whole"))
         excerpt = F.array_join(F.flatten(_cut(WORD_AND_BLANKS, lambda _, words: words)), "")
         text = F.when(F.col("whole"), F.col("row.text")).otherwise(excerpt)
-        rows = distinct_rows(self.docs).join(takes, "key")
-        rows = rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
-        return rows.select(*map(quoted, self.docs.columns))
+        rows = self._with_rows(takes).select(F.col("row").withField("text", text).alias("row"))
+        return rows.select("row.*").select(*map(quoted, self.docs.columns))
+
+    def _with_rows(self, orders: DataFrame) -> DataFrame:
+        """Add the input's ``row`` of each ``key``. Salting costs the texts a second shuffle."""
+        rows = distinct_rows(self.docs)
+        if not self.crowded:
+            return rows.join(orders, "key")
+        salts = self.layout.groupBy("key").agg(salts_in_use("start").alias("salts"))
+        return join_salted(orders, rows.join(salts, "key"), ["key"], "start")
 
     def _fragments(self, how: str = "inner") -> DataFrame:
-        """Rows joined to the slots of their blocks: ``words`` taken after ``skipped`` others."""
+        """Rows joined to the slots of their blocks: ``words`` taken after ``skipped`` others.
+
+        Rows without words are left out, since any number of them could lie in one block.
+        """
         start, end, width = F.col("start"), F.col("start") + F.col("size"), self.block_words
-        last = F.expr(f"(start + greatest(size, 1) - 1) DIV {width}")
+        last = F.expr(f"(start + size - 1) DIV {width}")
         touched = F.explode(F.sequence(F.expr(f"start DIV {width}"), last))
-        joined = self.layout.withColumn("block", touched).join(
-            self.slots, ["source_id", "block"], how
-        )
+        in_blocks = self.layout.where("size > 0").withColumn("block", touched)
+        joined = in_blocks.join(self.slots, ["source_id", "block"], how)
         block_start = F.col("block") * width
         low = F.greatest(start, block_start)
         high = F.least(end, block_start + F.coalesce("length", F.lit(0)))
@@ -143,13 +155,14 @@ def plan_mix(
     ids = sources.select(F.col("source").alias("name"), "source_id", "source_start")
     located = sized.join(F.broadcast(ids), F.col("source").eqNullSafe(F.col("name")))
     located, _ = running_totals(located.drop("source", "name"), ["source_id", "key"], start=extent)
-    copies = located.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    crowded = is_crowded(sized, "copies")
+    copies = spell_out(located, "copies", crowded)
     start = F.col("start") - F.col("source_start") + F.col("copy") * F.col("size")
     layout = copies.select("key", "source_id", "size", start.alias("start"))
 
     schedule = Schedule(sizes, [round(target) for target in targets], block_words, shards, seed)
     slots = _slot_table(spark, schedule)
-    return Mix(docs, sources.drop("source_start"), layout, slots, block_words)
+    return Mix(docs, sources.drop("source_start"), layout, slots, block_words, crowded)
 
 
 def share_out(total: Fraction, weights: Sequence[float], limits: Sequence[int]) -> list[Fraction]:

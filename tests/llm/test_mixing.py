@@ -64,6 +64,16 @@ def test_odd_rows_and_empty_table(odd_docs, no_docs):
     assert empty.account().isEmpty() and empty.blocks().isEmpty() and empty.documents().isEmpty()
 
 
+def test_each_repeat_of_a_hot_row_counts_even_without_words(crowded_docs):
+    mix = mixing.plan_mix(crowded_docs, queries.repeating_weights, block_words=8, shards=4)
+    account = mix.account().collect()
+    assert mix.crowded
+    check_account(account, crowded_docs.collect())
+    words = Counter(word for block in mix.blocks().collect() for word in block.words)
+    assert words == Counter(word for row in mix.documents().collect() for word in row.text.split())
+    assert words.total() == sum(row.taken for row in account)
+
+
 def test_blocks_and_documents_hold_the_words_of_the_account(table):
     rows = [
         (n, "\n".join(f"{n}:{place}" for place in range(n % 23)), None, ["a", "b", "c"][n % 3])
