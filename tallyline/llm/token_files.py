@@ -66,9 +66,10 @@ def write_tokens(
             )
             written += len(ids)
 
-    order = ["doc_id", F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("long"), plain_text())
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Equal rows may lie in any order, so the task that read them lets ranges split a hot one.
+    order, reader = ["doc_id", F.xxhash64("text")], F.spark_partition_id().alias("reader")
+    texts = docs.select(F.col("doc_id").cast("long"), plain_text(), reader)
+    ordered = texts.repartitionByRange(*order, "reader").sortWithinPartitions(*order)
     encoded = ordered.mapInArrow(encode, _ENCODED).withColumn("part", F.spark_partition_id())
     writer = encoded.write.options(**ORC_OPTIONS).option("orc.stripe.size", stripe_bytes)
     writer.orc(f"{path}/tokens")

@@ -84,6 +84,15 @@ def test_odd_rows_make_a_round_trip(spark, odd_docs, tmp_path, many_tasks):
         write_tokens(odd_docs, f"{tmp_path}/out", TOKENIZER)
 
 
+def test_repeats_of_one_row_are_written_by_several_tasks(spark, tmp_path, many_tasks):
+    repeats = spark.range(0, 400, 1, 8).selectExpr("7 AS doc_id", "'again' AS text")
+    write_tokens(repeats, f"{tmp_path}/out", TOKENIZER)
+    files = (tmp_path / "out" / "tokens").glob("part-*")
+    assert max(orc.ORCFile(file).nrows for file in files) <= 100
+    starts = read_tokens(spark, f"{tmp_path}/out").select("start")
+    assert_rows(starts, [(start,) for start in range(0, 800, 2)])
+
+
 def test_empty_table(spark, no_docs, tmp_path):
     write_tokens(no_docs, f"{tmp_path}/out", TOKENIZER)
     assert read_tokens(spark, f"{tmp_path}/out").isEmpty()
