@@ -7,8 +7,8 @@ a band ends up connected if it is linked, but the pairs of a bucket are never li
 2. Every document is compared with the leader, the smallest id, of each of its buckets. That is
    linear, and it connects a large group of near copies at once.
 3. Where a leader's followers are still in several components, those that share too few shingles
-   with other components to have any new link drop out. That dissolves the buckets which a common
-   passage fills.
+   with other components to link with even the smallest possible partner drop out. That dissolves
+   the buckets which a common passage or a filled-in form crowds.
 4. The rest are compared with each other, except the largest component with itself, in tiles of
    bounded size that return only a spanning forest. Neither cut can lose a link.
 """
@@ -79,8 +79,7 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     unsettled = materialize(_unsettled(followers, parents), "unsettled")
     if not unsettled.isEmpty():
-        able = _able_to_link(unsettled.select("doc_id", "component").distinct(), texts, similarity)
-        tiles = _follower_tiles(materialize(unsettled.join(able, "doc_id", "left_semi"), "open"))
+        tiles = _follower_tiles(materialize(_able_to_link(unsettled, texts, similarity), "open"))
         parents = connect(parents.union(_verify(tiles, texts, similarity)))
 
     component = F.coalesce("parent", "doc_id").alias("component_id")
@@ -155,8 +154,28 @@ def _unsettled(followers: DataFrame, parents: DataFrame) -> DataFrame:
     return with_totals(placed, "leader", "doc_id", F.col("mixed"), mixed=mixed)
 
 
-def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of whose shingles at least the threshold's share occurs in other components."""
+def _able_to_link(followers: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The followers that share enough shingles with other components to gain a link.
+
+    A link needs an overlap that grows with both sets. So its smaller set shares enough for a
+    partner of its own size, and its larger one enough for the smallest such set under the leader.
+    """
+
+    def shares_enough_for(partner: Column) -> Column:
+        both = F.col("n_shingles") + partner
+        return (100 + similarity.percent) * F.col("shared") >= similarity.percent * both
+
+    counts = _shared_counts(followers.select("doc_id", "component").distinct(), texts, similarity)
+    hopeful = counts.where(shares_enough_for(F.col("shared")))
+    hopeful = materialize(followers.join(hopeful, "doc_id"), "hopeful")
+    size, smallest = F.col("n_shingles"), F.col("smallest")
+    least = F.min(F.when(shares_enough_for(size), size))
+    bounded = with_totals(hopeful, "leader", "doc_id", smallest.isNotNull(), smallest=least)
+    return bounded.where(shares_enough_for(smallest)).select(*followers.columns).distinct()
+
+
+def _shared_counts(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """How many of each member's ``n_shingles`` are ``shared`` with other components."""
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -169,8 +188,7 @@ def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity)
     shingles = members.join(texts, "doc_id").mapInArrow(list_shingles, schema)
     mixed = F.min("component") < F.max("component")
     shared = with_totals(shingles, "shingle", "doc_id", F.col("mixed"), mixed=mixed)
-    counted = shared.groupBy("doc_id", "n_shingles").count()
-    return counted.where(100 * F.col("count") >= similarity.percent * F.col("n_shingles"))
+    return shared.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("shared"))
 
 
 def _follower_tiles(followers: DataFrame) -> DataFrame:

@@ -71,18 +71,40 @@ def test_pair_is_found_behind_a_leader_that_links_with_neither(docs_of, block_do
     assert_rows(near_copy_groups(docs_of(texts), similarity), expected_groups(texts, 1))
 
 
-def test_common_passage_costs_no_comparison_among_followers(docs_of, monkeypatch):
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The rows of each tile: first of those against leaders, then of those among followers."""
     verify, sizes = near_dedup._verify, []
 
     def counting(tiles, *arguments):
-        sizes.append(tiles.count())
+        sizes.append([row["count"] for row in tiles.groupBy(near_dedup._TILE).count().collect()])
         return verify(tiles, *arguments)
 
     monkeypatch.setattr(near_dedup, "_verify", counting)
+    return sizes
+
+
+def test_common_passage_costs_no_comparison_among_followers(docs_of, tile_sizes):
     texts = [f"{prose(0, 100)} {prose(seed, 40)}" for seed in range(1, 601)]
     groups = near_copy_groups(docs_of(texts), Similarity(block_documents=5))
     assert groups.where("NOT kept").isEmpty()
-    assert sizes[1] < 50
+    assert sum(tile_sizes[1]) < 50
+
+
+def test_forms_just_under_the_threshold_cost_no_comparison_among_followers(docs_of, tile_sizes):
+    # Each shares 86% of its shingles with all others, which makes a similarity of 0.75.
+    texts = [f"{numbered(0, 100)} {numbered(100 * n, 100 * n + 16)}" for n in range(1, 601)]
+    assert near_copy_groups(docs_of(texts)).where("NOT kept").isEmpty()
+    assert tile_sizes[1] == []
+
+
+def test_set_and_subset_right_at_the_threshold_link_behind_a_leader(docs_of):
+    # The word that decides a sketch of one bin is in all three texts, so they share a bucket.
+    words = numbered(0, 200).split()
+    ranked = np.array(words)[ShingleSets(pa.array(words), 1).sketches(1).ravel().argsort()]
+    texts = [" ".join(part) for part in ([ranked[0], *ranked[100:]], ranked[:100], ranked[:80])]
+    groups = near_copy_groups(docs_of(texts), Similarity(shingle_words=1, bands=1, band_rows=1))
+    assert_rows(groups, [(0, 101, 0, True), (1, 100, 1, True), (2, 80, 1, False)])
 
 
 def test_threshold_short_texts_case_and_long_texts(docs_of):
