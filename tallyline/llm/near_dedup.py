@@ -13,6 +13,7 @@ a band ends up connected if it is linked, but the pairs of a bucket are never li
    bounded size that return only a spanning forest. Neither cut can lose a link.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ from tallyline.llm.components import connect, smallest_reachable
 from tallyline.llm.shingles import ShingleSets, band_keys
 from tallyline.llm.tables import join_salted, salts_in_use, with_totals
 from tallyline.operators.relational import MAX_BROADCAST_ROWS, spread
+from tallyline.session import shuffle_partitions
 from tallyline.sources.workspace import materialize
 
 _TILE = ["leader", "left_block", "right_block"]
@@ -196,16 +198,17 @@ def _follower_tiles(followers: DataFrame) -> DataFrame:
     components = followers.groupBy("leader", "component").agg(
         F.sum("load").alias("load"), salts_in_use("doc_id").alias("salts")
     )
-    plans = components.groupBy("leader").agg(
+    crowds = components.groupBy("leader").agg(
         F.max(F.struct("load", "component"))["component"].alias("main"),
-        F.ceil(F.max("load")).cast("long").alias("main_blocks"),
-        F.ceil(F.sum("load") - F.max("load")).cast("long").alias("other_blocks"),
+        F.max("load").alias("main_load"),
+        (F.sum("load") - F.max("load")).alias("other_load"),
         F.bit_or("salts").alias("salts"),
     )
-    members = join_salted(followers, plans.where("other_blocks > 0"), ["leader"], "doc_id")
+    crowds = materialize(crowds.where("other_load > 0"), "crowds")
+    members, cuts = join_salted(followers, crowds, ["leader"], "doc_id"), _cuts_per_block(crowds)
     # The other components' blocks are numbered first.
     in_main = F.col("component") == F.col("main")
-    main, others = F.col("main_blocks"), F.col("other_blocks")
+    main, others = (F.ceil(cuts * F.col(load)).cast("long") for load in ("main_load", "other_load"))
     block = F.when(in_main, others + _block(main)).otherwise(_block(others))
     partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + main) - 1)
     paired = members.select("*", block.alias("block"), F.explode(partners).alias("partner"))
@@ -213,6 +216,14 @@ def _follower_tiles(followers: DataFrame) -> DataFrame:
     return paired.select("leader", *sides, "block", "doc_id").toDF(*_TILE, "block", "doc_id")
 
 
+def _cuts_per_block(crowds: DataFrame) -> int:
+    """Finer tiles copy each text more often, so blocks are cut only while tasks would be idle."""
+    main, others = (F.col(load).cast("double") for load in ("main_load", "other_load"))
+    full_tiles = crowds.agg(F.sum(others * (main + others / 2))).first()[0] or math.inf
+    wanted = math.sqrt(shuffle_partitions(crowds.sparkSession) / full_tiles)
+    return min(max(math.ceil(wanted), 1), _TILES_PER_BLOCK)
+
+
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the two sides of every tile on full sets, and return enough links to connect it."""
 

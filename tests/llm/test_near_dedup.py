@@ -98,6 +98,18 @@ def test_forms_just_under_the_threshold_cost_no_comparison_among_followers(docs_
     assert tile_sizes[1] == []
 
 
+@pytest.mark.parametrize(("load", "blocks"), [("0.005", 5), ("0.05", 10)])
+def test_crowd_is_cut_finer_only_while_tasks_would_be_idle(spark, load, blocks):
+    crowd = spark.range(200).selectExpr(
+        "-1L AS leader", "id AS doc_id", "id AS component", f"{load} AS load"
+    )
+    tiles = near_dedup._follower_tiles(crowd).toPandas().groupby(near_dedup._TILE).doc_id
+    # The blocks meet each other, and the one block of the main component.
+    assert tiles.ngroups == blocks * (blocks + 1) // 2 + blocks
+    met = {pair for _, ids in tiles for pair in combinations(sorted(ids), 2)}
+    assert met == set(combinations(range(200), 2))
+
+
 def test_set_and_subset_right_at_the_threshold_link_behind_a_leader(docs_of):
     # The word that decides a sketch of one bin is in all three texts, so they share a bucket.
     words = numbered(0, 200).split()
