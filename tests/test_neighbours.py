@@ -2,6 +2,7 @@
 
 import logging
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from tallyline.operators import neighbours, relational
 from tallyline.plans import search
+from tallyline.session import ALL_JOIN_KEYS_SETTING
 from tests import brute_force
 from tests.compare import assert_rows
 
@@ -121,6 +123,33 @@ def test_a_large_group_of_copies_and_salted_joins_change_nothing(table, monkeypa
     assert_rows(neighbours.nearest_neighbours(vectors, vectors, 10), expected)
 
 
+def near_copies() -> np.ndarray:
+    """Two groups of 150 vectors, each of one text plus a rare term."""
+    chance = np.random.default_rng(7)
+    matrix = np.hstack([np.kron(np.eye(2), np.ones((150, 30))), np.zeros((300, 10))])
+    matrix[np.arange(300), chance.integers(-10, 0, 300)] = chance.random(300)
+    return matrix
+
+
+def test_entries_and_pairs_are_not_shuffled(spark, table, monkeypatch, written_plans):
+    # The lists are few enough to be broadcast, but their entries are not.
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 250)
+    vectors = as_vectors(table, near_copies())
+    neighbours.nearest_neighbours(vectors, vectors, 5)
+    plans = "".join(written_plans)
+    assert "_salt" not in plans
+    assert not re.search(r"Exchange hashpartitioning\(doc_id#\d+, [a-z]", plans)
+    assert spark.conf.get(ALL_JOIN_KEYS_SETTING) == "true"
+
+
+@pytest.mark.parametrize("group_weights", [0, 10_000])
+def test_groups_that_span_tasks_keep_their_neighbours(table, monkeypatch, group_weights):
+    vectors = as_vectors(table, near_copies())
+    expected = [tuple(row) for row in neighbours.nearest_neighbours(vectors, vectors, 5).collect()]
+    monkeypatch.setattr(neighbours, "SMALL_GROUP_WEIGHTS", group_weights)
+    assert_rows(neighbours.nearest_neighbours(vectors, vectors, 5), expected)
+
+
 @pytest.fixture(scope="module", params=["large_sample_dir", "awkward_dir"])
 def voting(request):
     """A data folder, its indexed articles' labels, and the labels of their nearest others."""
