@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from tallyline.functions.vectors import cell_checksums, cell_runs, count_cells, dense_cells
 from tallyline.operators.articles import Corpus, count_lines_and_terms, winning_revisions
 from tallyline.operators.index import KNOWN_LOWEST_IDS, Champions, SearchIndex, laid_out_by_term
-from tallyline.operators.relational import SMALLEST_SPLIT_BYTES, Lookup, compute_once
+from tallyline.operators.relational import Lookup, compute_once, tasks_for
 from tallyline.operators.tfidf import divided_by_norm, sparse_vectors
 from tallyline.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
-from tallyline.session import input_bytes, shuffle_partitions
 from tallyline.sources.store import TableStore
 from tallyline.sources.text import read_lines, write_lines
 from tallyline.sources.workspace import materialize
@@ -80,8 +79,7 @@ def _stored_index(store: TableStore) -> SearchIndex:
 def _weigh_and_commit(store: TableStore, vocabulary_size: int) -> SearchIndex:
     corpus, spark = Corpus(store.read("counts")), store.spark
     vocabulary = store_vocabulary(store, corpus.statistics(), vocabulary_size)
-    splits = input_bytes(corpus.counts) // SMALLEST_SPLIT_BYTES
-    files = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, splits))
+    files = tasks_for(spark, corpus.counts.count())
     weights = store.replace("weights", laid_out_by_term(corpus, vocabulary, files))
     fresh = SearchIndex(vocabulary, weights, weights.where("is_first"))
     store.properties["lowest_ids"] = fresh.lowest_ids(KNOWN_LOWEST_IDS)

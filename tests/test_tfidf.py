@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import re
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyline.jobs import article_index
-from tallyline.operators import tfidf
+from tallyline.operators import articles, relational, tfidf
 from tallyline.operators.articles import Corpus, term_statistics
 from tallyline.operators.vocabulary import Vocabulary, line_report, missed_terms
 from tallyline.plans import articles as article_plans
@@ -134,3 +135,26 @@ def test_dense_arrays_hold_the_whole_vocabulary(spark, sample_dir):
     assert_rows(cells, sparse.select("doc_id", F.lit(20_000), "pos", "tf"))
     holders = flags.select(F.posexplode("present")).groupBy("pos").sum("col")
     assert_rows(holders, terms.select("pos", "df"))
+
+
+def test_more_text_is_counted_and_weighed_by_more_tasks(lines_of, monkeypatch, written_plans):
+    def tasks(n_articles: int) -> list[int]:
+        written_plans.clear()
+        corpus = Corpus.of(lines_of([article(str(n), "a b c d e f") for n in range(n_articles)]))
+        materialize(tfidf.keywords(tfidf.article_weights(corpus, Vocabulary.of(corpus))), "best")
+        by_article = r"Exchange hashpartitioning\(doc_id.*, (\d+)\)"
+        return [int(count) for count in re.findall(by_article, "".join(written_plans))]
+
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 20)
+    (counting, weighing), (more_counting, more_weighing) = tasks(30), tasks(90)
+    assert more_counting > 2 * counting
+    assert more_weighing > 2 * weighing
+
+
+def test_long_article_is_counted_by_several_tasks(lines_of, monkeypatch, written_plans):
+    monkeypatch.setattr(articles, "MAX_GATHERED_BYTES", 500)
+    dump = [article("long", "a b A")] * 40 + [article("short", "a c")] * 2 + [""] * 100
+    expected = [("long", "a", 80), ("long", "b", 40), ("long", "", 40), (None, "", 100)]
+    expected += [("short", term, 2) for term in ("a", "c", "")]
+    assert_rows(Corpus.of(lines_of(dump)).counts, expected)
+    assert "RoundRobinPartitioning" in written_plans[0]
