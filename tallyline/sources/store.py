@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyline.operators.relational import Lookup
 from tallyline.sources import files
 from tallyline.sources.workspace import write_table
 
@@ -71,9 +72,11 @@ class TableStore:
         change_schema = StructType(list(schema)).add("_upsert", "integer").add("_live", "boolean")
         changes = self._scan(table["upserts"], change_schema)
         newest = changes.groupBy(key).agg(F.max("_upsert").alias("_newest"))
+        versions = rows.unionByName(changes.where("_live"), allowMissingColumns=True)
+        # Spark takes the changed keys to be as many as their rows, and would shuffle the table.
         return (
-            rows.unionByName(changes.where("_live"), allowMissingColumns=True)
-            .join(newest, key, "left")
+            Lookup.measure(newest)
+            .join(versions, key, "left")
             .where(F.col("_upsert").eqNullSafe(F.col("_newest")))
             .select(schema.names)
         )

@@ -45,6 +45,20 @@ def test_upsert_replaces_all_rows_of_a_key(reopen, pairs):
     assert before.count() == 5
 
 
+def test_few_changes_do_not_shuffle_the_stored_rows(spark, reopen, pairs, capsys):
+    store = reopen()
+    store.upsert("table", pairs(("a", 1), ("b", 1)), "key")
+    store.upsert("table", pairs(("a", 2)), "key")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        store.read("table").explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
 def test_piled_up_upserts_are_folded_in(reopen, pairs, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PILE", 2)
     store = reopen()
