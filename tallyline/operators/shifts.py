@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.numbers import is_finite, snap_to_zero
 from tallyline.functions.times import MICROS_PER_SECOND, epoch_micros, to_minutes
 from tallyline.operators.ranking import running_totals
+from tallyline.operators.relational import tasks_for
 from tallyline.sources.workspace import materialize
 
 LONGEST_BREAK_SECONDS = 4 * 3600
@@ -81,14 +82,19 @@ def licence_conflicts(records: DataFrame) -> DataFrame:
     within its licence less that number within its licence and vehicle.
     """
     timed = _timed_trips(records).where("medallion IS NOT NULL")
-    trips = materialize(timed.select(*_TRIP_COLUMNS).distinct(), "trips")
+    # A trip starts and ends once for its licence and once for its vehicle.
+    tasks = tasks_for(records.sparkSession, 4 * timed.count())
+    trips = timed.select(*_TRIP_COLUMNS).repartition(tasks, *_TRIP_COLUMNS).distinct()
+    trips = materialize(trips.withColumn("trip", F.monotonically_increasing_id()), "trips")
     moments = "stack(2, pickup_datetime, 1, dropoff_datetime, 0) AS (moment, starts)"
-    events = trips.selectExpr("*", moments).withColumn(
-        "vehicle", F.explode(F.array(F.lit(None), "medallion"))
-    )
+    vehicle = F.explode(F.array(F.lit(None), "medallion")).alias("vehicle")
+    events = trips.select("*", vehicle).selectExpr("trip", "hack_license", "vehicle", moments)
     # Every earlier group has as many starts as ends, so one running count serves all groups.
-    starts, order = F.col("starts"), ["hack_license", "vehicle", "moment", "starts", "trip_id"]
-    counted, _ = running_totals(events, order, started=starts, ended=1 - starts)
+    starts, order = F.col("starts"), ["hack_license", "vehicle", "moment", "starts", "trip"]
+    counted, _ = running_totals(events, order, tasks, started=starts, ended=1 - starts)
     overlaps = F.when(starts == 1, -F.col("ended")).otherwise(F.col("started"))
-    conflicts = F.sum(F.when(F.col("vehicle").isNull(), overlaps).otherwise(-overlaps))
-    return counted.groupBy(*_TRIP_COLUMNS).agg(conflicts.alias("conflicts")).where("conflicts > 0")
+    share = F.when(F.col("vehicle").isNull(), overlaps).otherwise(-overlaps)
+    shares = counted.select("trip", share.alias("share")).repartition(tasks, "trip")
+    conflicts = shares.groupBy("trip").agg(F.sum("share").alias("conflicts")).where("conflicts > 0")
+    named = trips.repartition(tasks, "trip").join(conflicts, "trip")
+    return named.select(*_TRIP_COLUMNS, "conflicts")

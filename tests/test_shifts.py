@@ -1,12 +1,15 @@
 """Shifts and licence conflicts on trips that are made up and worked out by hand."""
 
 import math
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
+from tallyline.operators import relational
 from tallyline.operators.shifts import driver_shifts, licence_conflicts
 from tallyline.sources.tables import SCHEMAS
+from tallyline.sources.workspace import write_table
 from tests.compare import assert_rows
 from tests.made_up import trip_record
 
@@ -59,3 +62,12 @@ def test_only_overlaps_in_another_vehicle_conflict(records):
         )
     )
     assert_rows(conflicts.select("trip_id", "conflicts"), [(1, 2), (2, 1), (3, 2), (4, 1)])
+
+
+def test_more_trips_are_counted_by_more_tasks(records, monkeypatch, written_plans, tmp_path):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 10)
+    chain = records(*(trip(n, n, n + 1.5, f"M{n % 2}") for n in range(50)))
+    conflicts = write_table(licence_conflicts(chain), str(tmp_path / "conflicts"))
+    expected = [(n, 1 if n in (0, 49) else 2) for n in range(50)]
+    assert_rows(conflicts.select("trip_id", "conflicts"), expected)
+    assert set(re.findall(r" Exchange .*, (\d+)\), [A-Z]", "".join(written_plans))) == {"20"}
