@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyline.operators import neighbours, relational
+from tallyline.operators import neighbours, ranking, relational
 from tallyline.plans import search
 from tallyline.session import ALL_JOIN_KEYS_SETTING
 from tests import brute_force
@@ -150,6 +150,33 @@ def test_groups_that_span_tasks_keep_their_neighbours(table, monkeypatch, group_
     assert_rows(neighbours.nearest_neighbours(vectors, vectors, 5), expected)
 
 
+@pytest.mark.parametrize(("limit", "value"), [("POPULAR_BYTES", 4_000), ("POPULAR_TARGETS", 10)])
+def test_only_the_most_wanted_candidates_are_broadcast(table, monkeypatch, limit, value):
+    vectors, stored, store = as_vectors(table, near_copies()), {}, neighbours.materialize
+    expected = [tuple(row) for row in neighbours.nearest_neighbours(vectors, vectors, 5).collect()]
+
+    def record(rows, label):
+        stored[label] = store(rows, label)
+        return stored[label]
+
+    monkeypatch.setattr(neighbours, "materialize", record)
+    monkeypatch.setattr(neighbours, limit, value)
+    assert_rows(neighbours.nearest_neighbours(vectors, vectors, 5), expected)
+    demand = Counter(n for row in stored["shortlists"].collect() for n in row.shortlist)
+    most_wanted = sorted(demand, key=lambda number: (-demand[number], number))[:10]
+    assert_rows(stored["popular"], [(number,) for number in most_wanted])
+
+
+def test_deep_lists_are_cut_without_storing_all_their_entries(table, written_plans):
+    matrix = np.random.default_rng(8).random((12, 6))
+    vectors = as_vectors(table, matrix)
+    limit = ranking.group_limit(vectors)
+    found = neighbours.nearest_neighbours(vectors, vectors, 100)
+    assert_rows(found, exact_neighbours([f"{n:04}" for n in range(12)], matrix, 100))
+    assert "rangepartitioning(list" not in "".join(written_plans)
+    assert ranking.group_limit(vectors) == limit
+
+
 @pytest.fixture(scope="module", params=["large_sample_dir", "awkward_dir"])
 def voting(request):
     """A data folder, its indexed articles' labels, and the labels of their nearest others."""
