@@ -10,7 +10,7 @@ import pytest
 
 from tallyline.operators import neighbours, ranking, relational
 from tallyline.plans import search
-from tallyline.session import ALL_JOIN_KEYS_SETTING
+from tallyline.session import ALL_JOIN_KEYS_SETTING, changed_setting
 from tests import brute_force
 from tests.compare import assert_rows
 
@@ -142,6 +142,15 @@ def test_entries_and_pairs_are_not_shuffled(spark, table, monkeypatch, written_p
     assert spark.conf.get(ALL_JOIN_KEYS_SETTING) == "true"
 
 
+def test_small_groups_shuffle_their_probes_and_targets_once(spark, table, written_plans):
+    vectors = as_vectors(table, near_copies())
+    # Only a plan that is not adaptive shows beforehand which shuffles are shared.
+    with changed_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        neighbours.nearest_neighbours(vectors, vectors, 5)
+    by_group = r"- Exchange hashpartitioning\(scope#\d+L, \d+\), REPARTITION"
+    assert len(re.findall(by_group, "".join(written_plans))) == 2
+
+
 @pytest.mark.parametrize("group_weights", [0, 10_000])
 def test_groups_that_span_tasks_keep_their_neighbours(table, monkeypatch, group_weights):
     vectors = as_vectors(table, near_copies())
