@@ -151,6 +151,14 @@ def test_more_text_is_counted_and_weighed_by_more_tasks(lines_of, monkeypatch, w
     assert more_weighing > 2 * weighing
 
 
+def test_more_articles_are_encoded_by_more_tasks(lines_of, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 20)
+    corpus = Corpus.of(lines_of([article(str(n), "b a c a") for n in range(100)]))
+    encoded = tfidf.encode_articles(corpus, Vocabulary.of(corpus, 2))
+    assert encoded.rdd.getNumPartitions() == 20
+    assert_rows(encoded, [(str(n), [0, 0, 1], 3, 1) for n in range(100)])
+
+
 def test_long_article_is_counted_by_several_tasks(lines_of, monkeypatch, written_plans):
     monkeypatch.setattr(articles, "MAX_GATHERED_BYTES", 500)
     dump = [article("long", "a b A")] * 40 + [article("short", "a c")] * 2 + [""] * 100
