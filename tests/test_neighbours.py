@@ -4,6 +4,7 @@ import logging
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from tallyline.operators import neighbours, ranking, relational
 from tallyline.plans import search
 from tallyline.session import ALL_JOIN_KEYS_SETTING, changed_setting
+from tallyline.sources import workspace
 from tests import brute_force
 from tests.compare import assert_rows
 
@@ -186,6 +188,35 @@ def test_deep_lists_are_cut_without_storing_all_their_entries(table, written_pla
     assert ranking.group_limit(vectors) == limit
 
 
+def test_small_groups_are_scored_where_their_lists_are(table, written_plans):
+    vectors = as_vectors(table, near_copies())
+    neighbours.nearest_neighbours(vectors, vectors, 5)
+    (in_groups,) = [plan for plan in written_plans if "piece#" in plan]
+    assert "array_intersect" in in_groups
+    assert "block#" not in in_groups
+
+
+@pytest.fixture
+def shared(tmp_path, monkeypatch):
+    """A shared folder that holds the scratch tables of this test alone."""
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: str(tmp_path))
+    return tmp_path
+
+
+def shuffle_files(spark) -> set[Path]:
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {file for root in disk.localDirsString() for file in Path(root).glob("*/shuffle*.data")}
+
+
+def test_labelling_frees_the_term_counts_and_shuffles_it_has_used(spark, awkward_dir, shared):
+    earlier = shuffle_files(spark)
+    predicted = search.knn_label_articles(spark, awkward_dir)
+    assert not list(shared.glob("*/term-counts-*"))
+    # Only the lookup of the voters' topics follows the search.
+    assert len({file.name.split("_")[1] for file in shuffle_files(spark) - earlier}) <= 4
+    assert not predicted.isEmpty()
+
+
 @pytest.fixture(scope="module", params=["large_sample_dir", "awkward_dir"])
 def voting(request):
     """A data folder, its indexed articles' labels, and the labels of their nearest others."""
