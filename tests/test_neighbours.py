@@ -217,6 +217,15 @@ def test_labelling_frees_the_term_counts_and_shuffles_it_has_used(spark, awkward
     assert not predicted.isEmpty()
 
 
+def test_confusion_stores_only_the_labelled_vectors(spark, awkward_dir, shared):
+    search.knn_topic_confusion(spark, awkward_dir)
+    (stored,) = shared.glob("*/vectors-*")
+    labels = brute_force.read_labels(awkward_dir)
+    labelled = [(doc_id,) for doc_id in brute_force.Index.of(awkward_dir).ids if doc_id in labels]
+    assert_rows(spark.read.parquet(str(stored)).select("doc_id"), labelled)
+    assert not list(shared.glob("*/term-counts-*"))
+
+
 @pytest.fixture(scope="module", params=["large_sample_dir", "awkward_dir"])
 def voting(request):
     """A data folder, its indexed articles' labels, and the labels of their nearest others."""
