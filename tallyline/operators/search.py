@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.numbers import highest_first, is_one_of
 from tallyline.operators.index import SearchIndex
 from tallyline.operators.ranking import group_limit, top_k, top_k_per_group
-from tallyline.operators.relational import lookup_join
+from tallyline.operators.relational import fits_one_task, lookup_join, tasks_for
 from tallyline.operators.tfidf import text_weights, unit_length
 from tallyline.operators.vocabulary import Vocabulary
 from tallyline.sources.workspace import materialize
@@ -35,7 +35,7 @@ def score_matches(index: SearchIndex, searches: DataFrame) -> DataFrame:
     """``shared_terms`` and ``score`` of every search and article that share a term."""
     return (
         _Batch.of(searches, index.vocabulary)
-        .products(index.weights)
+        .matches(index.weights)
         .groupBy("query_id", "doc_id")
         .agg(F.count("*").cast("int").alias("shared_terms"), F.sum("product").alias("score"))
     )
@@ -48,14 +48,14 @@ def nearest(index: SearchIndex, searches: DataFrame) -> DataFrame:
     not positive or if it has no vocabulary term.
     """
     batch = _Batch.of(searches.where("k >= 1"), index.vocabulary)
-    return batch.answers(batch.products(index.weights), index)
+    return batch.answers(batch.matches(index.weights), index)
 
 
 def nearest_by_cosine(index: SearchIndex, searches: DataFrame) -> DataFrame:
     """Like ``nearest`` by cosine ``similarity``, so that a few heavy terms cannot dominate."""
     batch = _Batch.of(searches.where("k >= 1"), index.vocabulary)
     unit_searches = replace(batch, vectors=unit_length(batch.vectors, "query_id"))
-    products = unit_searches.products(index.unit_weights)
+    products = unit_searches.matches(index.unit_weights)
     return batch.answers(products, index).withColumnRenamed("score", "similarity")
 
 
@@ -80,7 +80,7 @@ def nearest_approximately(
         suits = suits.join(batch.in_doubt(heads, tolerance), "query_id", "left_anti")
     quick = _Batch.measure(suits)
     exact = _Batch.measure(batch.vectors.join(quick.vectors, "query_id", "left_anti"))
-    exact_answers = exact.answers(exact.products(index.weights), index)
+    exact_answers = exact.answers(exact.matches(index.weights), index)
     return quick.answers_among(heads, index).union(exact_answers)
 
 
@@ -91,7 +91,7 @@ def explain_nearest(index: SearchIndex, searches: DataFrame) -> DataFrame:
     """
     batch = _Batch.of(searches.where("k >= 1"), index.vocabulary)
     postings = materialize(batch.postings(index.weights), "postings")
-    answers = batch.answers(batch.products(postings), index)
+    answers = batch.answers(batch.matches(postings), index)
     return index.vocabulary.decode(batch.products_of(answers, postings)).select(
         "query_id", "place", "doc_id", "term", F.col("product").alias("contribution")
     )
@@ -101,11 +101,15 @@ def _reach(k: Column | int) -> Column | int:
     return CANDIDATES_PER_PLACE * k + SPARE_CANDIDATES
 
 
-def _best(products: DataFrame, max_k: int) -> DataFrame:
+def _leaders(products: DataFrame, max_k: int) -> DataFrame:
     """The k articles of each search whose products add up highest."""
     scores = products.groupBy("query_id", "k", "doc_id").agg(F.sum("product").alias("score"))
     ranked = top_k_per_group(scores, ["query_id"], [highest_first("score"), "doc_id"], max_k)
-    return ranked.where("place <= k").select("query_id", "place", "doc_id", "score")
+    return ranked.where("place <= k")
+
+
+def _best(products: DataFrame, max_k: int) -> DataFrame:
+    return _leaders(products, max_k).select("query_id", "place", "doc_id", "score")
 
 
 def _with_fillers(products: DataFrame, fillers: DataFrame) -> DataFrame:
@@ -115,23 +119,27 @@ def _with_fillers(products: DataFrame, fillers: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Batch:
-    """Search vectors (query_id, k, pos, weight), measured so that the joins can be planned."""
+    """Search vectors (query_id, k, pos, weight, df), measured so that the joins can be planned."""
 
     vectors: DataFrame
     rows: int
     max_k: int
     positions: list[int]
+    n_products: int
 
     @classmethod
     def of(cls, searches: DataFrame, vocabulary: Vocabulary) -> "_Batch":
         weighed = query_vectors(searches.select("query_id", "k", "query_text"), vocabulary)
-        return cls.measure(weighed.select("query_id", "k", "pos", "weight"))
+        sized = lookup_join(weighed, vocabulary.terms.select("pos", "df"), "pos", vocabulary.size)
+        return cls.measure(sized.select("query_id", "k", "pos", "weight", "df"))
 
     @classmethod
     def measure(cls, vectors: DataFrame) -> "_Batch":
         vectors = materialize(vectors, "search-vectors")
-        rows, max_k, positions = vectors.agg(F.count("*"), F.max("k"), F.collect_set("pos")).first()
-        return cls(vectors, rows, max_k or 1, positions)
+        rows, max_k, positions, n_products = vectors.agg(
+            F.count("*"), F.max("k"), F.collect_set("pos"), F.sum("df")
+        ).first()
+        return cls(vectors, rows, max_k or 1, positions, n_products or 0)
 
     def postings(self, weights: DataFrame) -> DataFrame:
         """The weights of the searched terms, by a filter that reaches the scan."""
@@ -141,6 +149,18 @@ class _Batch:
         """One ``product`` of two weights per search, article and shared term."""
         return self._multiply(self.postings(weights), on)
 
+    def matches(self, weights: DataFrame) -> DataFrame:
+        """The ``products`` with a whole index, in tasks that can sum them by article in memory.
+
+        A weight is multiplied once per search that has its term, so a task that reads a few bytes
+        of a common term would make very many products. The weights are dealt out before that.
+        """
+        postings = self.postings(weights)
+        if not fits_one_task(self.n_products):
+            tasks = tasks_for(weights.sparkSession, self.n_products)
+            postings = postings.repartition(tasks, "doc_id")
+        return self._multiply(postings)
+
     def products_of(self, answers: DataFrame, weights: DataFrame) -> DataFrame:
         """The ``products`` of just the pairs that are listed in ``answers``."""
         pairs = self.vectors.join(answers.drop("score"), "query_id")
@@ -154,7 +174,11 @@ class _Batch:
         """
         limit = min(self.max_k, group_limit(products))
         is_short = F.col("k") <= limit
-        short = _with_fillers(products, self._few_fillers(index, limit))
+        short = products.where(is_short)
+        if not fits_one_task(self.n_products):
+            # Together with the fillers, all sums would be shuffled. Ahead of them, only the best.
+            short = _leaders(short, limit).withColumnRenamed("score", "product")
+        short = _with_fillers(short, self._few_fillers(index, limit))
         if self.max_k == limit:
             return _best(short, limit)
         long = _with_fillers(products, self._many_fillers(index)).where(~is_short)

@@ -1,5 +1,7 @@
 """Exact and approximate search, and the vote."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from tallyline.operators.index import index_for_searches
 from tallyline.plans import search as search_plans
 from tallyline.plans.search_sql import NEAREST_ARTICLES_SQL
 from tallyline.sources.tables import load_table, searches_from_texts
+from tallyline.sources.workspace import materialize
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, rows_scanned
 from tests.made_up import FRUIT_DUMP, article
@@ -43,6 +46,28 @@ def test_long_answer_lists_every_article_once(spark, lines_of):
     assert listed == [*range(1, 2500, 2), *range(0, 2300, 2), 0, 2]
 
 
+@pytest.mark.parametrize("answer", [search.nearest, search.nearest_by_cosine])
+def test_more_matches_are_summed_by_more_tasks(
+    spark, fruit_index, monkeypatch, written_plans, answer
+):
+    texts = [("Apple date zebra", 3), ("apple", 1), ("date", 2), ("apple date", 2)]
+    few, many = (searches_from_texts(spark, texts * copies) for copies in (4, 12))
+    expected = [tuple(row) for row in answer(fruit_index, many).collect()]
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 4)
+    materialize(answer(fruit_index, few), "answers")
+    assert_rows(materialize(answer(fruit_index, many), "answers"), expected)
+    by_article = r"Exchange hashpartitioning\(doc_id#\d+, (\d+)\)"
+    tasks, more_tasks = map(int, re.findall(by_article, "".join(written_plans)))
+    assert more_tasks == 3 * tasks
+
+
+def test_many_matches_keep_short_and_long_answers(spark, fruit_index, monkeypatch):
+    searches = searches_from_texts(spark, [("date", 2), ("apple date", 1), ("date", 2**31 - 1)])
+    expected = [tuple(row) for row in search.nearest(fruit_index, searches).collect()]
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 1)
+    assert_rows(search.nearest(fruit_index, searches), expected)
+
+
 def test_throwaway_index_respects_the_vocabulary_cap(spark, lines_of):
     searches = searches_from_texts(spark, [("Apple date zebra", 9)])
     index = index_for_searches(lines_of(FRUIT_DUMP), searches, vocabulary_size=2)
