@@ -50,6 +50,10 @@ class Encoder:
         self._known = pa.chunked_array([], pa.large_binary())
         self._known_ids = pa.chunked_array([], pa.list_(pa.int32()))
         self._separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+        # An added token is split off first, so the blanks ahead of it stay together.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._starts_word = _STARTS_WORD.copy()
+        self._starts_word[[token.content.encode()[0] for token in added]] = False
         is_byte_level = "ByteLevel" in repr(self._tokenizer.pre_tokenizer)
         self._by_chunks = is_byte_level and len(self._separator) == 1
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -69,7 +73,7 @@ class Encoder:
         cuts = np.zeros(len(data) + 1, bool)
         if self._by_chunks:
             blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            cuts[blanks] = _STARTS_WORD[data[blanks + 1]]
+            cuts[blanks] = self._starts_word[data[blanks + 1]]
             # The last blank of a text is not followed by the next text's first word.
             cuts[text_edges - 1] = False
             stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))

@@ -47,6 +47,12 @@ def test_chunked_encoding_equals_whole_texts(both_ways, texts):
     assert encoded(encoder, texts) == [plain_ids(tokenizer, text) for text in texts]
 
 
+def test_blanks_ahead_of_an_added_token_stay_together(both_ways):
+    encoder, tokenizer = both_ways
+    texts = ["\n\n<|endoftext|>", "a  \n<|endoftext|> b\n\n<c"]
+    assert encoded(encoder, texts) == [plain_ids(tokenizer, text) for text in texts]
+
+
 def test_full_memory_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_BYTES", 800)
     encoder, tokenizer = Encoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
